@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans import evictions, machines, resources, workload
+from fleetlens.session import job_folder
+from fleetlens.sources import ingest
+from fleetlens.sources import lines as raw_lines
 from fleetlens.sources.tables import read_table
 
 
@@ -28,6 +31,46 @@ def _tu(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_usage")
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "task_event_lines")
+
+
+# Ingest and warehouse ------------------------------------------------------------------------
+
+
+def load_trace_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the four deduplicated trace tables below the work folder and reports the counts."""
+    return ingest.load_trace_tables(spark, root, job_folder(spark, "warehouse", root))
+
+
+def clean_task_events(spark: SparkSession, root: str) -> DataFrame:
+    """Writes task events without repeated rows and returns the written table."""
+    return ingest.clean_task_events(spark, _te(spark, root), job_folder(spark, "clean_task_events", root))
+
+
+def ingest_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Parses raw lines, writes typed rows and the quarantine, and returns the typed rows."""
+    out = job_folder(spark, "ingest_task_event_lines", root)
+    ingest.write_ingested_lines(_lines(spark, root), out)
+    return ingest.read_ingested(spark, out)
+
+
+def quarantine_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Parses raw lines, writes typed rows and the quarantine, and returns the quarantine."""
+    out = job_folder(spark, "quarantine_task_event_lines", root)
+    ingest.write_ingested_lines(_lines(spark, root), out)
+    return ingest.read_quarantine(spark, out)
+
+
+def substring_filter_drops(spark: SparkSession, root: str) -> DataFrame:
+    return raw_lines.substring_filter_drops(_lines(spark, root))
+
+
+def shard_task_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every shard of the raw task-event files, parsed into one typed table."""
+    return raw_lines.shard_task_events(_lines(spark, root), None)
+
+
 # Machines ------------------------------------------------------------------------------------
 
 

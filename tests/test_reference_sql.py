@@ -9,9 +9,10 @@ import pytest
 from compare import assert_same_order, assert_same_rows, duckdb_rows
 from fleetlens import jobs
 from fleetlens.plans import evictions_sql, machines_sql, resources_sql, workload_sql
+from fleetlens.sources import ingest_sql, lines_sql
 from handmade import write_trace
 
-SQL_MODULES = [machines_sql, workload_sql, evictions_sql, resources_sql]
+SQL_MODULES = [machines_sql, workload_sql, evictions_sql, resources_sql, lines_sql, ingest_sql]
 
 # Analyses whose rows come in a stated order, with the number of leading columns that fix it.
 ORDERED = {
@@ -48,6 +49,9 @@ def handmade(spark, work_dir):
     return write_trace(spark, os.path.join(work_dir, "handmade"))
 
 
+LINE_JOBS = {"ingest_task_event_lines", "quarantine_task_event_lines", "substring_filter_drops", "shard_task_events"}
+
+
 @pytest.fixture(params=["sf0.01", "odd", "handmade"])
 def root(request, handmade):
     if request.param == "handmade":
@@ -61,6 +65,8 @@ def test_cases_cover_the_analyses():
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, root, name, sql):
+    if name in LINE_JOBS and not os.path.exists(os.path.join(root, "task_event_lines.parquet")):
+        pytest.skip("the hand-made trace has no raw lines")
     df = getattr(jobs, name)(spark, root)
     got = df.collect()
     cols, want = duckdb_rows(root, sql)
