@@ -13,6 +13,7 @@ from fleetlens.session import job_folder
 from fleetlens.sources import ingest
 from fleetlens.sources import lines as raw_lines
 from fleetlens.sources.tables import read_table
+from fleetlens.streaming import capacity_history, ingest_stream, streams, task_state
 
 
 def _me(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +88,10 @@ def machine_current_capacity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def machine_capacity_history(spark: SparkSession, root: str) -> DataFrame:
-    return machines.machine_capacity_history(_me(spark, root))
+    """Merges the machine log into the written capacity history and returns the table."""
+    out = job_folder(spark, "machine_capacity_history", root)
+    capacity_history.merge_machine_events(spark, _me(spark, root), out, 0)
+    return capacity_history.current_history(spark, out)
 
 
 def machine_event_histories(spark: SparkSession, root: str) -> DataFrame:
@@ -337,3 +341,44 @@ def validate_task_events(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_task_usage(spark: SparkSession, root: str) -> DataFrame:
     return resources.validate_task_usage(_tu(spark, root), _te(spark, root))
+
+
+# Maintained tables and streams ----------------------------------------------------------------
+
+
+def task_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the task log into the task-state table (re-merging is a no-op) and returns it."""
+    out = job_folder(spark, "task_state_upsert", root)
+    task_state.merge_task_events(spark, _te(spark, root), out, 0)
+    return task_state.current_task_state(spark, out)
+
+
+def streaming_task_state(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "streaming_task_state", root)
+    return task_state.stream_task_state(spark, streams.table_stream(spark, root, "task_events"), out)
+
+
+def streaming_eviction_counts(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "streaming_eviction_counts", root)
+    return streams.stream_eviction_counts(spark, streams.table_stream(spark, root, "task_events"), out)
+
+
+def streaming_machine_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "streaming_machine_usage_hourly", root)
+    return streams.stream_machine_usage_hourly(spark, streams.table_stream(spark, root, "task_usage"), out)
+
+
+def streaming_job_abort_rate(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "streaming_job_abort_rate", root)
+    return streams.stream_job_abort_rate(spark, streams.table_stream(spark, root, "job_events"), out)
+
+
+def streaming_overcommit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "streaming_overcommit_alerts", root)
+    capacity = machines.machine_current_capacity(_me(spark, root))
+    return streams.stream_overcommit_alerts(spark, streams.table_stream(spark, root, "task_events"), capacity, out)
+
+
+def incremental_ingest_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "incremental_ingest_task_event_lines", root)
+    return ingest_stream.stream_ingest_lines(spark, streams.table_stream(spark, root, "task_event_lines"), out)

@@ -24,9 +24,14 @@ def work_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+# Part of every job folder's key; change it when the layout of written state changes, so that a
+# new build never resumes state written by an older one.
+STATE_FORMAT = "1"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job over one input, stable across runs so that reruns resume or replace."""
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join((STATE_FORMAT, *inputs)).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/fleetlens/{job}/{digest}"
 
 

@@ -10,9 +10,10 @@ from compare import assert_same_order, assert_same_rows, duckdb_rows
 from fleetlens import jobs
 from fleetlens.plans import evictions_sql, machines_sql, resources_sql, workload_sql
 from fleetlens.sources import ingest_sql, lines_sql
+from fleetlens.streaming import streams_sql
 from handmade import write_trace
 
-SQL_MODULES = [machines_sql, workload_sql, evictions_sql, resources_sql, lines_sql, ingest_sql]
+SQL_MODULES = [machines_sql, workload_sql, evictions_sql, resources_sql, lines_sql, ingest_sql, streams_sql]
 
 # Analyses whose rows come in a stated order, with the number of leading columns that fix it.
 ORDERED = {
@@ -49,7 +50,13 @@ def handmade(spark, work_dir):
     return write_trace(spark, os.path.join(work_dir, "handmade"))
 
 
-LINE_JOBS = {"ingest_task_event_lines", "quarantine_task_event_lines", "substring_filter_drops", "shard_task_events"}
+LINE_JOBS = {
+    "ingest_task_event_lines",
+    "quarantine_task_event_lines",
+    "substring_filter_drops",
+    "shard_task_events",
+    "incremental_ingest_task_event_lines",
+}
 
 
 @pytest.fixture(params=["sf0.01", "odd", "handmade"])
