@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import evictions, machines, resources, workload
+from fleetlens.plans import evictions, machines, models, resources, workload
 from fleetlens.session import job_folder
 from fleetlens.sources import ingest
 from fleetlens.sources import lines as raw_lines
@@ -229,6 +229,10 @@ def approx_scheduling_delay_quantiles(spark: SparkSession, root: str) -> DataFra
     return workload.approx_scheduling_delay_quantiles(_te(spark, root))
 
 
+def task_migration_components(spark: SparkSession, root: str) -> DataFrame:
+    return workload.task_migration_components(_te(spark, root))
+
+
 def hourly_task_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return workload.hourly_task_event_counts(_te(spark, root))
 
@@ -382,3 +386,18 @@ def streaming_overcommit_alerts(spark: SparkSession, root: str) -> DataFrame:
 def incremental_ingest_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
     out = job_folder(spark, "incremental_ingest_task_event_lines", root)
     return ingest_stream.stream_ingest_lines(spark, streams.table_stream(spark, root, "task_event_lines"), out)
+
+
+# Models -----------------------------------------------------------------------------------------
+
+
+def eviction_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.eviction_risk_model(_te(spark, root), _me(spark, root))
+
+
+def job_outcome_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.job_outcome_forecast(_je(spark, root), _te(spark, root))
+
+
+def usage_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.usage_profile_clusters(_tu(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import hour_of, in_trace, neg, safe_ratio
 from fleetlens.operators.aggregates import exact_percentiles, latest, rate_columns, share_by
+from fleetlens.operators.graph import connected_components
 from fleetlens.operators.joins import join_on
 from fleetlens.schemas import AFTER_TRACE, EVICT, FAIL, FINISH, KILL, LOST, SCHEDULE, SUBMIT, TASK
 
@@ -370,3 +371,33 @@ def hourly_task_event_counts(task_events: DataFrame) -> DataFrame:
         .groupBy(hour_of("time").alias("hour"), "event_type")
         .agg(F.count(F.lit(1)).cast("long").alias("n"))
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Task migration between machines
+
+
+def migration_links(task_events: DataFrame) -> DataFrame:
+    """Machine pairs linked by a task placed on one and next placed on the other.
+
+    Identical rows count once; each task's placements are ordered by time, then machine id.
+    """
+    p = placements(task_events).select(*TASK, "time", "machine_id").distinct()
+    w = Window.partitionBy(*TASK).orderBy("time", "machine_id")
+    moves = p.select(F.lag("machine_id").over(w).alias("src"), F.col("machine_id").alias("dst"))
+    return moves.filter(F.col("src").isNotNull() & (F.col("src") != F.col("dst"))).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).distinct()
+
+
+def task_migration_components(task_events: DataFrame) -> DataFrame:
+    """Groups of machines linked by tasks that moved between them, with each group's size.
+
+    Every machine with a placement is a node; a group is named by its least machine id.
+    """
+    nodes = placements(task_events).select(F.col("machine_id").alias("id")).distinct()
+    labels = connected_components(nodes, migration_links(task_events))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("id").alias("machine_id"), "component", "component_size"
+    )

@@ -205,3 +205,17 @@ HOURLY_TASK_EVENT_COUNTS = f"""
 SELECT time // 3600000000 AS hour, event_type, count(*) AS n FROM task_events
 WHERE time NOT IN (0, {MAX_TIME}) GROUP BY ALL
 """
+
+TASK_MIGRATION_COMPONENTS = """
+WITH RECURSIVE s AS (SELECT DISTINCT job_id, task_index, time, machine_id FROM task_events
+                     WHERE event_type = 1 AND machine_id IS NOT NULL),
+o AS (SELECT machine_id, lag(machine_id) OVER (PARTITION BY job_id, task_index ORDER BY time, machine_id) AS prev FROM s),
+e AS (SELECT machine_id AS a, prev AS b FROM o WHERE prev IS NOT NULL AND prev <> machine_id
+      UNION SELECT prev, machine_id FROM o WHERE prev IS NOT NULL AND prev <> machine_id),
+nodes AS (SELECT DISTINCT machine_id FROM s),
+r(node, reach) AS (
+  SELECT machine_id, machine_id FROM nodes
+  UNION SELECT e.b, r.reach FROM r JOIN e ON r.node = e.a),
+c AS (SELECT node AS machine_id, min(reach) AS component FROM r GROUP BY node)
+SELECT machine_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM c
+"""
