@@ -28,7 +28,9 @@ def spark(work_dir: str) -> SparkSession:
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work_dir, "checkpoints"))
+        # The work folder is a static setting: give one at build time when none is configured.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", os.path.join(work_dir, "checkpoints")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

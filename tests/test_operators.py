@@ -130,8 +130,7 @@ def test_no_python_evaluation_in_plans(spark, sf001, name):
 def test_top_k_is_a_bounded_heap(spark, sf001):
     for name in ["top_tasks_requested", "top_requested_samples", "overcommitted_machines"]:
         df = getattr(jobs, name)(spark, sf001)
-        df._jdf.queryExecution().executedPlan()
-        assert "TakeOrderedAndProject" in df._jdf.queryExecution().optimizedPlan().toString() or "TakeOrderedAndProject" in _plan(df)
+        assert "TakeOrderedAndProject" in _plan(df)
 
 
 def _formatted(df) -> str:
