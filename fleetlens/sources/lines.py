@@ -61,49 +61,71 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     empty or parses (integers within their column's range, finite decimal requests). Otherwise it
     is quarantined with the first failing check: ``field_count``, ``missing_required`` or
     ``bad_number``. The user name is kept verbatim; an empty field is NULL.
-    """
-    fields = split_line(F.col("line"))
-    base = lines.select("file_name", "line_no", "line", fields.alias("_fields"))
-    n = F.size("_fields")
 
-    typed, oks = [], []
+    The work is staged as successive projections (tokens, then parsed values and checks, then the
+    outcome) so that each expression is computed once per line; Spark keeps projections apart when
+    merging them would repeat an expensive expression.
+    """
+    names = [n for n, _ in FIELDS]
+    split = lines.select("file_name", "line_no", "line", split_line(F.col("line")).alias("_f"))
+    tokens = split.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.size("_f").alias("_n"),
+        *[
+            (F.get(F.col("_f"), i) if n in TEXT_FIELDS else F.btrim(F.get(F.col("_f"), i), F.lit(" \t"))).alias(
+                f"_t{i}"
+            )
+            for i, n in enumerate(names)
+        ],
+    )
+    parsed_cols, ok_cols = [], []
     for i, (name, dtype) in enumerate(FIELDS):
-        raw = F.get(F.col("_fields"), i)
+        tok = F.col(f"_t{i}")
         if name in TEXT_FIELDS:
-            typed.append(F.when(raw != F.lit(""), raw).alias(name))
+            parsed_cols.append(F.when(tok != F.lit(""), tok).alias(f"_v{i}"))
             continue
-        value, ok = _parse(F.btrim(raw, F.lit(" \t")), dtype)
-        typed.append(value.alias(name))
-        oks.append(ok)
-
-    first = F.btrim(F.get(F.col("_fields"), 0), F.lit(" \t"))
-    header = F.col("line").contains(HEADER_TOKEN) & ~is_integer_text(first)
+        value, ok = _parse(tok, dtype)
+        parsed_cols.append(value.alias(f"_v{i}"))
+        ok_cols.append(ok)
+    all_ok = ok_cols[0]
+    for ok in ok_cols[1:]:
+        all_ok = all_ok & ok
     missing = None
     for name in REQUIRED:
-        idx = [f for f, _ in FIELDS].index(name)
-        c = F.btrim(F.get(F.col("_fields"), idx), F.lit(" \t")) == F.lit("")
+        c = F.col(f"_t{names.index(name)}") == F.lit("")
         missing = c if missing is None else missing | c
-    all_ok = oks[0]
-    for ok in oks[1:]:
-        all_ok = all_ok & ok
-
+    checked = tokens.select(
+        "file_name",
+        "line_no",
+        "line",
+        (F.col("line").contains(HEADER_TOKEN) & ~is_integer_text(F.col("_t0"))).alias("_header"),
+        (F.col("_n") != F.lit(len(FIELDS))).alias("_count_bad"),
+        F.coalesce(missing, F.lit(True)).alias("_missing"),
+        F.coalesce(all_ok, F.lit(False)).alias("_ok"),
+        *parsed_cols,
+    )
+    bad = F.col("_count_bad") | F.col("_missing") | ~F.col("_ok")
     reason = (
-        F.when(header, F.lit(None).cast("string"))
-        .when(n != F.lit(len(FIELDS)), F.lit("field_count"))
-        .when(missing, F.lit("missing_required"))
-        .when(~all_ok, F.lit("bad_number"))
+        F.when(F.col("_header"), F.lit(None).cast("string"))
+        .when(F.col("_count_bad"), F.lit("field_count"))
+        .when(F.col("_missing"), F.lit("missing_required"))
+        .when(~F.col("_ok"), F.lit("bad_number"))
     )
-    outcome = F.when(header, F.lit(HEADER)).when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
-    # Typed values are only meaningful for accepted lines; blank them elsewhere.
-    accepted = outcome == F.lit(ACCEPTED)
-    return base.select(
+    outcome = F.when(F.col("_header"), F.lit(HEADER)).when(bad, F.lit(QUARANTINED)).otherwise(F.lit(ACCEPTED))
+    # Typed values are only meaningful on accepted lines. The row leaves through a generator so
+    # that a later filter on the outcome stays above it instead of being rewritten into the whole
+    # classification, which would parse every token again.
+    row = F.struct(
         "file_name",
         "line_no",
         "line",
         outcome.alias("outcome"),
         reason.alias("reason"),
-        *[F.when(accepted, c) for c in typed],
-    ).toDF("file_name", "line_no", "line", "outcome", "reason", *[f for f, _ in FIELDS])
+        *[F.col(f"_v{i}").alias(n) for i, n in enumerate(names)],
+    )
+    return checked.select(F.inline(F.array(row)))
 
 
 TYPED_COLUMNS = ["file_name", "line_no"] + [f for f, _ in FIELDS]
