@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_peak, pearson
@@ -42,14 +42,16 @@ def job_eviction_by_class_halving(task_events: DataFrame) -> DataFrame:
 def eviction_by_class_priority_event_weighted(task_events: DataFrame) -> DataFrame:
     """Mean of each task's ever-evicted flag over event rows, per (class, priority).
 
-    Rows are first counted per (task, class, priority) and tasks flagged once, so the join that
-    attaches flags to rows works on aggregates rather than on every event.
+    Rows are counted per (task, class, priority) in one aggregation that also notes evictions;
+    the task's flag is then the maximum over its few aggregated rows, so the log is read and
+    shuffled once and no join attaches flags to events.
     """
-    flags = task_events.groupBy(*TASK).agg(_evicted_flag().alias("_flag"))
-    rows = task_events.groupBy(*TASK, "scheduling_class", "priority").agg(F.count(F.lit(1)).alias("_c"))
-    joined = rows.join(flags, TASK)
+    combos = task_events.groupBy(*TASK, "scheduling_class", "priority").agg(
+        F.count(F.lit(1)).alias("_c"), _evicted_flag().alias("_e")
+    )
+    flagged = combos.withColumn("_flag", F.max("_e").over(Window.partitionBy(*TASK)))
     return (
-        joined.groupBy("scheduling_class", "priority")
+        flagged.groupBy("scheduling_class", "priority")
         .agg(*rate_columns(F.sum("_c"), F.sum(F.col("_c") * F.col("_flag"))))
         .orderBy(F.col("rate").desc(), F.col("scheduling_class").asc(), F.col("priority").asc())
     )
@@ -68,18 +70,17 @@ def eviction_by_class_priority(task_events: DataFrame) -> DataFrame:
 def eviction_by_capacity_event_weighted(machine_events: DataFrame, task_events: DataFrame) -> DataFrame:
     """The original capacity analysis: ever-evicted flags over (event row x whole-capacity ADD).
 
-    Each task is flagged over all of its rows before any join. Event rows are then counted per
-    machine (and flagged counts beside them), and only those per-machine totals meet the machine's
-    capacity rows, so the fan-out is capacity rows per machine, not per event.
+    Each task is flagged over all of its rows (placed or not) before any join: one aggregation
+    per (task, machine) notes rows and evictions, and the task's flag is the maximum over its few
+    aggregated rows. Only per-machine totals then meet the machine's capacity rows, so the
+    fan-out is capacity rows per machine, not per event.
     """
-    flags = task_events.groupBy(*TASK).agg(_evicted_flag().alias("_flag"))
-    placed = (
-        task_events.filter(F.col("machine_id").isNotNull())
-        .groupBy(*TASK, "machine_id")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    per_task_machine = task_events.groupBy(*TASK, "machine_id").agg(
+        F.count(F.lit(1)).alias("_c"), _evicted_flag().alias("_e")
     )
+    flagged = per_task_machine.withColumn("_flag", F.max("_e").over(Window.partitionBy(*TASK)))
     per_machine = (
-        placed.join(flags, TASK)
+        flagged.filter(F.col("machine_id").isNotNull())
         .groupBy("machine_id")
         .agg(F.sum("_c").alias("_n"), F.sum(F.col("_c") * F.col("_flag")).alias("_h"))
     )
@@ -137,9 +138,16 @@ def machine_peak_counts(task_usage: DataFrame, task_events: DataFrame, threshold
 
 
 def _peaks_and_evictions(task_usage: DataFrame, task_events: DataFrame, threshold: float) -> DataFrame:
-    """Per sampled machine, distinct-row peak and eviction counts (evictions 0 when none)."""
-    peaks = task_usage.distinct().groupBy("machine_id").agg(
-        F.count(F.when(is_peak(threshold), 1)).cast("long").alias("n_peaks")
+    """Per sampled machine, distinct-row peak and eviction counts (evictions 0 when none).
+
+    Only peak samples and EVICT rows need deduplicating, so each is filtered before its distinct.
+    """
+    machines = task_usage.select("machine_id").distinct()
+    peaks = (
+        task_usage.filter(is_peak(threshold))
+        .distinct()
+        .groupBy("machine_id")
+        .agg(F.count(F.lit(1)).alias("_p"))
     )
     evictions = (
         task_events.filter((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull())
@@ -147,8 +155,14 @@ def _peaks_and_evictions(task_usage: DataFrame, task_events: DataFrame, threshol
         .groupBy("machine_id")
         .agg(F.count(F.lit(1)).alias("evictions"))
     )
-    return peaks.join(evictions, "machine_id", "left").select(
-        "machine_id", "n_peaks", F.coalesce("evictions", F.lit(0)).cast("long").alias("evictions")
+    return (
+        machines.join(peaks, "machine_id", "left")
+        .join(evictions, "machine_id", "left")
+        .select(
+            "machine_id",
+            F.coalesce("_p", F.lit(0)).cast("long").alias("n_peaks"),
+            F.coalesce("evictions", F.lit(0)).cast("long").alias("evictions"),
+        )
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.plans.machines import machine_current_capacity
 from fleetlens.plans.workload import task_last_class_eviction
 from fleetlens.schemas import EVICT, FAIL, FINISH, KILL, SCHEDULE, SUBMIT, TASK
+from fleetlens.session import ensure_checkpoint_dir
 
 TEST_EVERY = 5
 
@@ -61,8 +62,13 @@ def eviction_features(task_events: DataFrame, machine_events: DataFrame) -> Data
 def eviction_risk_model(
     task_events: DataFrame, machine_events: DataFrame, seed: int = 7, num_trees: int = 60, max_depth: int = 6
 ) -> DataFrame:
-    """Probability of eviction for each held-out task, from a random forest fit on the others."""
-    data = eviction_features(task_events, machine_events)
+    """Probability of eviction for each held-out task, from a random forest fit on the others.
+
+    The feature table is checkpointed to the shared folder once, so the forest's passes over it
+    do not recompute the aggregations behind it.
+    """
+    ensure_checkpoint_dir(task_events.sparkSession)
+    data = eviction_features(task_events, machine_events).checkpoint()
     train = data.filter(~is_held_out("job_id"))
     test = data.filter(is_held_out("job_id"))
     model = Pipeline(
@@ -140,7 +146,8 @@ def job_outcome_features(job_events: DataFrame, task_events: DataFrame) -> DataF
 
 def job_outcome_forecast(job_events: DataFrame, task_events: DataFrame, seed: int = 11) -> DataFrame:
     """For each held-out job: the predicted ending and the probability of each ending."""
-    data = job_outcome_features(job_events, task_events)
+    ensure_checkpoint_dir(job_events.sparkSession)
+    data = job_outcome_features(job_events, task_events).checkpoint()
     train = data.filter(~is_held_out("job_id"))
     test = data.filter(is_held_out("job_id"))
     model = Pipeline(
@@ -186,7 +193,8 @@ def usage_profile_clusters(task_usage: DataFrame, k: int = 6, seed: int = 3) ->
     present = None
     for c in PROFILE_FEATURES:
         present = F.col(c).isNotNull() if present is None else present | F.col(c).isNotNull()
-    profiles = profiles.filter(present).fillna(0.0, subset=PROFILE_FEATURES)
+    ensure_checkpoint_dir(task_usage.sparkSession)
+    profiles = profiles.filter(present).fillna(0.0, subset=PROFILE_FEATURES).checkpoint()
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),

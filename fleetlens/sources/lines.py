@@ -151,6 +151,19 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return quarantined_rows(classify_lines(lines))
 
 
+def drop_header(lines: DataFrame, drop_containing: str | None = None) -> DataFrame:
+    """Raw lines without headers.
+
+    By default a line is dropped when its first field is not an integer. With ``drop_containing``
+    every line containing that text is dropped, as a plain substring filter does (which also loses
+    data lines that happen to contain it; see :func:`substring_filter_drops`).
+    """
+    if drop_containing is not None:
+        return lines.filter(~F.col("line").contains(drop_containing))
+    first = F.btrim(F.get(split_line(F.col("line")), 0), F.lit(" \t"))
+    return lines.filter(is_integer_text(first))
+
+
 def substring_filter_drops(lines: DataFrame, token: str = HEADER_TOKEN) -> DataFrame:
     """Lines a plain, case-sensitive substring filter on ``token`` would drop.
 

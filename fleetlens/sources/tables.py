@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.schemas import TABLES
 
@@ -66,3 +67,39 @@ def read_trace_csv(spark: SparkSession, paths: str | list[str], name: str) -> Da
     )
     first = schema.fields[0].name
     return df.filter(df[first].isNotNull())
+
+
+def read_machine_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return read_trace_csv(spark, paths, "machine_events")
+
+
+def read_job_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return read_trace_csv(spark, paths, "job_events")
+
+
+def read_task_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return read_trace_csv(spark, paths, "task_events")
+
+
+def read_task_usage(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return read_trace_csv(spark, paths, "task_usage")
+
+
+def read_shards(spark: SparkSession, root: str, table: str, shards: Iterable[int]) -> DataFrame:
+    """Chosen ``part-NNNNN`` shards of one table in the original CSV layout, as one DataFrame."""
+    return read_trace_csv(spark, shard_paths(root, table, shards), table)
+
+
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Add ``seq``, which orders rows as they stand in their files (file, block, position).
+
+    Only add it where order matters: the generated id blocks predicate pushdown below it.
+    """
+    return df.withColumn(
+        "seq",
+        F.struct(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+        ),
+    )
