@@ -60,7 +60,7 @@ def eviction_features(task_events: DataFrame, machine_events: DataFrame) -> Data
 
 
 def eviction_risk_model(
-    task_events: DataFrame, machine_events: DataFrame, seed: int = 7, num_trees: int = 60, max_depth: int = 6
+    task_events: DataFrame, machine_events: DataFrame, seed: int = 7, num_trees: int = 30, max_depth: int = 6
 ) -> DataFrame:
     """Probability of eviction for each held-out task, from a random forest fit on the others.
 
@@ -153,7 +153,7 @@ def job_outcome_forecast(job_events: DataFrame, task_events: DataFrame, seed: in
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=JOB_FEATURES, outputCol="features"),
-            RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=6, seed=seed),
+            RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=6, seed=seed),
         ]
     ).fit(train)
     scored = model.transform(test).withColumn("_p", vector_to_array("probability"))
