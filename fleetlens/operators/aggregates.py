@@ -119,6 +119,7 @@ def exact_percentiles(
     percents: Sequence[float],
     names: Sequence[str],
     coarse_bits: int = 20,
+    mean: str | None = None,
 ) -> DataFrame:
     """Nearest-rank percentiles of a non-negative integer column per group, exactly.
 
@@ -127,37 +128,31 @@ def exact_percentiles(
     whole group: values are first counted per coarse bucket (``value >> coarse_bits``), running
     counts over buckets locate the bucket holding each target rank, and only the values in those
     few buckets are counted exactly. With times in microseconds and 20 bits, a bucket spans about
-    one second, so both levels are bounded by the time range, not by the number of rows.
+    one second, so both levels are bounded by the time range, not by the number of rows. Group
+    sizes (and, with ``mean``, group means) come from the bucket counts, so the input is read twice.
     """
-    v = F.col(value)
-    base = df.select(*group, v.alias("_v")).filter(F.col("_v").isNotNull())
-    sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    base = df.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    coarse = base.withColumn("_b", F.shiftright(F.col("_v"), coarse_bits)).groupBy(*group, "_b").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s")
+    )
+    sizes = coarse.groupBy(*group).agg(F.sum("_c").alias("_n"), F.sum("_s").alias("_sum"))
+
+    def rank_of(p: float) -> Column:
+        if float(p).is_integer():
+            return F.greatest(F.lit(1).cast("long"), ((F.col("_n") * F.lit(int(p)) + F.lit(99)) / F.lit(100)).cast("long"))
+        return F.greatest(F.lit(1).cast("long"), F.ceil(F.col("_n") * F.lit(float(p)) / F.lit(100.0)).cast("long"))
+
     targets = sizes.select(
         *group,
-        "_n",
         F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("_name"),
-                        F.greatest(
-                            F.lit(1).cast("long"),
-                            F.ceil(F.col("_n") * F.lit(float(p)) / F.lit(100.0)).cast("long"),
-                        ).alias("_rank"),
-                    )
-                    for p, name in zip(percents, names)
-                ]
-            )
+            F.array(*[F.struct(F.lit(name).alias("_name"), rank_of(p).alias("_rank")) for p, name in zip(percents, names)])
         ).alias("_t"),
     ).select(*group, "_t._name", "_t._rank")
 
-    coarse = base.withColumn("_b", F.shiftright(F.col("_v"), coarse_bits)).groupBy(*group, "_b").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
     w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    coarse = coarse.withColumn("_cum", F.sum("_c").over(w)).withColumn("_before", F.col("_cum") - F.col("_c"))
+    running = coarse.withColumn("_cum", F.sum("_c").over(w)).withColumn("_before", F.col("_cum") - F.col("_c"))
     hit = (
-        join_on(coarse, targets, group)
+        join_on(running, targets, group)
         .filter((F.col("_before") < F.col("_rank")) & (F.col("_cum") >= F.col("_rank")))
         .select(*group, "_b", "_name", (F.col("_rank") - F.col("_before")).alias("_need"))
     )
@@ -176,8 +171,9 @@ def exact_percentiles(
         .agg(F.min("_v").alias("_p"))
     )
     wide = picked.groupBy(*group).pivot("_name", list(names)).agg(F.first("_p"))
+    extra = [(F.col("_sum") / F.col("_n")).alias(mean)] if mean else []
     return join_on(sizes, wide, group, "left").select(
-        *group, F.col("_n").alias("n"), *[F.col(nm) for nm in names]
+        *group, F.col("_n").cast("long").alias("n"), *extra, *[F.col(nm) for nm in names]
     )
 
 

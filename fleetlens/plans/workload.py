@@ -200,19 +200,17 @@ def job_runtime_by_class(job_events: DataFrame) -> DataFrame:
         & F.col("_s").isNotNull()
         & (F.col("_f.time") != F.lit(AFTER_TRACE))
     ).select("scheduling_class", (F.col("_f.time") - F.col("_s")).alias("runtime"))
-    stats = done.groupBy("scheduling_class").agg(F.avg("runtime").alias("mean_runtime"))
-    p50 = exact_percentiles(done, ["scheduling_class"], "runtime", [50.0], ["p50_runtime"])
-    return join_on(p50, stats, ["scheduling_class"]).select(
-        "scheduling_class", "n", "mean_runtime", "p50_runtime"
-    )
+    p50 = exact_percentiles(done, ["scheduling_class"], "runtime", [50], ["p50_runtime"], mean="mean_runtime")
+    return p50.select("scheduling_class", "n", "mean_runtime", "p50_runtime")
 
 
 def task_outcomes(task_events: DataFrame) -> DataFrame:
     """Per task: counts of schedules and of each ending, machines used, and its final event.
 
-    Identical rows count once, so the log is deduplicated first (a shuffle on the whole row).
+    Identical rows count once. The log is hash-partitioned by task once; that partitioning serves
+    both the whole-row deduplication and the per-task aggregation, so the log is shuffled once.
     """
-    d = task_events.distinct()
+    d = task_events.repartition(*TASK).distinct()
 
     def count_of(code: int, name: str):
         return F.count(F.when(F.col("event_type") == code, 1)).cast("long").alias(name)
@@ -246,7 +244,12 @@ def task_reschedule_distribution(task_events: DataFrame) -> DataFrame:
 
 
 def task_last_class_eviction(task_events: DataFrame) -> DataFrame:
-    """Per task: the class of its latest row, whether it was ever evicted, and distinct evictions."""
+    """Per task: the class of its latest row, whether it was ever evicted, and distinct evictions.
+
+    Partitioning the log by task once serves the per-task aggregation, the deduplication of EVICT
+    rows and the join of the two.
+    """
+    task_events = task_events.repartition(*TASK)
     per = task_events.groupBy(*TASK).agg(
         latest(["time", "event_type", "scheduling_class"], "scheduling_class").alias("scheduling_class"),
         F.max((F.col("event_type") == EVICT).cast("int")).alias("_ev"),
@@ -326,7 +329,7 @@ def scheduling_delays(task_events: DataFrame) -> DataFrame:
     (SUBMIT sorts before SCHEDULE at equal time); pairs touching the 0 or after-the-trace marks and
     schedules with no earlier SUBMIT are skipped.
     """
-    rows = task_events.filter(F.col("event_type").isin(SUBMIT, SCHEDULE)).distinct()
+    rows = task_events.filter(F.col("event_type").isin(SUBMIT, SCHEDULE)).repartition(*TASK).distinct()
     w = Window.partitionBy(*TASK).orderBy("time", "event_type").rowsBetween(Window.unboundedPreceding, 0)
     submitted = F.last(F.when(F.col("event_type") == SUBMIT, F.col("time")), ignorenulls=True).over(w)
     matched = rows.select("scheduling_class", "event_type", "time", submitted.alias("_sub")).filter(
@@ -340,11 +343,8 @@ def scheduling_delays(task_events: DataFrame) -> DataFrame:
 def scheduling_delay_percentiles(task_events: DataFrame) -> DataFrame:
     """Scheduling delay per class: count, mean and exact nearest-rank p50, p90 and p99."""
     d = scheduling_delays(task_events)
-    pct = exact_percentiles(d, ["scheduling_class"], "delay", [50.0, 90.0, 99.0], ["p50", "p90", "p99"])
-    mean = d.groupBy("scheduling_class").agg(F.avg("delay").alias("mean"))
-    return join_on(pct, mean, ["scheduling_class"]).select(
-        "scheduling_class", "n", "mean", "p50", "p90", "p99"
-    )
+    pct = exact_percentiles(d, ["scheduling_class"], "delay", [50, 90, 99], ["p50", "p90", "p99"], mean="mean")
+    return pct.select("scheduling_class", "n", "mean", "p50", "p90", "p99")
 
 
 def approx_scheduling_delay_quantiles(task_events: DataFrame, accuracy: int = 10000) -> DataFrame:
