@@ -202,3 +202,39 @@ def schedules_by_peak_count_halving(
     return halving_fold(joined, ["n_peaks"], ["machine_id"], "events", out="events").orderBy(
         F.col("n_peaks").desc()
     )
+
+
+def machine_eviction_hotspots(
+    machine_events: DataFrame, task_events: DataFrame, task_usage: DataFrame, threshold: float = 0.5
+) -> DataFrame:
+    """Machines ranked by evictions per placement, beside their capacity and usage peaks.
+
+    Per machine with at least one placement (SCHEDULE row naming it): placements and EVICT rows
+    on it (repeats counted), their ratio, its current capacity (NULL if none) and how many of its
+    usage samples were peaks. Highest rate first, then most evictions, then machine id.
+    """
+    events = (
+        task_events.filter(F.col("machine_id").isNotNull() & F.col("event_type").isin(SCHEDULE, EVICT))
+        .groupBy("machine_id")
+        .agg(
+            F.count(F.when(F.col("event_type") == SCHEDULE, 1)).cast("long").alias("n_placements"),
+            F.count(F.when(F.col("event_type") == EVICT, 1)).cast("long").alias("n_evictions"),
+        )
+        .filter(F.col("n_placements") > 0)
+    )
+    peaks = task_usage.groupBy("machine_id").agg(F.count(F.when(is_peak(threshold), 1)).cast("long").alias("n_peaks"))
+    current = machine_current_capacity(machine_events).select("machine_id", "cpus", "memory")
+    return (
+        events.join(current, "machine_id", "left")
+        .join(peaks, "machine_id", "left")
+        .select(
+            "machine_id",
+            "n_placements",
+            "n_evictions",
+            (F.col("n_evictions") / F.col("n_placements")).alias("eviction_rate"),
+            "cpus",
+            "memory",
+            F.coalesce("n_peaks", F.lit(0)).cast("long").alias("n_peaks"),
+        )
+        .orderBy(F.col("eviction_rate").desc(), F.col("n_evictions").desc(), F.col("machine_id").asc())
+    )

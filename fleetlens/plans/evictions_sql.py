@@ -108,3 +108,16 @@ s AS (SELECT machine_id, count(*)::DOUBLE AS events FROM task_events WHERE event
 SELECT n_peaks, list_reduce(list(events ORDER BY machine_id), lambda r, x: (r + x) / 2) AS events
 FROM u JOIN s USING (machine_id) GROUP BY n_peaks ORDER BY n_peaks DESC
 """
+
+MACHINE_EVICTION_HOTSPOTS = f"""
+WITH e AS (
+  SELECT machine_id, count(*) FILTER (WHERE event_type = 1) AS n_placements,
+         count(*) FILTER (WHERE event_type = 2) AS n_evictions
+  FROM task_events WHERE machine_id IS NOT NULL GROUP BY machine_id HAVING count(*) FILTER (WHERE event_type = 1) > 0),
+c AS ({MACHINE_CURRENT_CAPACITY}),
+p AS (SELECT machine_id, count(*) FILTER (WHERE {PEAK}) AS n_peaks FROM task_usage GROUP BY machine_id)
+SELECT e.machine_id, n_placements, n_evictions, n_evictions::DOUBLE / n_placements AS eviction_rate,
+       c.cpus, c.memory, coalesce(p.n_peaks, 0) AS n_peaks
+FROM e LEFT JOIN c USING (machine_id) LEFT JOIN p USING (machine_id)
+ORDER BY eviction_rate DESC, n_evictions DESC, e.machine_id ASC
+"""

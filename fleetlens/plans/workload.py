@@ -271,11 +271,12 @@ def task_last_class_eviction(task_events: DataFrame) -> DataFrame:
 def user_workload_summary(task_events: DataFrame) -> DataFrame:
     """Per user: distinct jobs and tasks, schedules, evictions, kills and CPU requested.
 
-    Identical rows count once and user names are compared exactly as stored. Counts roll up task,
-    then job, then user, each step combining on the map side, so a user owning most of the trace
-    is spread over many tasks until the last, already small, step.
+    Identical rows count once and user names are compared exactly as stored. One partitioning by
+    task serves the deduplication and the per-task step; counts then roll up to job and user, each
+    combining on the map side, so a user owning most of the trace is spread over many tasks until
+    the last, already small, step.
     """
-    d = task_events.filter(F.col("user_name").isNotNull()).distinct()
+    d = task_events.filter(F.col("user_name").isNotNull()).repartition(*TASK).distinct()
 
     def cnt(code: int):
         return F.count(F.when(F.col("event_type") == code, 1))

@@ -30,6 +30,7 @@ ORDERED = {
     "top_used_samples": 4,
     "top_tasks_requested": 4,
     "top_tasks_used": 4,
+    "machine_eviction_hotspots": 4,
 }
 
 
