@@ -1,7 +1,7 @@
 """Batch ingest: raw task-event lines and trace tables into cleaned, typed, written tables.
 
-Writes replace their target folder as a whole, so rerunning a job over the same input leaves the
-same tables behind.
+Every write adds a new committed version of its table (see ``fleetlens.versions``) and readers take
+the newest, so rerunning a job over the same input yields the same table and removes nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.schemas import TABLES, TRACE_TABLES
 from fleetlens.sources.lines import ACCEPTED, HEADER, QUARANTINED, TYPED_COLUMNS, classify_lines
 from fleetlens.sources.tables import read_table
+from fleetlens.versions import read_latest, write_version
 
 BY_OUTCOME = "task_events_by_outcome"
 
@@ -23,30 +24,26 @@ def write_ingested_lines(lines: DataFrame, out_dir: str) -> None:
     ``outcome=quarantined`` (the rejected lines with their reason); header lines are dropped.
     """
     classified = classify_lines(lines).filter(F.col("outcome") != HEADER)
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/{BY_OUTCOME}")
+    write_version(classified, f"{out_dir}/{BY_OUTCOME}", partition_by=["outcome"])
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed task events written by :func:`write_ingested_lines`."""
-    return (
-        spark.read.parquet(f"{out_dir}/{BY_OUTCOME}")
-        .filter(F.col("outcome") == ACCEPTED)
-        .select(*TYPED_COLUMNS)
-    )
+    return read_latest(spark, f"{out_dir}/{BY_OUTCOME}").filter(F.col("outcome") == ACCEPTED).select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined lines written by :func:`write_ingested_lines`."""
     return (
-        spark.read.parquet(f"{out_dir}/{BY_OUTCOME}")
+        read_latest(spark, f"{out_dir}/{BY_OUTCOME}")
         .filter(F.col("outcome") == QUARANTINED)
         .select("file_name", "line_no", "line", "reason")
     )
 
 
-def write_distinct(df: DataFrame, path: str) -> None:
-    """Write a table with identical rows kept once and nothing else changed."""
-    df.distinct().write.mode("overwrite").parquet(path)
+def write_distinct(df: DataFrame, table_dir: str) -> str:
+    """Write a new version of a table with identical rows kept once and nothing else changed."""
+    return write_version(df.distinct(), table_dir)
 
 
 def load_trace_tables(spark: SparkSession, src_root: str, warehouse: str) -> DataFrame:
@@ -61,7 +58,7 @@ def load_trace_tables(spark: SparkSession, src_root: str, warehouse: str) -> Dat
         df = read_table(spark, src_root, name, strict=True)
         seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
         out = df.observe(seen, F.count(F.lit(1)).alias("n")).distinct().observe(kept, F.count(F.lit(1)).alias("n"))
-        out.write.mode("overwrite").parquet(f"{warehouse}/{name}")
+        write_version(out, f"{warehouse}/{name}")
         n_rows, n_written = seen.get["n"], kept.get["n"]
         counts.append((name, n_rows, n_written, n_rows - n_written))
     return spark.createDataFrame(
@@ -71,5 +68,4 @@ def load_trace_tables(spark: SparkSession, src_root: str, warehouse: str) -> Dat
 
 def clean_task_events(spark: SparkSession, task_events: DataFrame, path: str) -> DataFrame:
     """Write task events with repeated rows removed and return the written table."""
-    write_distinct(task_events, path)
-    return spark.read.schema(TABLES["task_events"]).parquet(path)
+    return spark.read.schema(TABLES["task_events"]).parquet(write_distinct(task_events, path))

@@ -1,9 +1,11 @@
 """A keyed change log: each batch writes the rows it changed, and readers keep the newest per key.
 
-A batch writes its changed rows into ``<table>/changes/batch_id=<n>``, replacing that one folder,
-so a batch that is retried after a failure (Structured Streaming replays the last uncommitted
-micro-batch with the same id and the same data) leaves exactly one copy. The current table is the
-row with the greatest ``batch_id`` per key, a single aggregation that combines on the map side.
+A batch writes its changed rows into a new folder ``<table>/changes/batch_id=<n>/attempt=<stamp>``.
+Readers use one committed attempt per batch, and a batch that already has a committed attempt is
+not written again, so a batch retried after a failure (Structured Streaming replays the last
+uncommitted micro-batch with the same id and the same data) counts exactly once and nothing is
+ever deleted. The current table is the row with the greatest ``batch_id`` per key, a single
+aggregation that combines on the map side.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlens.operators.joins import join_on
+from fleetlens.versions import is_committed, new_stamp, subfolders
 
 CHANGES = "changes"
 
@@ -35,18 +38,61 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def write_changes(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's changed rows, replacing any earlier attempt of the same batch."""
-    batch.write.mode("overwrite").parquet(f"{table_dir}/{CHANGES}/batch_id={int(batch_id)}")
+def committed_batches(spark: SparkSession, batches_dir: str) -> list[str]:
+    """One committed attempt folder per batch under ``batches_dir``, oldest attempt first."""
+    out = []
+    for batch in subfolders(spark, batches_dir, "batch_id="):
+        batch_dir = f"{batches_dir}/{batch}"
+        for attempt in subfolders(spark, batch_dir, "attempt="):
+            if is_committed(spark, f"{batch_dir}/{attempt}"):
+                out.append(f"{batch_dir}/{attempt}")
+                break
+    return out
+
+
+def write_batch(
+    batch: DataFrame, batches_dir: str, batch_id: int, partition_by: list[str] | None = None
+) -> str:
+    """Write one batch into a new attempt folder, unless the batch is already committed.
+
+    Returns the committed attempt folder of the batch.
+    """
+    spark = batch.sparkSession
+    batch_dir = f"{batches_dir}/batch_id={int(batch_id)}"
+    for attempt in subfolders(spark, batch_dir, "attempt="):
+        if is_committed(spark, f"{batch_dir}/{attempt}"):
+            return f"{batch_dir}/{attempt}"
+    path = f"{batch_dir}/attempt={new_stamp()}"
+    writer = batch.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def read_batches(spark: SparkSession, batches_dir: str, schema: StructType) -> DataFrame | None:
+    """Rows of every committed batch with ``batch_id`` (and ``attempt``), or None if there are none."""
+    paths = committed_batches(spark, batches_dir)
+    if not paths:
+        return None
+    full = StructType(
+        list(schema.fields) + [StructField("batch_id", LongType(), True), StructField("attempt", StringType(), True)]
+    )
+    return spark.read.schema(full).option("basePath", batches_dir).parquet(*paths)
+
+
+def write_changes(batch: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Write one batch's changed rows (once per batch) and return the folder holding them."""
+    return write_batch(batch, f"{table_dir}/{CHANGES}", batch_id)
 
 
 def read_changes(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """All change rows with their ``batch_id``; empty when nothing has been written yet."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    path = f"{table_dir}/{CHANGES}"
-    if not path_exists(spark, path):
+    df = read_batches(spark, f"{table_dir}/{CHANGES}", schema)
+    if df is None:
+        full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    return df.drop("attempt")
 
 
 def current_rows(
@@ -75,10 +121,9 @@ def run_update_stream(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, table_dir, batch_id)
+        path = write_changes(batch, table_dir, batch_id)
         if on_batch is not None:
-            written = batch.sparkSession.read.parquet(f"{table_dir}/{CHANGES}/batch_id={int(batch_id)}")
-            on_batch(written, batch_id)
+            on_batch(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
 
     query = (
         updates.writeStream.outputMode("update")

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlens.operators.joins import join_on
+from fleetlens.schemas import TASK_EVENTS
 from fleetlens.sources.lines import ACCEPTED, FIELDS, HEADER, QUARANTINED, TYPED_COLUMNS, classify_lines
-from fleetlens.streaming.changelog import is_directory, read_changes, write_changes
+from fleetlens.streaming.changelog import read_batches, read_changes, write_batch, write_changes
 
 FILES_SCHEMA = StructType([StructField("file_name", StringType(), True)])
 
@@ -27,23 +28,30 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_di
         ["file_name", "line_no"]
     )
     classified = classify_lines(fresh).filter(F.col("outcome") != HEADER)
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(
-        f"{table_dir}/by_outcome/batch_id={int(batch_id)}"
-    )
+    write_batch(classified, f"{table_dir}/by_outcome", batch_id, partition_by=["outcome"])
     write_changes(fresh.select("file_name").distinct(), files_dir, batch_id)
 
 
+CLASSIFIED_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType(), True),
+        StructField("line_no", LongType(), True),
+        StructField("line", StringType(), True),
+        StructField("reason", StringType(), True),
+        *[f for f in TASK_EVENTS.fields],
+        StructField("outcome", StringType(), True),
+    ]
+)
+
+
 def _by_outcome(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = f"{table_dir}/by_outcome"
-    if not is_directory(spark, path):
-        return None
-    return spark.read.parquet(path)
+    return read_batches(spark, f"{table_dir}/by_outcome", CLASSIFIED_SCHEMA)
 
 
 def ingested_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed task events written so far."""
     df = _by_outcome(spark, table_dir)
-    if df is None or "outcome" not in df.columns:
+    if df is None:
         schema = "file_name string, line_no bigint, " + ", ".join(f"{n} {t}" for n, t in FIELDS)
         return spark.createDataFrame([], schema)
     return df.filter(F.col("outcome") == ACCEPTED).select(*TYPED_COLUMNS)
@@ -52,7 +60,7 @@ def ingested_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantined lines written so far."""
     df = _by_outcome(spark, table_dir)
-    if df is None or "outcome" not in df.columns:
+    if df is None:
         return spark.createDataFrame([], "file_name string, line_no bigint, line string, reason string")
     return df.filter(F.col("outcome") == QUARANTINED).select("file_name", "line_no", "line", "reason")
 

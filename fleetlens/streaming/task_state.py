@@ -71,8 +71,8 @@ def merge_task_events(spark: SparkSession, batch: DataFrame, table_dir: str, bat
     affected = batch.select(*TASK).distinct()
     seen = read_changes(spark, rows_dir, TASK_EVENTS).filter(F.col("batch_id") < F.lit(int(batch_id)))
     seen = join_on(seen.drop("batch_id"), affected, TASK, "left_semi")
-    write_changes(anti_join_all(batch, seen), rows_dir, batch_id)
-    fresh = spark.read.schema(TASK_EVENTS).parquet(f"{rows_dir}/changes/batch_id={int(batch_id)}")
+    written = write_changes(anti_join_all(batch, seen), rows_dir, batch_id)
+    fresh = spark.read.schema(TASK_EVENTS).parquet(written)
     delta = summarize(fresh)
     old = current_rows(spark, state_dir, STATE_SCHEMA, TASK, before=batch_id)
     old = join_on(old, delta.select(*TASK), TASK, "left_semi")
