@@ -6,7 +6,7 @@ the newest, so rerunning a job over the same input yields the same table and rem
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import TABLES, TRACE_TABLES
@@ -50,16 +50,15 @@ def load_trace_tables(spark: SparkSession, src_root: str, warehouse: str) -> Dat
     """Load the four trace tables with their declared schemas into ``warehouse``, deduplicated.
 
     A table whose stored columns or types differ from the declared schema is refused. Returns one
-    row per table with its input rows, written rows and removed repeats; both counts are observed
-    while the table is written, so each table is scanned once.
+    row per table with its input rows, written rows and removed repeats. The written count comes
+    from the new version's Parquet files.
     """
     counts = []
     for name in TRACE_TABLES:
         df = read_table(spark, src_root, name, strict=True)
-        seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
-        out = df.observe(seen, F.count(F.lit(1)).alias("n")).distinct().observe(kept, F.count(F.lit(1)).alias("n"))
-        write_version(out, f"{warehouse}/{name}")
-        n_rows, n_written = seen.get["n"], kept.get["n"]
+        written = write_distinct(df, f"{warehouse}/{name}")
+        n_rows = df.count()
+        n_written = spark.read.schema(TABLES[name]).parquet(written).count()
         counts.append((name, n_rows, n_written, n_rows - n_written))
     return spark.createDataFrame(
         counts, "table_name string, n_rows bigint, n_written bigint, n_repeats bigint"
