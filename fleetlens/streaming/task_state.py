@@ -16,6 +16,7 @@ from fleetlens.operators.joins import join_on
 from fleetlens.schemas import SCHEDULE, TASK, TASK_EVENTS
 from fleetlens.streaming.changelog import (
     anti_join_all,
+    committed_batches,
     current_rows,
     read_changes,
     run_update_stream,
@@ -64,19 +65,28 @@ def merge_task_events(spark: SparkSession, batch: DataFrame, table_dir: str, bat
     """Merge one batch of task events into the state table under ``table_dir``.
 
     Rows identical to rows merged before (or earlier in the batch) are ignored, so re-merging a
-    batch changes nothing. Only tasks present in the batch are read back and rewritten.
+    batch changes nothing. Only tasks present in the batch are read back and rewritten; the first
+    batch of an empty table skips both steps.
     """
     rows_dir, state_dir = f"{table_dir}/rows", f"{table_dir}/state"
     batch = batch.select(*TASK_EVENTS.names).distinct()
-    affected = batch.select(*TASK).distinct()
-    seen = read_changes(spark, rows_dir, TASK_EVENTS).filter(F.col("batch_id") < F.lit(int(batch_id)))
-    seen = join_on(seen.drop("batch_id"), affected, TASK, "left_semi")
-    written = write_changes(anti_join_all(batch, seen), rows_dir, batch_id)
-    fresh = spark.read.schema(TASK_EVENTS).parquet(written)
-    delta = summarize(fresh)
-    old = current_rows(spark, state_dir, STATE_SCHEMA, TASK, before=batch_id)
-    old = join_on(old, delta.select(*TASK), TASK, "left_semi")
-    write_changes(combine_states(old, delta), state_dir, batch_id)
+    earlier = [p for p in committed_batches(spark, f"{rows_dir}/changes") if _batch_of(p) < int(batch_id)]
+    if earlier:
+        affected = batch.select(*TASK).distinct()
+        seen = read_changes(spark, rows_dir, TASK_EVENTS).filter(F.col("batch_id") < F.lit(int(batch_id)))
+        seen = join_on(seen.drop("batch_id"), affected, TASK, "left_semi")
+        batch = anti_join_all(batch, seen)
+    written = write_changes(batch, rows_dir, batch_id)
+    delta = summarize(spark.read.schema(TASK_EVENTS).parquet(written))
+    if earlier:
+        old = current_rows(spark, state_dir, STATE_SCHEMA, TASK, before=batch_id)
+        old = join_on(old, delta.select(*TASK), TASK, "left_semi")
+        delta = combine_states(old, delta)
+    write_changes(delta, state_dir, batch_id)
+
+
+def _batch_of(path: str) -> int:
+    return int(path.rstrip("/").split("/batch_id=")[-1].split("/")[0])
 
 
 def combine_states(old: DataFrame, new: DataFrame) -> DataFrame:
