@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.schemas import TASK_EVENTS
+from fleetlens.schemas import TABLES, TASK_EVENTS
 
 # Column names of a task-event line, in field order, with the type each field parses to.
 FIELDS = [(f.name, f.dataType.simpleString()) for f in TASK_EVENTS.fields]
@@ -151,6 +151,25 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return quarantined_rows(classify_lines(lines))
 
 
+def parse_lines(lines: DataFrame, table: str, column: str = "line") -> DataFrame:
+    """Positional fields of raw comma-separated lines of any trace table, typed by its schema.
+
+    Quotes mean nothing, an empty field is NULL, a field that does not parse as its type is NULL,
+    and missing trailing fields are NULL. Other columns of ``lines`` are kept in front.
+    """
+    fields = split_line(F.col(column))
+    keep = [c for c in lines.columns if c != column]
+    parsed = []
+    for i, f in enumerate(TABLES[table].fields):
+        raw = F.get(fields, i)
+        if f.dataType.simpleString() == "string":
+            parsed.append(F.when(raw != F.lit(""), raw).alias(f.name))
+        else:
+            tok = F.btrim(raw, F.lit(" \t"))
+            parsed.append(F.when(tok != F.lit(""), tok.try_cast(f.dataType)).alias(f.name))
+    return lines.select(*keep, *parsed)
+
+
 def drop_header(lines: DataFrame, drop_containing: str | None = None) -> DataFrame:
     """Raw lines without headers.
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetlens.operators import relational as R
-from fleetlens.sources.lines import drop_header
+from fleetlens.sources.lines import drop_header, parse_lines
 from fleetlens.sources.tables import read_shards, with_file_order
 
 
@@ -68,3 +68,15 @@ def test_readers_keep_file_order_and_drop_headers(spark, work_dir):
     lines = spark.createDataFrame([("f", 1, "time,job ID"), ("f", 2, "5,,1,xtimex"), ("f", 3, " 7,,2")], "file_name string, line_no bigint, line string")
     assert [r.line_no for r in drop_header(lines).collect()] == [2, 3]
     assert [r.line_no for r in drop_header(lines, "time").collect()] == [3]
+
+
+def test_parse_lines_of_any_table(spark):
+    # Made-up raw machine-event lines: a short line, an empty capacity and a bad number.
+    lines = spark.createDataFrame(
+        [("m", 1, "0,5,0,abc,0.5,0.25"), ("m", 2, "10,5,1"), ("m", 3, "20,6,0,p,,x\r")],
+        "file_name string, line_no bigint, line string",
+    )
+    rows = {r.line_no: r for r in parse_lines(lines, "machine_events").collect()}
+    assert tuple(rows[1])[2:] == (0, 5, 0, "abc", 0.5, 0.25)
+    assert rows[2].event_type == 1 and rows[2].platform_id is None and rows[2].cpus is None
+    assert rows[3].cpus is None and rows[3].memory is None and rows[3].machine_id == 6
