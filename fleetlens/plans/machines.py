@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import is_whole, neg, safe_ratio
 from fleetlens.operators.aggregates import halving_fold, latest, share_by
-from fleetlens.operators.joins import join_on
 from fleetlens.schemas import AFTER_TRACE, HOUR, MACHINE_ADD, MACHINE_REMOVE, MACHINE_UPDATE
 
 ME_COLUMNS = ["time", "machine_id", "event_type", "platform_id", "cpus", "memory"]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import hour_of, in_trace, neg, safe_ratio
 from fleetlens.operators.aggregates import exact_percentiles, latest, rate_columns, share_by
 from fleetlens.operators.graph import connected_components
-from fleetlens.operators.joins import join_on
 from fleetlens.schemas import AFTER_TRACE, EVICT, FAIL, FINISH, KILL, LOST, SCHEDULE, SUBMIT, TASK
 
 # ---------------------------------------------------------------------------------------------
