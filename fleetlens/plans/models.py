@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import hour_of
 from fleetlens.plans.machines import machine_current_capacity
 from fleetlens.plans.workload import task_last_class_eviction
 from fleetlens.schemas import EVICT, FAIL, FINISH, KILL, SCHEDULE, SUBMIT, TASK
@@ -98,16 +99,49 @@ JOB_FEATURES = [
     "max_memory",
     "mean_priority",
     "user_jobs",
+    "user_ended",
+    "user_finish_share",
+    "user_fail_share",
+    "user_kill_share",
+    "user_evict_share",
 ]
 
 
+def user_outcome_history(job_events: DataFrame) -> DataFrame:
+    """Per user and hour, how that user's jobs had ended before the hour began.
+
+    Endings are counted per (user, hour of ending) first, and running sums run over each user's
+    hours, so a user who owns most jobs still contributes at most one row per hour of the trace.
+    """
+    ends = (
+        job_events.filter(F.col("event_type").isin(*OUTCOMES) & F.col("user_name").isNotNull())
+        .groupBy("job_id", "user_name")
+        .agg(F.max(F.struct("time", "event_type")).alias("_e"))
+        .select("user_name", hour_of(F.col("_e.time")).alias("hour"), F.col("_e.event_type").alias("outcome"))
+    )
+    per_hour = ends.groupBy("user_name", "hour").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count(F.when(F.col("outcome") == o, 1)).alias(f"_{o}") for o in OUTCOMES]
+    )
+    w = Window.partitionBy("user_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_hour.select(
+        "user_name",
+        (F.col("hour") + 1).alias("hour"),
+        F.sum("_n").over(w).alias("user_ended"),
+        *[F.sum(f"_{o}").over(w).alias(f"_c{o}") for o in OUTCOMES],
+    )
+    names = {FINISH: "user_finish_share", FAIL: "user_fail_share", KILL: "user_kill_share", EVICT: "user_evict_share"}
+    return running.select(
+        "user_name", "hour", "user_ended", *[(F.col(f"_c{o}") / F.col("user_ended")).alias(names[o]) for o in OUTCOMES]
+    )
+
+
 def job_outcome_features(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
     """Per job that was scheduled and ended: what was known at its first SCHEDULE, and the ending.
 
     The ending is the job's last FINISH, FAIL, KILL or EVICT event. Features come only from rows
     at or before the first schedule: the job's class and missing-info flag then, its tasks
-    submitted by then (count, mean and peak requests, mean priority) and how many jobs its user
-    had scheduled before it.
+    submitted by then (count, mean and peak requests, mean priority), how many jobs its user had
+    scheduled in earlier hours, and how the user's jobs that ended in earlier hours had ended.
     """
     first_sched = job_events.filter(F.col("event_type") == SCHEDULE).groupBy("job_id").agg(
         F.min(F.struct("time", "scheduling_class", "missing_info", "user_name")).alias("_s")
@@ -132,8 +166,26 @@ def job_outcome_features(job_events: DataFrame, task_events: DataFrame) -> DataF
             F.avg("priority").alias("mean_priority"),
         )
     )
-    w = Window.partitionBy("user_name").orderBy("t0", "job_id")
-    jobs = first_sched.join(ending, "job_id").withColumn("user_jobs", F.row_number().over(w) - 1)
+    scheduled = first_sched.groupBy("user_name", hour_of("t0").alias("_h")).agg(F.count(F.lit(1)).alias("_k"))
+    ws = Window.partitionBy("user_name").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_jobs = scheduled.select("user_name", "_h", F.coalesce(F.sum("_k").over(ws), F.lit(0)).alias("user_jobs"))
+    history = user_outcome_history(job_events)
+    # The newest history row at or before the job's hour: endings in hours strictly before it.
+    hist = (
+        first_sched.select("job_id", "user_name", hour_of("t0").alias("_h"))
+        .join(history, "user_name")
+        .filter(F.col("hour") <= F.col("_h"))
+        .groupBy("job_id")
+        .agg(F.max(F.struct("hour", *[c for c in history.columns if c not in ("user_name", "hour")])).alias("_u"))
+        .select("job_id", "_u.*")
+        .drop("hour")
+    )
+    jobs = (
+        first_sched.join(ending, "job_id")
+        .withColumn("_h", hour_of("t0"))
+        .join(earlier_jobs, ["user_name", "_h"], "left")
+        .join(hist, "job_id", "left")
+    )
     data = jobs.join(tasks, "job_id", "left")
     label = F.coalesce(*[F.when(F.col("outcome") == o, F.lit(float(i))) for i, o in enumerate(OUTCOMES)])
     return data.select(
