@@ -16,13 +16,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     so a large component is spread over all tasks), then jumps each label to its label's label,
     which halves the remaining distance. Labels are checkpointed every round to the shared
     checkpoint folder, which keeps the plan short and lets a lost executor recompute one round
-    only. The loop stops when a round changes no label; the driver sees one count per round.
+    only. The loop stops when a round changes no label, seen as an unchanged sum of labels (labels
+    only decrease); the driver receives one number per round.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    total = _label_sum(labels)
     for _ in range(int(max_rounds)):
         neighbour = (
             both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "_nl"), "dst")
@@ -36,14 +38,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         jumped = hopped.join(jump, hopped["label"] == jump["_j"], "left").select(
             "id", F.least("label", F.coalesce("_jl", "label")).alias("label")
         )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.checkpoint()
+        # Labels never grow, so an unchanged sum means no label changed this round.
+        new_total = _label_sum(labels)
+        if new_total == total:
             return labels.withColumnRenamed("label", "component")
+        total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
