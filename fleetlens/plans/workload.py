@@ -401,3 +401,51 @@ def task_migration_components(task_events: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("id").alias("machine_id"), "component", "component_size"
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Task runtimes
+
+TERMINAL = [EVICT, FAIL, FINISH, KILL, LOST]
+
+
+def task_runs(task_events: DataFrame) -> DataFrame:
+    """Each run of a task: a SCHEDULE row and the task's next event if that event ends the run.
+
+    Identical rows count once. A task's SCHEDULE and ending rows (EVICT, FAIL, FINISH, KILL, LOST)
+    are ordered by time, event type, class and machine (NULL first); a run ends at the row right
+    after its SCHEDULE when that row is an ending, and has no observed end otherwise. Times of 0 and
+    after the trace are not used.
+    """
+    rows = (
+        task_events.filter(F.col("event_type").isin(SCHEDULE, *TERMINAL) & in_trace("time"))
+        .select(*TASK, "time", "event_type", "scheduling_class", "machine_id")
+        .repartition(*TASK)
+        .distinct()
+    )
+    w = Window.partitionBy(*TASK).orderBy(
+        "time", "event_type", F.col("scheduling_class").asc_nulls_first(), F.col("machine_id").asc_nulls_first()
+    )
+    nxt = F.lead(F.struct("time", "event_type")).over(w)
+    runs = rows.select(*TASK, "time", "event_type", "scheduling_class", "machine_id", nxt.alias("_n")).filter(
+        F.col("event_type") == SCHEDULE
+    )
+    return runs.select(
+        *TASK,
+        "scheduling_class",
+        "machine_id",
+        F.col("time").alias("start"),
+        F.when(F.col("_n.event_type").isin(*TERMINAL), F.col("_n.time")).alias("end"),
+        F.when(F.col("_n.event_type").isin(*TERMINAL), F.col("_n.event_type")).alias("ending"),
+    )
+
+
+def task_runtime_by_class(task_events: DataFrame) -> DataFrame:
+    """How long task runs that finished took, per scheduling class: count, mean, p50 and p90."""
+    done = task_runs(task_events).filter(F.col("ending") == FINISH).select(
+        "scheduling_class", (F.col("end") - F.col("start")).alias("runtime")
+    )
+    pct = exact_percentiles(
+        done, ["scheduling_class"], "runtime", [50, 90], ["p50_runtime", "p90_runtime"], mean="mean_runtime"
+    )
+    return pct.select("scheduling_class", "n", "mean_runtime", "p50_runtime", "p90_runtime")

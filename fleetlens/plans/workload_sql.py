@@ -219,3 +219,22 @@ r(node, reach) AS (
 c AS (SELECT node AS machine_id, min(reach) AS component FROM r GROUP BY node)
 SELECT machine_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM c
 """
+
+_TASK_RUNTIMES = _nearest_rank(
+    f"""
+WITH d AS (
+  SELECT DISTINCT job_id, task_index, time, event_type, scheduling_class, machine_id FROM task_events
+  WHERE event_type BETWEEN 1 AND 6 AND time NOT IN (0, {MAX_TIME})),
+n AS (
+  SELECT *, lead(event_type) OVER w AS next_type, lead(time) OVER w AS next_time
+  FROM d WINDOW w AS (PARTITION BY job_id, task_index
+                      ORDER BY time, event_type, scheduling_class NULLS FIRST, machine_id NULLS FIRST))
+SELECT scheduling_class, next_time - time AS runtime FROM n WHERE event_type = 1 AND next_type = 4
+""",
+    "scheduling_class",
+    "runtime",
+    {"p50_runtime": 50, "p90_runtime": 90},
+    ", avg(runtime) AS mean_runtime",
+)
+
+TASK_RUNTIME_BY_CLASS = f"SELECT scheduling_class, n, mean_runtime, p50_runtime, p90_runtime FROM ({_TASK_RUNTIMES})"
