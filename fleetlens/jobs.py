@@ -229,6 +229,10 @@ def approx_scheduling_delay_quantiles(spark: SparkSession, root: str) -> DataFra
     return workload.approx_scheduling_delay_quantiles(_te(spark, root))
 
 
+def job_task_failure_spread(spark: SparkSession, root: str) -> DataFrame:
+    return workload.job_task_failure_spread(_te(spark, root))
+
+
 def task_runtime_by_class(spark: SparkSession, root: str) -> DataFrame:
     return workload.task_runtime_by_class(_te(spark, root))
 

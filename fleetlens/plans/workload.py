@@ -449,3 +449,28 @@ def task_runtime_by_class(task_events: DataFrame) -> DataFrame:
         done, ["scheduling_class"], "runtime", [50, 90], ["p50_runtime", "p90_runtime"], mean="mean_runtime"
     )
     return pct.select("scheduling_class", "n", "mean_runtime", "p50_runtime", "p90_runtime")
+
+
+def job_task_failure_spread(task_events: DataFrame) -> DataFrame:
+    """Per job: how many of its tasks failed, were killed, evicted or finished at least once.
+
+    ``abort_share`` is the share of its tasks with a FAIL, KILL or EVICT row, which tells a job-wide
+    abort (close to 1) from a few failing tasks. Tasks are flagged first and counted per job
+    second, each step combining on the map side.
+    """
+
+    def ever(*codes: int):
+        return F.max(F.col("event_type").isin(*codes).cast("int"))
+
+    per_task = task_events.groupBy("job_id", "task_index").agg(
+        ever(FAIL).alias("_f"), ever(KILL).alias("_k"), ever(EVICT).alias("_e"), ever(FINISH).alias("_d"),
+        ever(FAIL, KILL, EVICT).alias("_a"),
+    )
+    return per_task.groupBy("job_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_tasks"),
+        F.sum("_f").cast("long").alias("n_failed"),
+        F.sum("_k").cast("long").alias("n_killed"),
+        F.sum("_e").cast("long").alias("n_evicted"),
+        F.sum("_d").cast("long").alias("n_finished"),
+        (F.sum("_a") / F.count(F.lit(1))).alias("abort_share"),
+    )

@@ -238,3 +238,14 @@ SELECT scheduling_class, next_time - time AS runtime FROM n WHERE event_type = 1
 )
 
 TASK_RUNTIME_BY_CLASS = f"SELECT scheduling_class, n, mean_runtime, p50_runtime, p90_runtime FROM ({_TASK_RUNTIMES})"
+
+JOB_TASK_FAILURE_SPREAD = """
+WITH t AS (
+  SELECT job_id, task_index, bool_or(event_type = 3) AS f, bool_or(event_type = 5) AS k, bool_or(event_type = 2) AS e,
+         bool_or(event_type = 4) AS d, bool_or(event_type IN (2, 3, 5)) AS a
+  FROM task_events GROUP BY job_id, task_index)
+SELECT job_id, count(*) AS n_tasks, count(*) FILTER (WHERE f) AS n_failed, count(*) FILTER (WHERE k) AS n_killed,
+       count(*) FILTER (WHERE e) AS n_evicted, count(*) FILTER (WHERE d) AS n_finished,
+       (count(*) FILTER (WHERE a))::DOUBLE / count(*) AS abort_share
+FROM t GROUP BY job_id
+"""
