@@ -307,6 +307,10 @@ def overcommitted_machines(spark: SparkSession, root: str) -> DataFrame:
     return resources.overcommitted_machines(_me(spark, root), _te(spark, root))
 
 
+def user_overcommit_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return resources.user_overcommit_exposure(_me(spark, root), _te(spark, root))
+
+
 def task_request_usage_pairs(spark: SparkSession, root: str) -> DataFrame:
     return resources.task_request_usage_pairs(_te(spark, root), _tu(spark, root))
 

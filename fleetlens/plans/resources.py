@@ -381,3 +381,27 @@ def validate_task_usage(task_usage: DataFrame, task_events: DataFrame) -> DataFr
         .select("rule", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     )
 
+
+
+def user_overcommit_exposure(machine_events: DataFrame, task_events: DataFrame) -> DataFrame:
+    """Per user, how much of their scheduled CPU request landed on over-committed machines.
+
+    Machines are over-committed as in ``overcommit_rate`` (distinct SCHEDULE rows summed over the
+    whole input against current capacity). Only SCHEDULE rows on machines with a known capacity
+    count; identical rows count once. The per-machine flag is a small machine-level table joined to
+    the schedule rows, and user totals combine on the map side.
+    """
+    flags = machine_overcommitment(machine_events, task_events).select("machine_id", "over")
+    rows = (
+        task_events.filter(
+            (F.col("event_type") == SCHEDULE) & F.col("machine_id").isNotNull() & F.col("user_name").isNotNull()
+        )
+        .distinct()
+        .join(flags, "machine_id")
+    )
+    per_user = rows.groupBy("user_name").agg(
+        F.count(F.lit(1)).cast("long").alias("n_schedules"),
+        F.sum("cpu_request").alias("cpu_requested"),
+        F.sum(F.when(F.col("over"), F.col("cpu_request")).otherwise(F.lit(0.0))).alias("cpu_on_overcommitted"),
+    )
+    return per_user.withColumn("exposure", safe_ratio("cpu_on_overcommitted", "cpu_requested"))

@@ -157,3 +157,15 @@ UNION ALL SELECT 'unscheduled', count(*) FROM task_usage u
   WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.job_id = u.job_id AND s.task_index = u.task_index
                     AND s.machine_id = u.machine_id)
 """
+
+USER_OVERCOMMIT_EXPOSURE = f"""
+WITH d AS (SELECT DISTINCT * FROM task_events WHERE event_type = 1 AND machine_id IS NOT NULL),
+s AS (SELECT machine_id, sum(cpu_request) AS cpu_sum, sum(memory_request) AS memory_sum FROM d GROUP BY machine_id),
+c AS ({MACHINE_CURRENT_CAPACITY}),
+o AS (SELECT machine_id, coalesce(cpu_sum > cpus, false) OR coalesce(memory_sum > memory, false) AS over
+      FROM s JOIN c USING (machine_id))
+SELECT user_name, count(*) AS n_schedules, sum(cpu_request) AS cpu_requested,
+       sum(CASE WHEN over THEN cpu_request ELSE 0.0 END) AS cpu_on_overcommitted,
+       sum(CASE WHEN over THEN cpu_request ELSE 0.0 END) / nullif(sum(cpu_request), 0) AS exposure
+FROM d JOIN o USING (machine_id) WHERE user_name IS NOT NULL GROUP BY user_name
+"""
