@@ -233,6 +233,10 @@ def job_task_failure_spread(spark: SparkSession, root: str) -> DataFrame:
     return workload.job_task_failure_spread(_te(spark, root))
 
 
+def task_restart_delay(spark: SparkSession, root: str) -> DataFrame:
+    return workload.task_restart_delay(_te(spark, root))
+
+
 def task_runtime_by_class(spark: SparkSession, root: str) -> DataFrame:
     return workload.task_runtime_by_class(_te(spark, root))
 

@@ -474,3 +474,36 @@ def job_task_failure_spread(task_events: DataFrame) -> DataFrame:
         F.sum("_d").cast("long").alias("n_finished"),
         (F.sum("_a") / F.count(F.lit(1))).alias("abort_share"),
     )
+
+
+def task_restart_delay(task_events: DataFrame) -> DataFrame:
+    """How long evicted or failed tasks waited to be scheduled again, per ending and class.
+
+    Identical rows count once. Along each task's SCHEDULE and ending rows (ordered as in
+    ``task_runs``), an EVICT or FAIL row followed directly by a SCHEDULE row gives a delay of the
+    gap; an ending followed by another ending, or by nothing, gives none. Grouped by the ending and
+    by the class on the ending row: count, mean and exact p50 and p90.
+    """
+    rows = (
+        task_events.filter(F.col("event_type").isin(SCHEDULE, *TERMINAL) & in_trace("time"))
+        .select(*TASK, "time", "event_type", "scheduling_class", "machine_id")
+        .repartition(*TASK)
+        .distinct()
+    )
+    w = Window.partitionBy(*TASK).orderBy(
+        "time", "event_type", F.col("scheduling_class").asc_nulls_first(), F.col("machine_id").asc_nulls_first()
+    )
+    nxt = F.lead(F.struct("time", "event_type")).over(w)
+    gaps = (
+        rows.select("event_type", "scheduling_class", "time", nxt.alias("_n"))
+        .filter(F.col("event_type").isin(EVICT, FAIL) & (F.col("_n.event_type") == SCHEDULE))
+        .select(
+            F.col("event_type").alias("ending"),
+            "scheduling_class",
+            (F.col("_n.time") - F.col("time")).alias("delay"),
+        )
+    )
+    pct = exact_percentiles(
+        gaps, ["ending", "scheduling_class"], "delay", [50, 90], ["p50_delay", "p90_delay"], mean="mean_delay"
+    )
+    return pct.select("ending", "scheduling_class", "n", "mean_delay", "p50_delay", "p90_delay")

@@ -249,3 +249,21 @@ SELECT job_id, count(*) AS n_tasks, count(*) FILTER (WHERE f) AS n_failed, count
        (count(*) FILTER (WHERE a))::DOUBLE / count(*) AS abort_share
 FROM t GROUP BY job_id
 """
+
+_RESTART_DELAYS = f"""
+WITH d AS (
+  SELECT DISTINCT job_id, task_index, time, event_type, scheduling_class, machine_id FROM task_events
+  WHERE event_type BETWEEN 1 AND 6 AND time NOT IN (0, {MAX_TIME})),
+n AS (
+  SELECT *, lead(event_type) OVER w AS next_type, lead(time) OVER w AS next_time
+  FROM d WINDOW w AS (PARTITION BY job_id, task_index
+                      ORDER BY time, event_type, scheduling_class NULLS FIRST, machine_id NULLS FIRST))
+SELECT event_type AS ending, scheduling_class, next_time - time AS delay FROM n
+WHERE event_type IN (2, 3) AND next_type = 1
+"""
+
+TASK_RESTART_DELAY = f"""
+SELECT ending, scheduling_class, n, mean_delay, p50_delay, p90_delay FROM ({_nearest_rank(
+    _RESTART_DELAYS, "ending, scheduling_class", "delay", {"p50_delay": 50, "p90_delay": 90}, ", avg(delay) AS mean_delay"
+)})
+"""
