@@ -134,6 +134,10 @@ def maintenance_by_cpu(spark: SparkSession, root: str) -> DataFrame:
     return machines.maintenance_by_cpu(_me(spark, root))
 
 
+def maintenance_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    return machines.maintenance_by_platform(_me(spark, root))
+
+
 def mean_power_loss(spark: SparkSession, root: str) -> DataFrame:
     return machines.mean_power_loss(_me(spark, root))
 

@@ -500,3 +500,25 @@ def validate_machine_events(machine_events: DataFrame) -> DataFrame:
         .unionByName(never)
         .select("rule", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
     )
+
+
+def maintenance_by_platform(machine_events: DataFrame) -> DataFrame:
+    """Maintenance downtime per hardware platform, to see whether one platform is down more often.
+
+    A machine's platform is the latest non-NULL ``platform_id`` it reported (ties by the greater
+    id); machines that never reported one form a NULL group. Per platform: machines with an ADD,
+    their outages, and the mean of their downtime ratios (as in ``maintenance_by_cpu``).
+    """
+    platform = (
+        machine_events.filter(F.col("platform_id").isNotNull())
+        .groupBy("machine_id")
+        .agg(F.max(F.struct("time", "platform_id")).alias("_p"))
+        .select("machine_id", F.col("_p.platform_id").alias("platform_id"))
+    )
+    d = machine_downtime_ratio(machine_events).join(platform, "machine_id", "left")
+    return d.groupBy("platform_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_machines"),
+        F.sum("n_outages").cast("long").alias("n_outages"),
+        F.count("ratio").cast("long").alias("n"),
+        F.avg("ratio").alias("rate"),
+    )

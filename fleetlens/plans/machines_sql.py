@@ -229,3 +229,16 @@ UNION ALL SELECT 'repeated_add', count(DISTINCT machine_id) FILTER (WHERE event_
 UNION ALL SELECT 'never_added', count(*) FROM (
   SELECT machine_id FROM machine_events GROUP BY machine_id HAVING count(*) FILTER (WHERE event_type = 0) = 0)
 """
+
+MAINTENANCE_BY_PLATFORM = f"""
+WITH p AS (
+  SELECT machine_id, platform_id FROM (
+    SELECT machine_id, platform_id,
+           row_number() OVER (PARTITION BY machine_id ORDER BY time DESC, platform_id DESC) AS rn
+    FROM machine_events WHERE platform_id IS NOT NULL)
+  WHERE rn = 1),
+d AS ({MACHINE_DOWNTIME_RATIO})
+SELECT p.platform_id, count(*) AS n_machines, CAST(sum(d.n_outages) AS BIGINT) AS n_outages, count(d.ratio) AS n,
+       avg(d.ratio) AS rate
+FROM d LEFT JOIN p USING (machine_id) GROUP BY p.platform_id
+"""
