@@ -237,6 +237,10 @@ def job_task_failure_spread(spark: SparkSession, root: str) -> DataFrame:
     return workload.job_task_failure_spread(_te(spark, root))
 
 
+def job_wait_to_first_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return workload.job_wait_to_first_schedule(_je(spark, root))
+
+
 def task_restart_delay(spark: SparkSession, root: str) -> DataFrame:
     return workload.task_restart_delay(_te(spark, root))
 

@@ -507,3 +507,25 @@ def task_restart_delay(task_events: DataFrame) -> DataFrame:
         gaps, ["ending", "scheduling_class"], "delay", [50, 90], ["p50_delay", "p90_delay"], mean="mean_delay"
     )
     return pct.select("ending", "scheduling_class", "n", "mean_delay", "p50_delay", "p90_delay")
+
+
+def job_wait_to_first_schedule(job_events: DataFrame) -> DataFrame:
+    """How long jobs waited from their first SUBMIT to their first SCHEDULE, per class.
+
+    Only times inside the trace count. A job's wait runs from its earliest SUBMIT to its earliest
+    SCHEDULE at or after it (ties by class); its class is that SCHEDULE row's. Per class (NULL a
+    group): count, mean and exact nearest-rank p50 and p90. Jobs are reduced to one submit time
+    before the SCHEDULE rows are matched, so the match joins one row per job.
+    """
+    inside = job_events.filter(in_trace("time"))
+    submits = inside.filter(F.col("event_type") == SUBMIT).groupBy("job_id").agg(F.min("time").alias("_sub"))
+    first = (
+        inside.filter(F.col("event_type") == SCHEDULE)
+        .join(submits, "job_id")
+        .filter(F.col("time") >= F.col("_sub"))
+        .groupBy("job_id", "_sub")
+        .agg(F.min(F.struct("time", "scheduling_class")).alias("_s"))
+        .select(F.col("_s.scheduling_class").alias("scheduling_class"), (F.col("_s.time") - F.col("_sub")).alias("wait"))
+    )
+    pct = exact_percentiles(first, ["scheduling_class"], "wait", [50, 90], ["p50_wait", "p90_wait"], mean="mean_wait")
+    return pct.select("scheduling_class", "n", "mean_wait", "p50_wait", "p90_wait")

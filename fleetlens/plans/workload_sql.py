@@ -267,3 +267,19 @@ SELECT ending, scheduling_class, n, mean_delay, p50_delay, p90_delay FROM ({_nea
     _RESTART_DELAYS, "ending, scheduling_class", "delay", {"p50_delay": 50, "p90_delay": 90}, ", avg(delay) AS mean_delay"
 )})
 """
+
+_JOB_WAITS = f"""
+WITH i AS (SELECT * FROM job_events WHERE time NOT IN (0, {MAX_TIME})),
+s AS (SELECT job_id, min(time) AS sub FROM i WHERE event_type = 0 GROUP BY job_id),
+f AS (
+  SELECT i.job_id, i.time, i.scheduling_class, s.sub,
+         row_number() OVER (PARTITION BY i.job_id ORDER BY i.time, i.scheduling_class NULLS FIRST) AS rn
+  FROM i JOIN s USING (job_id) WHERE i.event_type = 1 AND i.time >= s.sub)
+SELECT scheduling_class, time - sub AS wait FROM f WHERE rn = 1
+"""
+
+JOB_WAIT_TO_FIRST_SCHEDULE = f"""
+SELECT scheduling_class, n, mean_wait, p50_wait, p90_wait FROM ({_nearest_rank(
+    _JOB_WAITS, "scheduling_class", "wait", {"p50_wait": 50, "p90_wait": 90}, ", avg(wait) AS mean_wait"
+)})
+"""
