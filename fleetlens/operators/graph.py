@@ -17,7 +17,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     which halves the remaining distance. Labels are checkpointed every round to the shared
     checkpoint folder, which keeps the plan short and lets a lost executor recompute one round
     only. The loop stops when a round changes no label, seen as an unchanged sum of labels (labels
-    only decrease); the driver receives one number per round.
+    only decrease); Spark's driver receives one number per round.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)

@@ -1,4 +1,4 @@
-"""Model-based jobs, judged on held-out data: jobs with an id divisible by 5."""
+"""Model-based jobs, checked on held-out data: jobs with an id divisible by 5."""
 
 from __future__ import annotations
 
