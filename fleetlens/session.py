@@ -26,7 +26,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Part of every job folder's key; change it when the layout of written state changes, so that a
 # new build never resumes state written by an older one.
-STATE_FORMAT = "2"
+STATE_FORMAT = "3"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
