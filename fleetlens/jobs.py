@@ -355,6 +355,10 @@ def task_usage_efficiency(spark: SparkSession, root: str) -> DataFrame:
     return resources.task_usage_efficiency(_te(spark, root), _tu(spark, root))
 
 
+def machine_load_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return resources.machine_load_hourly(_tu(spark, root), _me(spark, root))
+
+
 def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
     return resources.machine_utilization(_tu(spark, root), _me(spark, root))
 

@@ -9,7 +9,7 @@ from fleetlens.functions.columns import exceeds_capacity, pearson, requested_sco
 from fleetlens.operators.aggregates import rate_columns
 from fleetlens.plans.machines import machine_current_capacity, whole_capacity_add_rows
 from fleetlens.plans.workload import task_last_class_eviction
-from fleetlens.schemas import AFTER_TRACE, SCHEDULE, TASK, TASK_EVENTS, TASK_USAGE
+from fleetlens.schemas import AFTER_TRACE, HOUR, SCHEDULE, TASK, TASK_EVENTS, TASK_USAGE
 
 # ---------------------------------------------------------------------------------------------
 # Commitments and over-commitment
@@ -405,3 +405,45 @@ def user_overcommit_exposure(machine_events: DataFrame, task_events: DataFrame)
         F.sum(F.when(F.col("over"), F.col("cpu_request")).otherwise(F.lit(0.0))).alias("cpu_on_overcommitted"),
     )
     return per_user.withColumn("exposure", safe_ratio("cpu_on_overcommitted", "cpu_requested"))
+
+
+def machine_load_hourly(task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
+    """Per machine and hour: mean CPU and memory used in the hour, and the same over capacity.
+
+    Identical samples count once. Each sample's window is split over the hours it overlaps, and a
+    usage rate counts for the overlapping time only, so ``cpu_used`` is the machine's mean CPU use
+    over the whole hour (NULL rates skipped). Capacity is the current one (NULL if none), and the
+    ratios are NULL when a side is NULL or 0. Values above 1 mean more was used than the machine has.
+    """
+    d = task_usage.distinct().filter(F.col("end_time") > F.col("start_time"))
+    pieces = d.select(
+        "machine_id",
+        "start_time",
+        "end_time",
+        "cpu_rate",
+        "memory_usage",
+        F.explode(
+            F.sequence(
+                F.floor(F.col("start_time") / F.lit(HOUR)).cast("long"),
+                F.floor((F.col("end_time") - 1) / F.lit(HOUR)).cast("long"),
+            )
+        ).alias("hour"),
+    )
+    overlap = F.least(F.col("end_time"), (F.col("hour") + 1) * F.lit(HOUR)) - F.greatest(
+        F.col("start_time"), F.col("hour") * F.lit(HOUR)
+    )
+    per_hour = pieces.groupBy("machine_id", "hour").agg(
+        F.count(F.lit(1)).cast("long").alias("n_samples"),
+        (F.sum(F.col("cpu_rate") * overlap) / F.lit(float(HOUR))).alias("cpu_used"),
+        (F.sum(F.col("memory_usage") * overlap) / F.lit(float(HOUR))).alias("memory_used"),
+    )
+    current = machine_current_capacity(machine_events).select("machine_id", "cpus", "memory")
+    return per_hour.join(current, "machine_id", "left").select(
+        "machine_id",
+        "hour",
+        "n_samples",
+        "cpu_used",
+        "memory_used",
+        safe_ratio("cpu_used", "cpus").alias("cpu_load"),
+        safe_ratio("memory_used", "memory").alias("memory_load"),
+    )

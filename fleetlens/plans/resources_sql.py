@@ -169,3 +169,22 @@ SELECT user_name, count(*) AS n_schedules, sum(cpu_request) AS cpu_requested,
        sum(CASE WHEN over THEN cpu_request ELSE 0.0 END) / nullif(sum(cpu_request), 0) AS exposure
 FROM d JOIN o USING (machine_id) WHERE user_name IS NOT NULL GROUP BY user_name
 """
+
+MACHINE_LOAD_HOURLY = f"""
+WITH d AS (SELECT DISTINCT * FROM task_usage),
+h AS (
+  SELECT d.*, g.hour FROM d,
+  LATERAL (SELECT unnest(range(d.start_time // 3600000000, (d.end_time - 1) // 3600000000 + 1)) AS hour) g
+  WHERE d.end_time > d.start_time),
+p AS (
+  SELECT machine_id, hour, count(*) AS n_samples,
+         sum(cpu_rate * (least(end_time, (hour + 1) * 3600000000) - greatest(start_time, hour * 3600000000)))
+           / 3600000000.0 AS cpu_used,
+         sum(memory_usage * (least(end_time, (hour + 1) * 3600000000) - greatest(start_time, hour * 3600000000)))
+           / 3600000000.0 AS memory_used
+  FROM h GROUP BY machine_id, hour),
+c AS ({MACHINE_CURRENT_CAPACITY})
+SELECT p.machine_id, p.hour, p.n_samples, p.cpu_used, p.memory_used,
+       p.cpu_used / nullif(c.cpus, 0) AS cpu_load, p.memory_used / nullif(c.memory, 0) AS memory_load
+FROM p LEFT JOIN c USING (machine_id)
+"""
