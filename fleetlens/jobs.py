@@ -296,6 +296,10 @@ def peak_eviction_correlation(spark: SparkSession, root: str) -> DataFrame:
     return evictions.peak_eviction_correlation(_tu(spark, root), _te(spark, root))
 
 
+def preemption_evictions(spark: SparkSession, root: str) -> DataFrame:
+    return evictions.preemption_evictions(_te(spark, root))
+
+
 def machine_eviction_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return evictions.machine_eviction_hotspots(_me(spark, root), _te(spark, root), _tu(spark, root))
 

@@ -238,3 +238,72 @@ def machine_eviction_hotspots(
         )
         .orderBy(F.col("eviction_rate").desc(), F.col("n_evictions").desc(), F.col("machine_id").asc())
     )
+
+
+PRIORITY_LEVELS = 11  # priorities run from 0 (free) to 11 (highest)
+
+
+def preemption_evictions(task_events: DataFrame, within: int = 60_000_000) -> DataFrame:
+    """Each eviction with the higher-priority schedule on its machine just before it, if any.
+
+    Identical rows count once. For an EVICT row at time t and priority p, the preemptor is the
+    latest SCHEDULE row on the same machine with priority above p and time in [t - within, t]
+    (ties by greater priority, job and index); NULL when there is none or the row has no machine.
+    Rows are bucketed by ``time div within``: the latest candidate inside the eviction's own bucket
+    comes from a window over that (machine, bucket), and the latest in the previous bucket from a
+    per-(machine, bucket) maximum, so no group holds more than one machine's activity over two
+    windows' time, however busy the machine is overall.
+    """
+    rows = (
+        task_events.filter(
+            F.col("event_type").isin(SCHEDULE, EVICT) & F.col("machine_id").isNotNull()
+        )
+        .select(*TASK, "machine_id", "time", "event_type", "priority")
+        .distinct()
+        .withColumn("_b", F.floor(F.col("time") / F.lit(int(within))).cast("long"))
+    )
+
+    def candidate(q: int):
+        return F.when(
+            (F.col("event_type") == SCHEDULE) & (F.col("priority") >= q),
+            F.struct(
+                F.col("time").alias("t"), F.col("priority").alias("p"), F.col("job_id").alias("j"),
+                F.col("task_index").alias("i"),
+            ),
+        )
+
+    levels = range(1, PRIORITY_LEVELS + 1)
+    w = (
+        Window.partitionBy("machine_id", "_b")
+        .orderBy("time", "event_type", "priority", "job_id", "task_index")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    inside = rows.select(
+        *TASK, "machine_id", "time", "event_type", "priority", "_b",
+        F.array(*[F.last(candidate(q), ignorenulls=True).over(w) for q in levels]).alias("_in"),
+    ).filter(F.col("event_type") == EVICT)
+    before = rows.groupBy("machine_id", "_b").agg(
+        F.array(*[F.max(candidate(q)) for q in levels]).alias("_prev")
+    ).withColumn("_b", F.col("_b") + 1)
+    joined = inside.join(before, ["machine_id", "_b"], "left")
+    level = F.col("priority") + 1
+    ok = (F.col("priority") >= 0) & (F.col("priority") < PRIORITY_LEVELS)
+    best = F.when(
+        ok,
+        F.greatest(
+            F.try_element_at(F.col("_in"), level),
+            F.try_element_at(F.col("_prev"), level),
+        ),
+    )
+    picked = joined.select(*TASK, "machine_id", "time", "priority", best.alias("_c"))
+    found = F.col("_c").isNotNull() & (F.col("_c.t") >= F.col("time") - F.lit(int(within)))
+    return picked.select(
+        *TASK,
+        "machine_id",
+        "time",
+        "priority",
+        F.when(found, F.col("_c.j")).alias("preemptor_job_id"),
+        F.when(found, F.col("_c.i")).alias("preemptor_task_index"),
+        F.when(found, F.col("_c.p")).alias("preemptor_priority"),
+        F.when(found, F.col("time") - F.col("_c.t")).alias("gap"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -143,3 +143,37 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _formatted(jobs.machine_committed_requests(spark, sf001))
     assert "EqualTo(event_type,1)" in plan and "IsNotNull(machine_id)" in plan
     assert "ReadSchema: struct<machine_id:bigint,event_type:int,cpu_request:double,memory_request:double,disk_request:double>" in plan
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 3), st.integers(0, 2), st.integers(1, 2), st.integers(0, 95),
+            st.sampled_from([1, 2]), st.one_of(st.none(), st.integers(0, 11)),
+        ),
+        min_size=1,
+        max_size=50,
+    )
+)
+def test_preemption_matches_brute_force(spark, made):
+    from fleetlens.plans.evictions import preemption_evictions
+    from fleetlens.schemas import TABLES
+
+    # Made-up events: (job, index, machine, time, SCHEDULE or EVICT, priority).
+    rows = [(t, None, j, i, m, e, "u", 0, p, 0.1, 0.1, 0.0, 0) for j, i, m, t, e, p in set(made)]
+    df = spark.createDataFrame(rows, TABLES["task_events"])
+    within = 10
+    got = [tuple(r) for r in preemption_evictions(df, within=within).collect()]
+    want = []
+    for j, i, m, t, e, p in set(made):
+        if e != 2:
+            continue
+        cands = [
+            (tt, pp, jj, ii)
+            for jj, ii, mm, tt, ee, pp in set(made)
+            if ee == 1 and mm == m and pp is not None and p is not None and pp > p and t - within <= tt <= t
+        ]
+        c = max(cands) if cands else None
+        want.append((j, i, m, t, p, c and c[2], c and c[3], c and c[1], c and t - c[0]))
+    assert Counter(got) == Counter(want)
