@@ -300,6 +300,10 @@ def preemption_evictions(spark: SparkSession, root: str) -> DataFrame:
     return evictions.preemption_evictions(_te(spark, root))
 
 
+def peaks_before_evictions(spark: SparkSession, root: str) -> DataFrame:
+    return evictions.peaks_before_evictions(_te(spark, root), _tu(spark, root))
+
+
 def machine_eviction_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return evictions.machine_eviction_hotspots(_me(spark, root), _te(spark, root), _tu(spark, root))
 

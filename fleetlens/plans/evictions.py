@@ -307,3 +307,46 @@ def preemption_evictions(task_events: DataFrame, within: int = 60_000_000) -> Da
         F.when(found, F.col("_c.p")).alias("preemptor_priority"),
         F.when(found, F.col("time") - F.col("_c.t")).alias("gap"),
     )
+
+
+def peaks_before_evictions(
+    task_events: DataFrame, task_usage: DataFrame, threshold: float = 0.5, within: int = 300_000_000
+) -> DataFrame:
+    """Each eviction with the number of peak usage samples on its machine just before it.
+
+    Identical rows count once in both tables. For an EVICT row on a machine at time t, ``n_peaks``
+    counts that machine's samples whose peak score is above ``threshold`` and whose window ended
+    in [t - within, t]. Peaks are placed in their own ``end div within`` bucket and the next one, so
+    a range-framed running count over each (machine, bucket) sees every peak that can reach an
+    eviction in that bucket: no pairs are formed and no group exceeds two windows of one machine.
+    """
+    w_len = int(within)
+    evictions = (
+        task_events.filter((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull())
+        .select(*TASK, "machine_id", "time")
+        .distinct()
+        .select(
+            *TASK, "machine_id", "time", F.floor(F.col("time") / F.lit(w_len)).cast("long").alias("_b"),
+            F.lit(0).alias("_peak"),
+        )
+    )
+    peaks = (
+        task_usage.filter(is_peak(threshold))
+        .distinct()
+        .select("machine_id", F.col("end_time").alias("time"))
+        .withColumn("_b", F.floor(F.col("time") / F.lit(w_len)).cast("long"))
+    )
+    peak_rows = peaks.select(
+        F.lit(None).cast("long").alias("job_id"),
+        F.lit(None).cast("int").alias("task_index"),
+        "machine_id",
+        "time",
+        F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_b"),
+        F.lit(1).alias("_peak"),
+    )
+    both = evictions.unionByName(peak_rows)
+    frame = Window.partitionBy("machine_id", "_b").orderBy("time").rangeBetween(-w_len, 0)
+    counted = both.withColumn("n_peaks", F.sum("_peak").over(frame))
+    return counted.filter(F.col("_peak") == 0).select(
+        *TASK, "machine_id", "time", F.col("n_peaks").cast("long").alias("n_peaks")
+    )

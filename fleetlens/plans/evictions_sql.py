@@ -140,3 +140,12 @@ FROM e LEFT JOIN (SELECT * FROM c WHERE rn = 1) c
   ON c.job_id = e.job_id AND c.task_index = e.task_index AND c.machine_id = e.machine_id AND c.time = e.time
      AND c.priority IS NOT DISTINCT FROM e.priority
 """
+
+PEAKS_BEFORE_EVICTIONS = f"""
+WITH e AS (SELECT DISTINCT job_id, task_index, machine_id, time FROM task_events WHERE event_type = 2 AND machine_id IS NOT NULL),
+p AS (SELECT DISTINCT * FROM task_usage WHERE {PEAK})
+SELECT e.job_id, e.task_index, e.machine_id, e.time,
+       (SELECT count(*) FROM p WHERE p.machine_id = e.machine_id AND p.end_time <= e.time
+                                   AND p.end_time >= e.time - 300000000) AS n_peaks
+FROM e
+"""
