@@ -304,6 +304,10 @@ def peaks_before_evictions(spark: SparkSession, root: str) -> DataFrame:
     return evictions.peaks_before_evictions(_te(spark, root), _tu(spark, root))
 
 
+def eviction_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return evictions.eviction_rate_by_day(_te(spark, root))
+
+
 def machine_eviction_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return evictions.machine_eviction_hotspots(_me(spark, root), _te(spark, root), _tu(spark, root))
 

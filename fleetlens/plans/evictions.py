@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import is_peak, pearson
+from fleetlens.functions.columns import in_trace, is_peak, pearson
 from fleetlens.operators.aggregates import halving_fold, latest, rate_columns
 from fleetlens.plans.machines import machine_current_capacity, whole_capacity_add_rows
 from fleetlens.plans.workload import task_last_class_eviction
@@ -350,3 +350,24 @@ def peaks_before_evictions(
     return counted.filter(F.col("_peak") == 0).select(
         *TASK, "machine_id", "time", F.col("n_peaks").cast("long").alias("n_peaks")
     )
+
+
+DAY = 86_400_000_000
+
+
+def eviction_rate_by_day(task_events: DataFrame) -> DataFrame:
+    """Per day of the trace and (class, priority): tasks seen that day and the share evicted that day.
+
+    Only times inside the trace count. A task counts under each (class, priority) it showed that
+    day, and is hit when it has an EVICT row that day at that class and priority. This shows
+    whether the class and priority pattern holds over time or comes from a few bursts.
+    """
+    combos = (
+        task_events.filter(in_trace("time"))
+        .withColumn("day", F.floor(F.col("time") / F.lit(DAY)).cast("long"))
+        .groupBy("day", *TASK, "scheduling_class", "priority")
+        .agg(_evicted_flag().alias("_hit"))
+    )
+    return combos.groupBy("day", "scheduling_class", "priority").agg(
+        *rate_columns(F.count(F.lit(1)), F.sum("_hit"))
+    )

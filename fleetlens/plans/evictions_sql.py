@@ -149,3 +149,13 @@ SELECT e.job_id, e.task_index, e.machine_id, e.time,
                                    AND p.end_time >= e.time - 300000000) AS n_peaks
 FROM e
 """
+
+EVICTION_RATE_BY_DAY = """
+WITH c AS (
+  SELECT time // 86400000000 AS day, job_id, task_index, scheduling_class, priority, bool_or(event_type = 2) AS hit
+  FROM task_events WHERE time NOT IN (0, 9223372036854775807)
+  GROUP BY time // 86400000000, job_id, task_index, scheduling_class, priority)
+SELECT day, scheduling_class, priority, count(*) AS n, count(*) FILTER (WHERE hit) AS n_hit,
+       (count(*) FILTER (WHERE hit))::DOUBLE / count(*) AS rate
+FROM c GROUP BY day, scheduling_class, priority
+"""
