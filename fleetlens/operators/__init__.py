@@ -1,0 +1 @@
+"""Reusable DataFrame operators: keyed aggregates, ordered folds, exact percentiles, joins, graphs."""
