@@ -241,6 +241,10 @@ def job_wait_to_first_schedule(spark: SparkSession, root: str) -> DataFrame:
     return workload.job_wait_to_first_schedule(_je(spark, root))
 
 
+def user_resubmission_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return workload.user_resubmission_patterns(_je(spark, root))
+
+
 def task_restart_delay(spark: SparkSession, root: str) -> DataFrame:
     return workload.task_restart_delay(_te(spark, root))
 

@@ -529,3 +529,56 @@ def job_wait_to_first_schedule(job_events: DataFrame) -> DataFrame:
     )
     pct = exact_percentiles(first, ["scheduling_class"], "wait", [50, 90], ["p50_wait", "p90_wait"], mean="mean_wait")
     return pct.select("scheduling_class", "n", "mean_wait", "p50_wait", "p90_wait")
+
+
+def user_resubmission_patterns(job_events: DataFrame) -> DataFrame:
+    """Per user: how often killed or evicted jobs were submitted again, and how soon.
+
+    Only in-trace rows with a user and a logical job name count; identical rows once. Each KILL or
+    EVICT row is resubmitted when a SUBMIT row with the same user and logical name follows at or
+    after it (any job id, the same one included); the delay runs to the first such SUBMIT. The
+    lookup never scans a whole logical name in one task: submits in the same hour come from a
+    window over (user, name, hour), later ones from a minimum over the following per-hour minima,
+    which has at most one row per hour of the trace.
+    """
+    rows = (
+        job_events.filter(
+            in_trace("time")
+            & F.col("user_name").isNotNull()
+            & F.col("logical_job_name").isNotNull()
+            & F.col("event_type").isin(SUBMIT, EVICT, KILL)
+        )
+        .select("user_name", "logical_job_name", "job_id", "time", "event_type")
+        .distinct()
+        .withColumn("hour", hour_of("time"))
+        .withColumn("_submit", F.col("event_type") == SUBMIT)
+    )
+    key = ["user_name", "logical_job_name"]
+    w_hour = (
+        Window.partitionBy(*key, "hour")
+        .orderBy("time", F.col("_submit").asc(), "job_id", "event_type")
+        .rowsBetween(1, Window.unboundedFollowing)
+    )
+    same_hour = rows.withColumn(
+        "_next", F.first(F.when(F.col("_submit"), F.col("time")), ignorenulls=True).over(w_hour)
+    ).filter(~F.col("_submit"))
+    per_hour = rows.groupBy(*key, "hour").agg(F.min(F.when(F.col("_submit"), F.col("time"))).alias("_m"))
+    w_later = Window.partitionBy(*key).orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    later = per_hour.select(*key, "hour", F.min("_m").over(w_later).alias("_later"))
+    resolved = same_hour.join(later, [*key, "hour"]).select(
+        "user_name", F.coalesce("_next", "_later").alias("_resub"), "time"
+    )
+    delays = resolved.select("user_name", (F.col("_resub") - F.col("time")).alias("delay"))
+    counts = delays.groupBy("user_name").agg(
+        F.count(F.lit(1)).cast("long").alias("n_aborts"),
+        F.count("delay").cast("long").alias("n_resubmitted"),
+    )
+    pct = exact_percentiles(delays, ["user_name"], "delay", [50], ["p50_delay"], mean="mean_delay")
+    return counts.join(pct.select("user_name", "mean_delay", "p50_delay"), "user_name", "left").select(
+        "user_name",
+        "n_aborts",
+        "n_resubmitted",
+        safe_ratio("n_resubmitted", "n_aborts").alias("share"),
+        "mean_delay",
+        "p50_delay",
+    )

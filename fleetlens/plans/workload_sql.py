@@ -283,3 +283,25 @@ SELECT scheduling_class, n, mean_wait, p50_wait, p90_wait FROM ({_nearest_rank(
     _JOB_WAITS, "scheduling_class", "wait", {"p50_wait": 50, "p90_wait": 90}, ", avg(wait) AS mean_wait"
 )})
 """
+
+_RESUBMISSIONS = f"""
+WITH d AS (
+  SELECT DISTINCT user_name, logical_job_name, job_id, time, event_type FROM job_events
+  WHERE time NOT IN (0, {MAX_TIME}) AND user_name IS NOT NULL AND logical_job_name IS NOT NULL
+    AND event_type IN (0, 2, 5)),
+a AS (SELECT * FROM d WHERE event_type IN (2, 5))
+SELECT a.user_name,
+       (SELECT min(s.time) FROM d s WHERE s.event_type = 0 AND s.user_name = a.user_name
+          AND s.logical_job_name = a.logical_job_name AND s.time >= a.time) - a.time AS delay
+FROM a
+"""
+
+USER_RESUBMISSION_PATTERNS = f"""
+WITH r AS ({_RESUBMISSIONS}),
+c AS (SELECT user_name, count(*) AS n_aborts, count(delay) AS n_resubmitted FROM r GROUP BY user_name),
+p AS ({_nearest_rank("SELECT * FROM r WHERE delay IS NOT NULL", "user_name", "delay", {"p50_delay": 50},
+                     ", avg(delay) AS mean_delay")})
+SELECT c.user_name, c.n_aborts, c.n_resubmitted, c.n_resubmitted::DOUBLE / c.n_aborts AS share,
+       p.mean_delay, p.p50_delay
+FROM c LEFT JOIN p USING (user_name)
+"""
