@@ -57,3 +57,40 @@ def test_machine_rules(spark, trace):
     assert outages == [(20, 50)]
     # The numeric end is 1000; as text "800" sorts after "1000".
     assert rows(jobs.trace_end_time(spark, trace)) == [(1000, 800)]
+
+
+def test_machine_load_splits_windows_across_hours(spark):
+    from fleetlens.plans.resources import machine_load_hourly
+    from fleetlens.schemas import HOUR, TABLES
+
+    # Made-up sample: CPU rate 1.0 from one second before to one second after the first hour boundary.
+    usage = spark.createDataFrame(
+        [(HOUR - 1_000_000, HOUR + 1_000_000, 1, 0, 7, 1.0, 0.5) + (None,) * 13],
+        TABLES["task_usage"],
+    )
+    machines = spark.createDataFrame([(0, 7, 0, "p", 0.5, 1.0)], TABLES["machine_events"])
+    got = {r.hour: r for r in machine_load_hourly(usage, machines).collect()}
+    assert set(got) == {0, 1}
+    for h in (0, 1):
+        assert got[h].cpu_used == pytest.approx(1.0 / 3600)
+        assert got[h].cpu_load == pytest.approx(2.0 / 3600)
+        assert got[h].memory_used == pytest.approx(0.5 / 3600)
+
+
+def test_peaks_before_evictions_window_edges(spark):
+    from fleetlens.plans.evictions import peaks_before_evictions
+    from fleetlens.schemas import TABLES
+
+    within = 100
+    # Made-up eviction at time 250 on machine 7; peaks end at 150 (edge, counts), 149 (too early),
+    # 250 (same instant, counts), 251 (after, ignored), and one at 200 on another machine.
+    events = spark.createDataFrame([(250, None, 1, 0, 7, 2, "u", 0, 0, 0.1, 0.1, 0.0, 0)], TABLES["task_events"])
+
+    def sample(end, machine):
+        return (end - 10, end, 2, 0, machine, 0.5, 0.5, None, None, None, 0.5, None, 0.0, 0.5) + (None,) * 6
+
+    usage = spark.createDataFrame(
+        [sample(150, 7), sample(149, 7), sample(250, 7), sample(251, 7), sample(200, 8)], TABLES["task_usage"]
+    )
+    got = [tuple(r) for r in peaks_before_evictions(events, usage, within=within).collect()]
+    assert got == [(1, 0, 7, 250, 2)]
