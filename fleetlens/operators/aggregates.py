@@ -1,7 +1,9 @@
 """Grouping operators: counts, shares, rates, ordered folds and exact percentiles.
 
 Every operator here is a composition of built-in aggregates, so Spark combines partial results
-on the map side before any shuffle, and no group is ever collected into one task.
+on the map side before any shuffle, and no group of raw rows is ever handled by one task. The
+only single-partition step is the total in ``share_by``, taken over rows already grouped by a
+low-cardinality key.
 """
 
 from __future__ import annotations
