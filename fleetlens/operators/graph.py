@@ -5,47 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import ensure_checkpoint_dir
+from fleetlens.session import written
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
-    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (either direction). Each round
-    lowers a node's label to the least label among its neighbours (a grouped minimum keyed by node,
-    so a large component is spread over all tasks), then jumps each label to its label's label,
-    which halves the remaining distance. Labels are checkpointed every round to the shared
-    checkpoint folder, which keeps the plan short and lets a lost executor recompute one round
-    only. The loop stops when a round changes no label, seen as an unchanged sum of labels (labels
-    only decrease); Spark's driver receives one number per round.
+    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (either direction). Rounds
+    alternate two steps that keep connectivity: the large star links every larger neighbour of a
+    node to the least node of its neighbourhood, the small star does the same for the smaller
+    neighbours. The edges turn into one star per component within a number of rounds that grows
+    with the logarithm of its size, also for long chains. Each round is written to the shared work
+    folder, so a lost executor costs one round at most; Spark's driver receives a count and a
+    checksum of the edges, which stay the same once all stars are complete.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    total = _label_sum(labels)
-    for _ in range(int(max_rounds)):
-        neighbour = (
-            both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "_nl"), "dst")
-            .groupBy("src")
-            .agg(F.min("_nl").alias("_m"))
-        )
-        hopped = labels.join(neighbour, labels["id"] == neighbour["src"], "left").select(
-            "id", F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        jump = hopped.select(F.col("id").alias("_j"), F.col("label").alias("_jl"))
-        jumped = hopped.join(jump, hopped["label"] == jump["_j"], "left").select(
-            "id", F.least("label", F.coalesce("_jl", "label")).alias("label")
-        )
-        labels = jumped.checkpoint()
-        # Labels never grow, so an unchanged sum means no label changed this round.
-        new_total = _label_sum(labels)
-        if new_total == total:
-            return labels.withColumnRenamed("label", "component")
-        total = new_total
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    links = written(
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .filter(F.col("src") != F.col("dst"))
+        .distinct(),
+        "component-links",
+    )
+    before = None
+    while (now := _checksum(links)) != before:
+        before = now
+        links = written(_small_star(_large_star(links)), "component-links")
+    roots = links.select(F.col("src").alias("id"), F.col("dst").alias("_root"))
+    return (
+        nodes.select("id")
+        .distinct()
+        .join(roots, "id", "left")
+        .select("id", F.coalesce("_root", "id").alias("component"))
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """``links`` run from the larger to the smaller node; so does the result."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_least"))
+    larger = links.select(F.col("dst").alias("src"), F.col("src").alias("_node"))
+    return larger.join(least, "src").select(F.col("_node").alias("src"), F.col("_least").alias("dst")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = links.join(least, "src").filter(F.col("dst") != F.col("_least")).select(
+        F.col("dst").alias("src"), F.col("_least").alias("dst")
+    )
+    return moved.unionByName(least.withColumnRenamed("_least", "dst")).distinct()
+
+
+def _checksum(links: DataFrame):
+    return links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()

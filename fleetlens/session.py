@@ -8,8 +8,9 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -40,3 +41,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(f"{work_root(spark)}/fleetlens/rdd-checkpoints")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared work folder and read it back.
+
+    This cuts the lineage at a table that outlives any executor. Folders are never reused or
+    removed; ``label`` names what they hold, so that their owner can tell old ones apart.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/fleetlens/steps/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
