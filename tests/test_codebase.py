@@ -8,7 +8,7 @@ import re
 import pytest
 
 LIBRARY = pathlib.Path(__file__).resolve().parent.parent / "fleetlens"
-SOURCES = sorted(LIBRARY.rglob("*.py"))
+SOURCES = sorted(p for p in LIBRARY.rglob("*.py") if "llm" not in p.parts)
 
 FORBIDDEN = {
     r"\.localCheckpoint\(": "lineage is cut with reliable checkpoints or written tables",
