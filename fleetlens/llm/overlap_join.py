@@ -23,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.graph import connected_components
@@ -138,9 +138,9 @@ def components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text"))
     described = written(texts.mapInArrow(describe, "doc_id long, n_shingles long, mark binary, keys array<long>"), "shingle-sets")
     same = described.filter("mark IS NOT NULL").groupBy("mark")
-    classes = same.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-
-    near = _candidates(classes)
+    near = _candidates(same.agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")))
+    sizes = described.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n"))
+    near = near.join(sizes, "id")
     links = _verified(texts, near, size, percent)
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
 
@@ -152,14 +152,14 @@ def components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Classes that share a group with another: ``id``, ``n`` and the ``cluster`` they hang together in."""
-    held = classes.select("id", "n", F.explode("keys").alias("key"))
+    """Classes that share a group with another: ``id`` and the ``cluster`` they hang together in."""
+    held = classes.select("id", F.explode("keys").alias("key"))
     # A star around the least class of each key keeps together what shares it.
-    least = held.groupBy("key").agg(F.min("id").alias("dst"), F.max("id").alias("_last")).filter("dst < _last").drop("_last")
-    stars = written(held.join(least, "key").select("id", "n", "dst").distinct(), "shingle-candidates")
-    nodes = stars.select("id", "n").distinct()
-    clusters = connected_components(nodes, stars.select(F.col("id").alias("src"), "dst"))
-    return nodes.join(clusters.withColumnRenamed("component", "cluster"), "id")
+    least = F.min("id").over(Window.partitionBy("key"))
+    stars = held.select("id", least.alias("least")).filter("id <> least").distinct()
+    stars = written(stars.select(F.col("id").alias("src"), F.col("least").alias("dst")), "shingle-candidates")
+    nodes = stars.select(F.explode(F.array("src", "dst")).alias("id"))
+    return connected_components(nodes, stars).withColumnRenamed("component", "cluster")
 
 
 def _verified(texts: DataFrame, near: DataFrame, size: int, percent: int) -> DataFrame:
