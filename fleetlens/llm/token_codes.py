@@ -9,8 +9,10 @@ few bits. Segments of whole documents are rows of a Parquet table that Spark wri
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ CHUNK = 8
 # Bits of the bitmap between two entries of a rank directory, a multiple of 8.
 RANK_BITS = 512
 SEGMENT_TOKENS = 1 << 18
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 SEGMENT = (
     "segment int, first_token long, n_tokens long, doc_ids array<long>, ends array<long>, "
@@ -83,20 +85,31 @@ class _WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > 1 and word[-1] in ",." and word[-2].isalpha():
+            # Letters and punctuation are encoded apart, so the word without its full stop will do.
+            return self[word[:-1]] + self[word[-1]]
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, IDS).tobytes()
         self[word] = ids
         return ids
 
 
+def _word_ids(tokenizer_file: str) -> _WordIds:
+    """The known words of this Python process, which serves many tasks one after the other."""
+    kept = sys.modules.setdefault("_fleetlens_word_ids", ModuleType("_fleetlens_word_ids"))
+    path = SparkFiles.get(tokenizer_file)
+    if not hasattr(kept, path):
+        setattr(kept, path, _WordIds(Tokenizer.from_file(path)))
+    return getattr(kept, path)
+
+
 def _encoder(tokenizer_file: str, end_id: int, by_word: bool) -> Callable[[str], bytes]:
-    tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
+    known = _word_ids(tokenizer_file)
     end = np.array([end_id], IDS).tobytes()
-    known = _WordIds(tokenizer)
     find = re.compile(f"[^{SPACE}]+").findall
 
     def encode(text: str) -> bytes:
         if not by_word:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, IDS).tobytes() + end
+            return np.array(known.tokenizer.encode(text, add_special_tokens=False).ids, IDS).tobytes() + end
         if len(known) > CACHED_WORDS:
             known.clear()
         return b"".join(map(known.__getitem__, find(text))) + end
@@ -109,8 +122,8 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
 
     Returns the written table of segments (``SEGMENT`` and ``part``; ``first_token`` counts within the
     part). A null text counts as empty; rows without ``doc_id`` come first, rows that share one follow
-    each other. Set ``by_word`` for vocabularies that drop white space: each distinct word is then
-    encoded about once per task. The tokenizer file goes to the executors through Spark.
+    each other. Set ``by_word`` for vocabularies that drop white space and split letters from
+    punctuation: each distinct word is then encoded about once per worker process. The tokenizer file goes to the executors through Spark.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     name = tokenizer_path.rsplit("/", 1)[-1]
