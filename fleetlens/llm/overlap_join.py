@@ -33,6 +33,7 @@ GROUPS = 32
 NODE = 32
 # Shingles that one side of a comparison task may hold (8 bytes each).
 LEAF_SHINGLES = 2_000_000
+FILTER_BITS = 1 << 22
 EMPTY = np.uint64(0x5BD1E9955BD1E995)
 
 
@@ -191,11 +192,36 @@ def _verified(texts: DataFrame, near: DataFrame, size: int, percent: int) -> Dat
             ids = np.array(ids, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], ["src", "dst"])
 
-    pairs = texts.join(sent, texts["doc_id"] == sent["id"]).select("task", "alone", "side", "doc_id", "text")
+    likely = _among(texts, placed)
+    pairs = likely.join(sent, likely["doc_id"] == sent["id"]).select("task", "alone", "side", "doc_id", "text")
     pairs = pairs.repartition("task").sortWithinPartitions("task")
     return written(pairs.mapInArrow(compare, "src long, dst long"), "shingle-links")
 
 
+def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``doc_id`` is not among the ids of ``wanted``.
+
+    The ids are marked in a bitmap of fixed size, so that a join needs to move few other texts. With
+    very many ids it lets more through, never less than it should.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(spot % 64 as int))")
+    marks = wanted.select(spot.alias("spot")).groupBy(F.floor(F.col("spot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, bits in marks.collect():
+        words[word] = bits
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spots = batch.column(2).to_numpy()
+            marked = shared.value[spots >> 6] >> (spots & 63) & 1
+            yield batch.filter(pa.array(marked.astype(bool))).select([0, 1])
+
+    spotted = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).cast("long").alias("spot"))
+    return spotted.mapInArrow(keep, "doc_id long, text string")
+
+
 def _values(column: pa.Array) -> Iterator:
     """Values of a column one at a time, strings as bytes."""
     if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
