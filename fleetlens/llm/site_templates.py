@@ -84,6 +84,7 @@ class Page:
                 self._start(tag, match[3])
         self._text(html[at:])
         self._close(None)
+        self._break()
 
     def _text(self, text: str) -> None:
         if text:
