@@ -90,7 +90,7 @@ def machine_current_capacity(spark: SparkSession, root: str) -> DataFrame:
 def machine_capacity_history(spark: SparkSession, root: str) -> DataFrame:
     """Merges the machine log into the written capacity history and returns the table."""
     out = job_folder(spark, "machine_capacity_history", root)
-    capacity_history.merge_machine_events(spark, _me(spark, root), out, 0)
+    capacity_history.merge_all(spark, _me(spark, root), out)
     return capacity_history.current_history(spark, out)
 
 
@@ -401,7 +401,7 @@ def validate_task_usage(spark: SparkSession, root: str) -> DataFrame:
 def task_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges the task log into the task-state table (re-merging is a no-op) and returns it."""
     out = job_folder(spark, "task_state_upsert", root)
-    task_state.merge_task_events(spark, _te(spark, root), out, 0)
+    task_state.merge_all(spark, _te(spark, root), out)
     return task_state.current_task_state(spark, out)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 from fleetlens.operators.joins import join_on
 from fleetlens.plans.machines import capacity_periods
 from fleetlens.schemas import MACHINE_ADD, MACHINE_UPDATE
-from fleetlens.streaming.changelog import read_changes, write_changes
+from fleetlens.streaming.changelog import anti_join_all, merge_unseen, read_changes, write_changes
 
 POINT_SCHEMA = StructType(
     [
@@ -54,8 +54,9 @@ def _latest_batch_rows(changes: DataFrame, key: str) -> DataFrame:
 def merge_machine_events(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
     """Merge one batch of machine events into the history under ``table_dir`` (idempotent)."""
     points_dir, history_dir = f"{table_dir}/points", f"{table_dir}/history"
-    new_points = _points(batch)
-    write_changes(new_points, points_dir, batch_id)
+    known = read_changes(spark, points_dir, POINT_SCHEMA).filter(F.col("batch_id") < F.lit(int(batch_id)))
+    path = write_changes(anti_join_all(_points(batch), known), points_dir, batch_id)
+    new_points = spark.read.schema(POINT_SCHEMA).parquet(path)
     touched = new_points.select("machine_id").distinct()
     all_points = read_changes(spark, points_dir, POINT_SCHEMA).filter(F.col("batch_id") <= F.lit(int(batch_id)))
     mine = join_on(all_points.drop("batch_id"), touched, ["machine_id"], "left_semi")
@@ -65,6 +66,13 @@ def merge_machine_events(spark: SparkSession, batch: DataFrame, table_dir: str,
     write_changes(capacity_periods(per_time), history_dir, batch_id)
 
 
+def merge_all(spark: SparkSession, machine_events: DataFrame, table_dir: str) -> None:
+    """Merge the rows of a growing machine log that the history has not seen yet."""
+    merge_unseen(
+        spark, f"{table_dir}/points", f"{table_dir}/history", lambda i: merge_machine_events(spark, machine_events, table_dir, i)
+    )
+
+
 def current_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """The capacity history: per machine, the periods written by the latest batch touching it."""
     changes = read_changes(spark, f"{table_dir}/history", HISTORY_SCHEMA)

@@ -50,6 +50,25 @@ def committed_batches(spark: SparkSession, batches_dir: str) -> list[str]:
     return out
 
 
+def last_batch(spark: SparkSession, table_dir: str) -> int:
+    """Id of the latest committed batch of a change log, -1 when there is none."""
+    paths = committed_batches(spark, f"{table_dir}/{CHANGES}")
+    return max((int(p.rsplit("/batch_id=", 1)[1].split("/")[0]) for p in paths), default=-1)
+
+
+def merge_unseen(spark: SparkSession, first: str, last: str, merge: Callable[[int], None]) -> None:
+    """Run ``merge`` with a batch id of its own, so that input which grew since the last run counts.
+
+    A merge writes the log ``first`` and then the log ``last``. One that an earlier run left between
+    the two is finished before.
+    """
+    done = last_batch(spark, last)
+    if last_batch(spark, first) > done:
+        done += 1
+        merge(done)
+    merge(done + 1)
+
+
 def write_batch(
     batch: DataFrame, batches_dir: str, batch_id: int, partition_by: list[str] | None = None
 ) -> str:

@@ -16,8 +16,9 @@ from fleetlens.operators.joins import join_on
 from fleetlens.schemas import SCHEDULE, TASK, TASK_EVENTS
 from fleetlens.streaming.changelog import (
     anti_join_all,
-    committed_batches,
     current_rows,
+    last_batch,
+    merge_unseen,
     read_changes,
     run_update_stream,
     write_changes,
@@ -70,7 +71,7 @@ def merge_task_events(spark: SparkSession, batch: DataFrame, table_dir: str, bat
     """
     rows_dir, state_dir = f"{table_dir}/rows", f"{table_dir}/state"
     batch = batch.select(*TASK_EVENTS.names).distinct()
-    earlier = [p for p in committed_batches(spark, f"{rows_dir}/changes") if _batch_of(p) < int(batch_id)]
+    earlier = int(batch_id) > 0 and last_batch(spark, rows_dir) >= 0
     if earlier:
         affected = batch.select(*TASK).distinct()
         seen = read_changes(spark, rows_dir, TASK_EVENTS).filter(F.col("batch_id") < F.lit(int(batch_id)))
@@ -85,8 +86,9 @@ def merge_task_events(spark: SparkSession, batch: DataFrame, table_dir: str, bat
     write_changes(delta, state_dir, batch_id)
 
 
-def _batch_of(path: str) -> int:
-    return int(path.rstrip("/").split("/batch_id=")[-1].split("/")[0])
+def merge_all(spark: SparkSession, events: DataFrame, table_dir: str) -> None:
+    """Merge the rows of a growing task log that the state table has not seen yet."""
+    merge_unseen(spark, f"{table_dir}/rows", f"{table_dir}/state", lambda i: merge_task_events(spark, events, table_dir, i))
 
 
 def combine_states(old: DataFrame, new: DataFrame) -> DataFrame:
