@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -62,20 +63,47 @@ def template(text: str) -> tuple[list[str], list[str]]:
     return forms, values
 
 
+# The low bits of a token's code say what it can be; the others are a hash of the lower-case word.
+STOP, DIGITS, UNIT_WORD, CAPITAL = 1, 2, 4, 8
+KIND = 15
+
+
+def _hash(word: str) -> int:
+    return int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little") & ~KIND
+
+
 class _Codes(dict):
-    """A 64-bit code per template word, the same in every process."""
+    """A 64-bit code per token, the same in every process."""
 
-    def __missing__(self, word: str) -> int:
-        code = int.from_bytes(_digest(word), "little")
+    def __missing__(self, token: str) -> int:
+        word = token.lower()
+        code = _hash(word)
+        if token in ".!?\n":
+            code |= STOP
+        elif word[0].isdigit():
+            code |= DIGITS
+        else:
+            code |= UNIT_WORD * (word in UNITS) | CAPITAL * (word != token and token[1:] == word[1:] and len(token) > 1)
         if len(self) < 400_000:
-            self[word] = code
+            self[token] = code
         return code
 
-
-def _digest(word: str) -> bytes:
-    from hashlib import blake2b
-
-    return blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    def of(self, text: str) -> np.ndarray:
+        """A code per template word: the codes of what ``template`` returns, for all words at once."""
+        tokens = TOKEN.findall(text)
+        codes = np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
+        stop = codes & np.uint64(STOP) != 0
+        opens = np.concatenate(([True], stop[:-1]))[~stop] if len(codes) else stop
+        codes = codes[~stop]
+        number = codes & np.uint64(DIGITS) != 0
+        unit = codes & np.uint64(UNIT_WORD) != 0
+        unit[1:] &= number[:-1]
+        unit[:1] = False
+        name = (codes & np.uint64(CAPITAL) != 0) & ~opens & ~unit
+        codes &= ~np.uint64(KIND)
+        for which, form in ((number, NUMBER), (unit, UNIT), (name, NAME)):
+            codes[which] = _hash(form)
+        return codes
 
 
 def _windows(codes: np.ndarray, size: int) -> np.ndarray:
@@ -97,10 +125,11 @@ class Index:
         self.items = [(item_id, *template(text)) for item_id, text in items]
         self.sizes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         found = defaultdict(list)
-        for k, (_, forms, _) in enumerate(self.items):
+        for k, (_, text) in enumerate(items):
+            forms = self.items[k][1]
             if len(forms) >= LEAST_WORDS:
                 size = min(WINDOW, len(forms))
-                for at, window in enumerate(_windows(self._code(forms), size)):
+                for at, window in enumerate(_windows(self.codes.of(text), size)):
                     # A window of placeholders alone says nothing about its source.
                     if sum(f[0] != "<" for f in forms[at : at + size]) > size // 2:
                         found[size].append((int(window), k, at))
@@ -111,13 +140,9 @@ class Index:
                 self.total[k] += 1
             self.sizes[size] = (np.array([r[0] for r in rows], np.uint64), np.array([r[1:] for r in rows]))
 
-    def _code(self, forms: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.codes.__getitem__, forms), np.uint64, len(forms))
-
     def search(self, text: str) -> list[tuple[int, float, bool]]:
         """Leaked items as (item, share of its windows found, whether all values are the same)."""
-        forms, values = template(text)
-        codes = self._code(forms)
+        codes = self.codes.of(text)
         matches = defaultdict(list)
         for size, (hashes, places) in self.sizes.items():
             windows = _windows(codes, size)
@@ -129,6 +154,7 @@ class Index:
                     matches[k].append((start, at, size))
                     first += 1
         found = []
+        forms, values = template(text) if matches else ([], [])
         for k, windows in matches.items():
             share, same = self._consistent(k, windows, forms, values)
             if share >= LEAST_SHARE:

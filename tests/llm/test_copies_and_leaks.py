@@ -69,6 +69,14 @@ def test_leaks(spark):
     assert benchmark_leaks.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_codes_of_a_text_are_those_of_its_template():
+    # Made-up words and figures.
+    texts = ["", "Km 5 km. Then 7 Kg for Anna\nBob and ANNA paid 3,5 usd! 8. km I x² ²", ". . 4", "Anna", "went to Paris 12 Miles 3"]
+    codes = benchmark_leaks._Codes()
+    for text in texts:
+        assert codes.of(text).tolist() == [benchmark_leaks._hash(form) for form in benchmark_leaks.template(text)[0]]
+
+
 def test_levels_give_every_token():
     rng = np.random.default_rng(1)
     ids = np.concatenate((rng.integers(0, 50_000, 3000), [0, 255, 256, 65_535, 65_536, 2**32 - 1] * 3, rng.integers(0, 300, 2000)))
