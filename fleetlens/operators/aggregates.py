@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import safe_ratio
 from fleetlens.operators.joins import join_on
+from fleetlens.session import written
 
 
 def share_by(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
@@ -64,54 +65,36 @@ def latest(order: Sequence[str | Column], value: str | Column) -> Column:
     return F.max(F.struct(*fields))["v"]
 
 
-# Beyond this many newest rows a halving fold's weights are below 2**-1200, so any value of
-# magnitude at most 2**63 contributes less than the smallest positive double.
-HALVING_DEPTH = 1200
-
-
 def halving_fold(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    fanout: int = 64,
-    out: str = "rate",
+    df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str = "rate"
 ) -> DataFrame:
     """The fold ``r = v1; r = (r + v) / 2`` over each group's rows in ``order``.
 
     The fold weighs the k-th newest value by ``2**-k`` and the oldest by ``2**-(m-1)`` for a group
-    of ``m`` values, so only the newest ``HALVING_DEPTH`` rows can change a double result when
-    values are at most ``2**63`` in size. The newest rows are found without sending a whole group
-    to one task: rows are first spread over ``fanout`` salt buckets per group, each bucket keeps
-    its newest ``HALVING_DEPTH`` rows, and only those survivors are ranked per group. ``order``
-    must be a total order within each group. NULL values are skipped; a group whose values are all
-    NULL yields NULL.
+    of ``m`` values. The rows are dealt into ranges of ``(group, order)`` and written, so that a row's
+    rank is its rank inside its range plus the sizes of the group's newer ranges; no task holds more
+    than one range. ``order`` must be a total order within each group. NULL values are skipped; a
+    group whose values are all NULL yields NULL.
     """
-    depth = HALVING_DEPTH
     keyed = df.select(*group, *order, F.col(value).alias("_v"))
-    sizes = keyed.groupBy(*group).agg(F.count("_v").alias("_m"))
-    values = keyed.filter(F.col("_v").isNotNull())
-    desc = [F.col(c).desc() for c in order]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(int(fanout)))
-    bucketed = (
-        values.withColumn("_salt", salt)
-        .withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*desc)))
-        .filter(F.col("_r") <= depth)
-        .drop("_salt", "_r")
-    )
-    ranked = bucketed.withColumn(
-        "_j", F.row_number().over(Window.partitionBy(*group).orderBy(*desc))
-    ).filter(F.col("_j") <= depth)
-    folded = (
-        join_on(ranked, sizes, group)
-        .withColumn(
-            "_w",
-            F.pow(F.lit(0.5), F.least(F.col("_j"), F.col("_m") - 1).cast("double")),
-        )
-        .groupBy(*group)
-        .agg(F.sum(F.col("_v") * F.col("_w")).alias(out))
+    ranged = keyed.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranged = written(ranged, "ordered-values")
+    values = ranged.filter(F.col("_v").isNotNull())
+
+    whole = Window.partitionBy(*group)
+    newer = whole.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    sizes = ranged.groupBy(*group, "_range").agg(F.count("_v").alias("_k"))
+    sizes = sizes.select(
+        *group,
+        "_range",
+        F.coalesce(F.sum("_k").over(newer), F.lit(0)).alias("_newer"),
+        F.sum("_k").over(whole).alias("_m"),
     )
-    return join_on(sizes.select(*group), folded, group, "left").select(*group, out)
+    inside = Window.partitionBy(*group, "_range").orderBy(*[F.col(c).desc() for c in order])
+    ranked = join_on(values.withColumn("_j", F.row_number().over(inside)), sizes, [*group, "_range"])
+    weight = F.pow(F.lit(0.5), F.least(F.col("_newer") + F.col("_j"), F.col("_m") - 1).cast("double"))
+    folded = ranked.groupBy(*group).agg(F.sum(F.col("_v") * weight).alias(out))
+    return join_on(sizes.select(*group).distinct(), folded, group, "left").select(*group, out)
 
 
 def exact_percentiles(
@@ -129,13 +112,16 @@ def exact_percentiles(
     the group's n values at or below v. It is computed in two levels so that no task ever holds a
     whole group: values are first counted per coarse bucket (``value >> coarse_bits``), running
     counts over buckets locate the bucket holding each target rank, and only the values in those
-    few buckets are counted exactly. With times in microseconds and 20 bits, a bucket spans about
-    one second, so both levels are bounded by the time range, not by the number of rows. Group
-    sizes (and, with ``mean``, group means) come from the bucket counts, so the input is read twice.
+    few buckets are looked at. With times in microseconds and 20 bits, a bucket spans about one
+    second, so both levels are bounded by the time range, not by the number of rows. The input is
+    computed once, into written counts per distinct value. Sums are decimals, which no number of
+    large values overflows.
     """
-    base = df.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    coarse = base.withColumn("_b", F.shiftright(F.col("_v"), coarse_bits)).groupBy(*group, "_b").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s")
+    known = df.select(*group, F.col(value).cast("long").alias("_v")).filter(F.col("_v").isNotNull())
+    base = written(known.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")), "value-counts")
+    base = base.withColumn("_b", F.shiftright(F.col("_v"), coarse_bits))
+    coarse = base.groupBy(*group, "_b").agg(
+        F.sum("_c").alias("_c"), F.sum(F.col("_v").cast("decimal(19,0)") * F.col("_c")).alias("_s")
     )
     sizes = coarse.groupBy(*group).agg(F.sum("_c").alias("_n"), F.sum("_s").alias("_sum"))
 
@@ -158,12 +144,7 @@ def exact_percentiles(
         .filter((F.col("_before") < F.col("_rank")) & (F.col("_cum") >= F.col("_rank")))
         .select(*group, "_b", "_name", (F.col("_rank") - F.col("_before")).alias("_need"))
     )
-    fine = (
-        base.withColumn("_b", F.shiftright(F.col("_v"), coarse_bits))
-        .transform(lambda d: join_on(d, hit.select(*group, "_b").distinct(), [*group, "_b"], "left_semi"))
-        .groupBy(*group, "_b", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    fine = join_on(base, hit.select(*group, "_b").distinct(), [*group, "_b"], "left_semi")
     wf = Window.partitionBy(*group, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.withColumn("_cum", F.sum("_c").over(wf))
     picked = (
@@ -173,7 +154,7 @@ def exact_percentiles(
         .agg(F.min("_v").alias("_p"))
     )
     wide = picked.groupBy(*group).pivot("_name", list(names)).agg(F.first("_p"))
-    extra = [(F.col("_sum") / F.col("_n")).alias(mean)] if mean else []
+    extra = [(F.col("_sum").cast("double") / F.col("_n")).alias(mean)] if mean else []
     return join_on(sizes, wide, group, "left").select(
         *group, F.col("_n").cast("long").alias("n"), *extra, *[F.col(nm) for nm in names]
     )

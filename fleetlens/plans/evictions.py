@@ -240,9 +240,6 @@ def machine_eviction_hotspots(
     )
 
 
-PRIORITY_LEVELS = 11  # priorities run from 0 (free) to 11 (highest)
-
-
 def preemption_evictions(task_events: DataFrame, within: int = 60_000_000) -> DataFrame:
     """Each eviction with the higher-priority schedule on its machine just before it, if any.
 
@@ -252,16 +249,16 @@ def preemption_evictions(task_events: DataFrame, within: int = 60_000_000) -> Da
     Rows are bucketed by ``time div within``: the latest candidate inside the eviction's own bucket
     comes from a window over that (machine, bucket), and the latest in the previous bucket from a
     per-(machine, bucket) maximum, so no group holds more than one machine's activity over two
-    windows' time, however busy the machine is overall.
+    windows' time, however busy the machine is overall. One candidate is kept per priority that
+    SCHEDULE rows have; these few numbers are all that Spark's driver receives.
     """
-    rows = (
-        task_events.filter(
-            F.col("event_type").isin(SCHEDULE, EVICT) & F.col("machine_id").isNotNull()
-        )
-        .select(*TASK, "machine_id", "time", "event_type", "priority")
-        .distinct()
-        .withColumn("_b", F.floor(F.col("time") / F.lit(int(within))).cast("long"))
+    distinct = task_events.filter(F.col("event_type").isin(SCHEDULE, EVICT)).distinct()
+    distinct = distinct.select(*TASK, "machine_id", "time", "event_type", "priority")
+    rows = distinct.filter(F.col("machine_id").isNotNull()).withColumn(
+        "_b", F.floor(F.col("time") / F.lit(int(within))).cast("long")
     )
+    scheduled = task_events.filter(F.col("event_type") == SCHEDULE)
+    levels = sorted(scheduled.agg(F.collect_set("priority")).first()[0]) or [0]
 
     def candidate(q: int):
         return F.when(
@@ -272,7 +269,6 @@ def preemption_evictions(task_events: DataFrame, within: int = 60_000_000) -> Da
             ),
         )
 
-    levels = range(1, PRIORITY_LEVELS + 1)
     w = (
         Window.partitionBy("machine_id", "_b")
         .orderBy("time", "event_type", "priority", "job_id", "task_index")
@@ -286,16 +282,12 @@ def preemption_evictions(task_events: DataFrame, within: int = 60_000_000) -> Da
         F.array(*[F.max(candidate(q)) for q in levels]).alias("_prev")
     ).withColumn("_b", F.col("_b") + 1)
     joined = inside.join(before, ["machine_id", "_b"], "left")
-    level = F.col("priority") + 1
-    ok = (F.col("priority") >= 0) & (F.col("priority") < PRIORITY_LEVELS)
-    best = F.when(
-        ok,
-        F.greatest(
-            F.try_element_at(F.col("_in"), level),
-            F.try_element_at(F.col("_prev"), level),
-        ),
-    )
+    # Candidates of the lowest level above the eviction's own priority have any priority above it.
+    level = F.size(F.filter(F.array(*map(F.lit, levels)), lambda q: q <= F.col("priority")))
+    best = F.when(F.col("priority").isNotNull(), F.greatest(F.get(F.col("_in"), level), F.get(F.col("_prev"), level)))
     picked = joined.select(*TASK, "machine_id", "time", "priority", best.alias("_c"))
+    nowhere = distinct.filter((F.col("event_type") == EVICT) & F.col("machine_id").isNull())
+    picked = picked.unionByName(nowhere.select(*TASK, "machine_id", "time", "priority"), allowMissingColumns=True)
     found = F.col("_c").isNotNull() & (F.col("_c.t") >= F.col("time") - F.lit(int(within)))
     return picked.select(
         *TASK,

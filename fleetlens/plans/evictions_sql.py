@@ -124,21 +124,18 @@ ORDER BY eviction_rate DESC, n_evictions DESC, e.machine_id ASC
 
 PREEMPTION_EVICTIONS = """
 WITH d AS (
-  SELECT DISTINCT job_id, task_index, machine_id, time, event_type, priority FROM task_events
-  WHERE event_type IN (1, 2) AND machine_id IS NOT NULL),
-e AS (SELECT * FROM d WHERE event_type = 2),
+  SELECT DISTINCT * FROM task_events WHERE event_type IN (1, 2)),
+e AS (SELECT *, row_number() OVER () AS id FROM d WHERE event_type = 2),
 c AS (
-  SELECT e.job_id, e.task_index, e.machine_id, e.time, e.priority,
+  SELECT e.id,
          s.job_id AS pj, s.task_index AS pi, s.priority AS pp, e.time - s.time AS gap,
-         row_number() OVER (PARTITION BY e.job_id, e.task_index, e.machine_id, e.time, e.priority
+         row_number() OVER (PARTITION BY e.id
                             ORDER BY s.time DESC, s.priority DESC, s.job_id DESC, s.task_index DESC) AS rn
   FROM e JOIN d s ON s.machine_id = e.machine_id AND s.event_type = 1 AND s.priority > e.priority
                  AND s.time <= e.time AND s.time >= e.time - 60000000)
 SELECT e.job_id, e.task_index, e.machine_id, e.time, e.priority,
        c.pj AS preemptor_job_id, c.pi AS preemptor_task_index, c.pp AS preemptor_priority, c.gap
-FROM e LEFT JOIN (SELECT * FROM c WHERE rn = 1) c
-  ON c.job_id = e.job_id AND c.task_index = e.task_index AND c.machine_id = e.machine_id AND c.time = e.time
-     AND c.priority IS NOT DISTINCT FROM e.priority
+FROM e LEFT JOIN (SELECT * FROM c WHERE rn = 1) c ON c.id = e.id
 """
 
 PEAKS_BEFORE_EVICTIONS = f"""

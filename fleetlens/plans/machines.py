@@ -403,7 +403,10 @@ def fleet_capacity_timeline(machine_events: DataFrame) -> DataFrame:
         F.sum("d").over(running).alias("online"),
         F.last(F.col("_c.cpus"), ignorenulls=True).over(running).alias("cpus"),
         F.last(F.col("_c.memory"), ignorenulls=True).over(running).alias("memory"),
-    ).filter((F.col("online") > 0) & F.col("stop").isNotNull() & (F.col("stop") > F.col("start")))
+    )
+    # A change after the trace must not open hours beyond its last one.
+    pieces = pieces.withColumn("stop", F.least("stop", (F.floor(end / HOUR).cast("long") + 1) * F.lit(HOUR)))
+    pieces = pieces.filter((F.col("online") > 0) & F.col("stop").isNotNull() & (F.col("stop") > F.col("start")))
 
     hours = pieces.select(
         "machine_id",

@@ -170,21 +170,19 @@ def job_outcome_features(job_events: DataFrame, task_events: DataFrame) -> DataF
     ws = Window.partitionBy("user_name").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
     earlier_jobs = scheduled.select("user_name", "_h", F.coalesce(F.sum("_k").over(ws), F.lit(0)).alias("user_jobs"))
     history = user_outcome_history(job_events)
-    # The newest history row at or before the job's hour: endings in hours strictly before it.
-    hist = (
-        first_sched.select("job_id", "user_name", hour_of("t0").alias("_h"))
-        .join(history, "user_name")
-        .filter(F.col("hour") <= F.col("_h"))
-        .groupBy("job_id")
-        .agg(F.max(F.struct("hour", *[c for c in history.columns if c not in ("user_name", "hour")])).alias("_u"))
-        .select("job_id", "_u.*")
-        .drop("hour")
+    # The newest history row at or before each hour in which the user scheduled a job.
+    shares = F.struct(*[c for c in history.columns if c not in ("user_name", "hour")])
+    hours = scheduled.select("user_name", "_h").unionByName(
+        history.select("user_name", F.col("hour").alias("_h"), shares.alias("_u")), allowMissingColumns=True
     )
+    upto = Window.partitionBy("user_name").orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hours.groupBy("user_name", "_h").agg(F.first("_u", ignorenulls=True).alias("_u"))
+    hist = hist.withColumn("_u", F.last("_u", ignorenulls=True).over(upto)).select("user_name", "_h", "_u.*")
     jobs = (
         first_sched.join(ending, "job_id")
         .withColumn("_h", hour_of("t0"))
         .join(earlier_jobs, ["user_name", "_h"], "left")
-        .join(hist, "job_id", "left")
+        .join(hist, ["user_name", "_h"], "left")
     )
     data = jobs.join(tasks, "job_id", "left")
     label = F.coalesce(*[F.when(F.col("outcome") == o, F.lit(float(i))) for i, o in enumerate(OUTCOMES)])

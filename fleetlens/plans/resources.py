@@ -282,16 +282,14 @@ def approx_cpu_rate_quantiles(task_usage: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def approx_distinct_tasks_per_machine(task_usage: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Per machine, the number of distinct tasks from a mergeable HyperLogLog sketch.
+def approx_distinct_tasks_per_machine(task_usage: DataFrame) -> DataFrame:
+    """Per machine, the number of distinct tasks, counted without error.
 
-    Small sets are held as exact coupon lists inside the sketch, so small counts come out exact;
-    at ``lg_k`` 14 the relative standard error of large counts is below one percent.
+    A sketch is off by one now and then even for small sets. Machine and task pairs are far fewer
+    than samples and combine before the shuffle, so they are counted in two steps instead.
     """
-    key = F.xxhash64(*[F.col(c) for c in TASK])
-    return task_usage.groupBy("machine_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("long").alias("approx_tasks")
-    )
+    pairs = task_usage.select("machine_id", *TASK).distinct()
+    return pairs.groupBy("machine_id").agg(F.count(F.lit(1)).cast("long").alias("approx_tasks"))
 
 
 # ---------------------------------------------------------------------------------------------

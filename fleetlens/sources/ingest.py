@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import TABLES, TRACE_TABLES
-from fleetlens.sources.lines import ACCEPTED, HEADER, QUARANTINED, TYPED_COLUMNS, classify_lines
+from fleetlens.sources.lines import ACCEPTED, CLASSIFIED, HEADER, QUARANTINED, TYPED_COLUMNS, classify_lines
 from fleetlens.sources.tables import read_table
 from fleetlens.versions import read_latest, write_version
 
@@ -29,13 +29,14 @@ def write_ingested_lines(lines: DataFrame, out_dir: str) -> None:
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed task events written by :func:`write_ingested_lines`."""
-    return read_latest(spark, f"{out_dir}/{BY_OUTCOME}").filter(F.col("outcome") == ACCEPTED).select(*TYPED_COLUMNS)
+    rows = read_latest(spark, f"{out_dir}/{BY_OUTCOME}", CLASSIFIED)
+    return rows.filter(F.col("outcome") == ACCEPTED).select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined lines written by :func:`write_ingested_lines`."""
     return (
-        read_latest(spark, f"{out_dir}/{BY_OUTCOME}")
+        read_latest(spark, f"{out_dir}/{BY_OUTCOME}", CLASSIFIED)
         .filter(F.col("outcome") == QUARANTINED)
         .select("file_name", "line_no", "line", "reason")
     )

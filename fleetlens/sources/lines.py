@@ -20,8 +20,9 @@ FIELDS = [(f.name, f.dataType.simpleString()) for f in TASK_EVENTS.fields]
 REQUIRED = ["time", "job_id", "task_index", "event_type"]
 TEXT_FIELDS = {"user_name"}
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z is the very end; $ would also match before a line break that ends the text.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 ACCEPTED = "accepted"
 HEADER = "header"
@@ -37,7 +38,7 @@ def is_integer_text(text: Column) -> Column:
 
 def split_line(line: Column) -> Column:
     """The fields of a raw line: trailing carriage return removed, split at every comma."""
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, "\r\\z", ""), ",", -1)
 
 
 def _parse(token: Column, dtype: str) -> tuple[Column, Column]:
@@ -131,6 +132,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 TYPED_COLUMNS = ["file_name", "line_no"] + [f for f, _ in FIELDS]
 
 
+# What ``classify_lines`` returns, with the outcome last as tables split by it are read.
+CLASSIFIED = ", ".join(
+    ["file_name string", "line_no bigint", "line string", "reason string", *[f"{n} {t}" for n, t in FIELDS], "outcome string"]
+)
+
+
 def accepted_rows(classified: DataFrame) -> DataFrame:
     """Typed task events of the accepted lines, keyed by ``(file_name, line_no)``."""
     return classified.filter(F.col("outcome") == ACCEPTED).select(*TYPED_COLUMNS)
