@@ -66,32 +66,41 @@ def template(text: str) -> tuple[list[str], list[str]]:
 # The low bits of a token's code say what it can be; the others are a hash of the lower-case word.
 STOP, DIGITS, UNIT_WORD, CAPITAL = 1, 2, 4, 8
 KIND = 15
+CACHED_PIECES = 1_000_000
 
 
 def _hash(word: str) -> int:
     return int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little") & ~KIND
 
 
-class _Codes(dict):
+def _code(token: str) -> int:
     """A 64-bit code per token, the same in every process."""
+    word = token.lower()
+    if token in ".!?\n":
+        return _hash(word) | STOP
+    if word[0].isdigit():
+        return _hash(word) | DIGITS
+    capital = word != token and token[1:] == word[1:] and len(token) > 1
+    return _hash(word) | UNIT_WORD * (word in UNITS) | CAPITAL * capital
 
-    def __missing__(self, token: str) -> int:
-        word = token.lower()
-        code = _hash(word)
-        if token in ".!?\n":
-            code |= STOP
-        elif word[0].isdigit():
-            code |= DIGITS
-        else:
-            code |= UNIT_WORD * (word in UNITS) | CAPITAL * (word != token and token[1:] == word[1:] and len(token) > 1)
-        if len(self) < 400_000:
-            self[token] = code
-        return code
+
+class _Codes(dict):
+    """Codes of the tokens in a piece of text without spaces, as bytes."""
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(piece) > 1 and piece[-1] in ",;:.!?":
+            # These end a word or number; only the last three are tokens of their own.
+            return self[piece[:-1]] + self[piece[-1]]
+        codes = b"".join(_code(token).to_bytes(8, "little") for token in TOKEN.findall(piece))
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        self[piece] = codes
+        return codes
 
     def of(self, text: str) -> np.ndarray:
         """A code per template word: the codes of what ``template`` returns, for all words at once."""
-        tokens = TOKEN.findall(text)
-        codes = np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
+        pieces = text.replace("\n", " \n ").split(" ")  # no token holds a space
+        codes = np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u8")
         stop = codes & np.uint64(STOP) != 0
         opens = np.concatenate(([True], stop[:-1]))[~stop] if len(codes) else stop
         codes = codes[~stop]
@@ -117,11 +126,14 @@ def _windows(codes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+# A worker process keeps these from task to task.
+KNOWN = _Codes()
+
+
 class Index:
     """The windows of some benchmark items, for lookup from the words of a document."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.codes = _Codes()
         self.items = [(item_id, *template(text)) for item_id, text in items]
         self.sizes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         found = defaultdict(list)
@@ -129,7 +141,7 @@ class Index:
             forms = self.items[k][1]
             if len(forms) >= LEAST_WORDS:
                 size = min(WINDOW, len(forms))
-                for at, window in enumerate(_windows(self.codes.of(text), size)):
+                for at, window in enumerate(_windows(KNOWN.of(text), size)):
                     # A window of placeholders alone says nothing about its source.
                     if sum(f[0] != "<" for f in forms[at : at + size]) > size // 2:
                         found[size].append((int(window), k, at))
@@ -142,7 +154,7 @@ class Index:
 
     def search(self, text: str) -> list[tuple[int, float, bool]]:
         """Leaked items as (item, share of its windows found, whether all values are the same)."""
-        codes = self.codes.of(text)
+        codes = KNOWN.of(text)
         matches = defaultdict(list)
         for size, (hashes, places) in self.sizes.items():
             windows = _windows(codes, size)
