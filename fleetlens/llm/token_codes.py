@@ -9,10 +9,9 @@ few bits. Segments of whole documents are rows of a Parquet table that Spark wri
 from __future__ import annotations
 
 import re
-import sys
 import zlib
 from collections.abc import Callable, Iterator
-from types import ModuleType
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,17 +92,14 @@ class _WordIds(dict):
         return ids
 
 
-def _word_ids(tokenizer_file: str) -> _WordIds:
-    """The known words of this Python process, which serves many tasks one after the other."""
-    kept = sys.modules.setdefault("_fleetlens_word_ids", ModuleType("_fleetlens_word_ids"))
-    path = SparkFiles.get(tokenizer_file)
-    if not hasattr(kept, path):
-        setattr(kept, path, _WordIds(Tokenizer.from_file(path)))
-    return getattr(kept, path)
+@cache
+def _word_ids(path: str) -> _WordIds:
+    """Known words per tokenizer file; a worker process keeps them from task to task."""
+    return _WordIds(Tokenizer.from_file(path))
 
 
 def _encoder(tokenizer_file: str, end_id: int, by_word: bool) -> Callable[[str], bytes]:
-    known = _word_ids(tokenizer_file)
+    known = _word_ids(SparkFiles.get(tokenizer_file))
     end = np.array([end_id], IDS).tobytes()
     find = re.compile(f"[^{SPACE}]+").findall
 
