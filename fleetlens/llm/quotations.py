@@ -36,7 +36,7 @@ def passages(messages: DataFrame) -> DataFrame:
 
     def mark(column: str) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(column), "\\s+", " "))
-        return F.when(plain != "", F.sha2(plain, 256))
+        return F.sha2(F.nullif(plain, F.lit("")), 256)
 
     split = parsed.select("message_id", passage(0).alias("own"), passage(1).alias("_quoted"), passage(2).alias("_nested"))
     return split.select("message_id", "own", mark("own").alias("own_hash"), mark("_quoted").alias("quoted_hash"), mark("_nested").alias("nested_hash"))
@@ -45,12 +45,13 @@ def passages(messages: DataFrame) -> DataFrame:
 def conversations(messages: DataFrame) -> DataFrame:
     """Messages in conversations, without quotes: one row per row of ``messages``.
 
-    ``messages`` has ``message_id`` (not null) and ``text``. Returns ``conversation_id`` (its least
-    ``message_id``), ``position`` (replies before it, from the first message on), ``message_id``,
-    ``reply_to`` (null for a first message) and ``text``. A reply belongs to the message that wrote
-    the quoted passage and itself quotes what is nested in it, or else to any that wrote the passage;
-    of equal messages it is the one with the least id. A quote that no message wrote links to
-    nothing. Messages that quote each other in a circle have no position.
+    ``messages`` has ``message_id`` (not null) and ``text``. Returns ``conversation_id`` (the
+    ``message_id`` of its first message), ``position`` (replies before it, from the first message on),
+    ``message_id``, ``reply_to`` (null for a first message) and ``text``. A reply belongs to the message
+    that wrote the quoted passage and itself quotes what is nested in it, or else to any that wrote the
+    passage; of equal messages it is the one with the least id. A quote that no message wrote links to
+    nothing. Messages that quote each other in a circle, and replies to them, have no position; their
+    conversation has their least id.
     """
     known = written(passages(messages), "quoted-passages")
     wrote = known.filter("own_hash IS NOT NULL")
@@ -59,23 +60,36 @@ def conversations(messages: DataFrame) -> DataFrame:
     replies = known.filter("quoted_hash IS NOT NULL").select("message_id", "quoted_hash", F.coalesce("nested_hash", F.lit("")).alias("_under")).distinct()
     found = replies.join(exact, ["quoted_hash", "_under"], "left").join(loose, "quoted_hash", "left")
     found = found.select("message_id", F.coalesce("_exact", "_loose").alias("reply_to")).filter("reply_to <> message_id")
-    links = written(found.groupBy("message_id").agg(F.min("reply_to").alias("reply_to")), "reply-links")
-
-    threads = connected_components(known.select(F.col("message_id").alias("id")), links.select(F.col("message_id").alias("src"), F.col("reply_to").alias("dst")))
-    placed = known.select("message_id", "own").join(threads.withColumnRenamed("id", "message_id"), "message_id")
-    placed = placed.join(_depths(links), "message_id", "left").join(links, "message_id", "left")
+    threads = _threads(found.groupBy("message_id").agg(F.min("reply_to").alias("reply_to")))
     position = F.when(F.col("reply_to").isNull(), F.lit(0).cast("long")).otherwise(F.col("depth"))
-    return placed.select(F.col("component").alias("conversation_id"), position.alias("position"), "message_id", "reply_to", F.col("own").alias("text"))
-
-
-def _depths(links: DataFrame) -> DataFrame:
-    """Number of messages before each reply, by doubling the distance looked back in each round."""
-    reach = links.select("message_id", F.col("reply_to").alias("above"), F.lit(1).cast("long").alias("depth"))
-    before = -1
-    while (open_ends := reach.filter("above IS NOT NULL").count()) != before and open_ends:
-        before = open_ends
-        step = reach.select(F.col("message_id").alias("above"), F.col("above").alias("_next"), F.col("depth").alias("_more"))
-        far = reach.join(step, "above", "left")
-        reach = written(far.select("message_id", F.col("_next").alias("above"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth")), "reply-depths")
-    # What still has something above it after the last round leads into a circle.
-    return reach.select("message_id", F.when(F.col("above").isNull(), F.col("depth")).alias("depth"))
+    return known.join(threads, "message_id", "left").select(
+        F.coalesce("first", "message_id").alias("conversation_id"), position.alias("position"), "message_id", "reply_to", F.col("own").alias("text")
+    )
+
+
+def _threads(links: DataFrame) -> DataFrame:
+    """``links`` with the ``first`` message above each reply and the ``depth`` below it.
+
+    Every round doubles the distance looked back, so long threads take few rounds.
+    """
+    reach = links.select("message_id", "reply_to", F.col("reply_to").alias("first"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("more"))
+    reach = written(reach, "reply-threads")
+    left, before = reach.count(), None
+    while left and left != before:
+        step = reach.select(F.col("message_id").alias("first"), F.col("first").alias("_next"), F.col("depth").alias("_depth"), F.col("more").alias("_more"))
+        further = reach.filter("more").join(step, "first", "left").select(
+            "message_id",
+            "reply_to",
+            F.coalesce("_next", "first").alias("first"),
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            F.coalesce("_more", F.lit(False)).alias("more"),
+        )
+        reach = written(reach.filter("NOT more").unionByName(further), "reply-threads")
+        left, before = reach.filter("more").count(), left
+    if not left:
+        return reach.drop("more")
+    # What no round can finish leads into a circle.
+    circles = reach.filter("more")
+    least = connected_components(circles.select(F.col("message_id").alias("id")), circles.select(F.col("message_id").alias("src"), F.col("reply_to").alias("dst")))
+    circles = circles.join(least, circles["message_id"] == least["id"]).select("message_id", "reply_to", F.col("component").alias("first"), F.lit(None).cast("long").alias("depth"))
+    return reach.filter("NOT more").drop("more").unionByName(circles)

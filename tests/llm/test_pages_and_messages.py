@@ -84,3 +84,14 @@ def test_conversations_without_quotes(spark):
     assert got["m5"] == ("m5", 0, "m5", None, "") and got["m6"][3] is None
     assert got["m7"][0] == got["m8"][0] == "m7" and got["m7"][1] is None
     assert len(got) == len(rows)
+
+
+def test_long_threads_and_circles_with_replies(spark):
+    # Made-up mail turns: a thread of 40 replies in mixed id order, and a reply to a circle.
+    name = {i: f"t{i * 17 % 41:02d}" for i in range(41)}
+    rows = [(name[i], f"turn {i}" + (f"\n> turn {i - 1}" if i else "")) for i in range(41)]
+    rows += [("x3", "one\n> two"), ("x2", "two\n> one"), ("x1", "three\n> two")]
+    got = {r.message_id: r for r in quotations.conversations(spark.createDataFrame(rows, "message_id string, text string")).collect()}
+    assert [got[name[i]].position for i in range(41)] == list(range(41))
+    assert {got[name[i]].conversation_id for i in range(41)} == {name[0]}
+    assert {(got[m].conversation_id, got[m].position) for m in ("x1", "x2", "x3")} == {("x1", None)}
