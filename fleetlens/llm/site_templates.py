@@ -157,8 +157,8 @@ def host(url: str) -> Column:
 def templates(pages: DataFrame) -> DataFrame:
     """Hashes of the elements that recur on a host: ``host`` and the array ``template``.
 
-    Pages with the same longest block are copies of one article and count once, so an article that a
-    site shows under many addresses is not taken for its template. The share that an element needs
+    Pages with the same blocks are copies of one article and count once, so an article that a site
+    shows under many addresses is not taken for its template. The share that an element needs
     bounds the size of a host's template however many pages it has.
     """
 
@@ -170,7 +170,7 @@ def templates(pages: DataFrame) -> DataFrame:
                 found = {mark for mark, _, _ in page.elements} | {None}  # null stands for the page itself
                 hosts += [of_page.as_py()] * len(found)
                 marks += found
-                articles += [_hash(max((block[1] for block in page.blocks), key=len, default=""))] * len(found)
+                articles += [_hash("\n".join(block[1] for block in page.blocks))] * len(found)
             columns = [pa.array(hosts, pa.string()), pa.array(marks, pa.int64()), pa.array(articles, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["host", "mark", "article"])
 

@@ -37,6 +37,13 @@ def test_elements_that_a_site_repeats_go(spark):
     assert got == {i: f"Article number {i} is this one." for i in range(9)} | {i: "The same article each time." for i in range(10, 19)}
 
 
+def test_repeated_text_longer_than_the_article_goes(spark):
+    notice = "This made-up notice says at length what readers may do with the pages of this site. " * 5
+    rows = [(i, f"http://a.example/{i}", _page(f"<div>{notice}</div><div><p>Article number {i}.</p></div>"), "") for i in range(9)]
+    got = {r.page_id: r.text for r in site_templates.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Article number {i}." for i in range(9)}
+
+
 def test_archives_round_trip(spark):
     page = _page("x" * 200)
     rows = [(5, "http://www.a.example/p?q=1", page), (3, "https://a.example/ü\tx", page), (9, None, None), (10, "not a url", "short"), (11, "http://[bad", "short"), (12, "http://b.example", page)]
