@@ -48,7 +48,7 @@ class Page:
     """Blocks of text of a page, and its elements with the hash of their content."""
 
     def __init__(self, html: str, template: frozenset[int] = frozenset()):
-        self.blocks: list[tuple[int, str, int]] = []  # start, text, 2 in an article, 1 in main, else 0
+        self.blocks: list[tuple[int, str, int]] = []  # start, text, place: 1 in main plus 2 in an article
         self.elements: list[tuple[int, int, int]] = []  # hash, first and last token
         self._tokens: list[str] = []
         self._open: list[tuple[str, int, bool, int]] = []  # tag, first token, dropped, place
@@ -59,9 +59,19 @@ class Page:
             self.blocks = [x for x in self.blocks if not any(a <= x[0] < b for a, b in gone)]
 
     def text(self) -> str:
-        """The article if the page marks one, else its main part, else all that is left."""
-        place = max((block[2] for block in self.blocks), default=0)
-        return "\n\n".join(text for _, text, where in self.blocks if where == place)
+        """The main part of the page: articles, or the text beside them if that is longer.
+
+        Articles in a main element come with what stands beside them there, such as a headline. Text
+        outside articles is that of main elements unless the page has more elsewhere.
+        """
+        size = [0] * 4
+        for _, text, place in self.blocks:
+            size[place] += len(text)
+        if size[2] + size[3] >= max(size[:2]):
+            places = {2, 3} | ({1} if size[3] else set())
+        else:
+            places = {1} if size[1] >= size[0] else {0, 1}
+        return "\n\n".join(text for _, text, place in self.blocks if place in places)
 
     def _parse(self, html: str) -> None:
         at = 0
@@ -106,9 +116,9 @@ class Page:
         if tag not in INLINE:
             self._break()
         dropped, place = self._open[-1][2:] if self._open else (False, 0)
-        place = max(place, {"article": 2, "main": 1}.get(tag, 0))
+        place |= {"article": 2, "main": 1}.get(tag, 0)
         if not dropped:
-            dropped = tag in NOT_TEXT or (tag == "header" and place < 2) or (bool(attributes.strip()) and self._marked(tag, attributes))
+            dropped = tag in NOT_TEXT or (tag == "header" and not place) or (bool(attributes.strip()) and self._marked(tag, attributes))
             if dropped:
                 self._break()
         self._tokens.append(tag)

@@ -44,6 +44,16 @@ def test_repeated_text_longer_than_the_article_goes(spark):
     assert got == {i: f"Article number {i}." for i in range(9)}
 
 
+def test_main_part_is_the_longest():
+    # Made-up pages.
+    story, cards = "<p>The long story of the page.</p><p>It goes on.</p>", "<article>Card 1</article><article>Card 2</article>"
+    want = "The long story of the page.\n\nIt goes on."
+    for body in (f"<main>{story}{cards}</main>", f"<div>{story}</div>{cards}", f"<main>Hello</main><div>{story}</div>{cards}"):
+        assert site_templates.Page(_page(body)).text().removeprefix("Hello\n\n") == want
+    headed = f"<div>Offers</div><main><header><h1>Headline</h1></header><article>{story}</article></main>"
+    assert site_templates.Page(_page(headed)).text() == f"Headline\n\n{want}"
+
+
 def test_archives_round_trip(spark):
     page = _page("x" * 200)
     rows = [(5, "http://www.a.example/p?q=1", page), (3, "https://a.example/ü\tx", page), (9, None, None), (10, "not a url", "short"), (11, "http://[bad", "short"), (12, "http://b.example", page)]
