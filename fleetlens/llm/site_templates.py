@@ -18,9 +18,10 @@ from xxhash import xxh3_64_intdigest
 
 from fleetlens.session import written
 
-# An element is part of the template when it stands on this many pages and this share of its host.
+# An element is part of the template when it stands on this many different pages of its host.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.01
+# Up to 2^GROUP_BITS pages that hold the same element are looked up together.
+GROUP_BITS = 10
 
 # The last alternative is a tag that the end of the page cuts off.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|</?[a-zA-Z][^<>]*\Z""", re.S)
@@ -45,33 +46,15 @@ MARKS = frozenset(
 
 
 class Page:
-    """Blocks of text of a page, and its elements with the hash of their content."""
+    """Blocks of text of a page, and the elements that hold them with the hash of their content."""
 
-    def __init__(self, html: str, template: frozenset[int] = frozenset()):
+    def __init__(self, html: str):
         self.blocks: list[tuple[int, str, int]] = []  # start, text, place: 1 in main plus 2 in an article
         self.elements: list[tuple[int, int, int]] = []  # hash, first and last token
         self._tokens: list[str] = []
         self._open: list[tuple[str, int, bool, int]] = []  # tag, first token, dropped, place
         self._piece: list[str] = []
         self._parse(html)
-        if template:
-            gone = [(a, b) for mark, a, b in self.elements if mark in template]
-            self.blocks = [x for x in self.blocks if not any(a <= x[0] < b for a, b in gone)]
-
-    def text(self) -> str:
-        """The main part of the page: articles, or the text beside them if that is longer.
-
-        Articles in a main element come with what stands beside them there, such as a headline. Text
-        outside articles is that of main elements unless the page has more elsewhere.
-        """
-        size = [0] * 4
-        for _, text, place in self.blocks:
-            size[place] += len(text)
-        if size[2] + size[3] >= max(size[:2]):
-            places = {2, 3} | ({1} if size[3] else set())
-        else:
-            places = {1} if size[1] >= size[0] else {0, 1}
-        return "\n\n".join(text for _, text, place in self.blocks if place in places)
 
     def _parse(self, html: str) -> None:
         at = 0
@@ -150,11 +133,28 @@ class Page:
             tag, first, dropped, place = self._open[-1]
             if tag not in INLINE or dropped:
                 self._break()
-                if place < 2 or tag not in PROSE:
+                holds_text = self.blocks and self.blocks[-1][0] >= first
+                if holds_text and (place < 2 or tag not in PROSE):
                     self.elements.append((_hash("\n".join(self._tokens[first:])), first, len(self._tokens)))
             self._open.pop()
 
 
+def main_part(blocks: list[tuple[int, str, int]]) -> str:
+    """The text of the main part of a page: articles, or the text beside them if that is longer.
+
+    Articles in a main element come with what stands beside them there, such as a headline. Text
+    outside articles is that of main elements unless the page has more elsewhere.
+    """
+    size = [0] * 4
+    for _, text, place in blocks:
+        size[place] += len(text)
+    if size[2] + size[3] >= max(size[:2]):
+        places = {2, 3} | ({1} if size[3] else set())
+    else:
+        places = {1} if size[1] >= size[0] else {0, 1}
+    return "\n\n".join(text for _, text, place in blocks if place in places)
+
+
 def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
@@ -164,31 +164,44 @@ def host(url: str) -> Column:
     return F.lower(F.coalesce(F.try_parse_url(url, F.lit("HOST")), F.lit("")))
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """Hashes of the elements that recur on a host: ``host`` and the array ``template``.
+PARSED = (
+    "row long, page_id long, url string, host string, content long, starts array<int>, texts array<string>, places array<int>, "
+    "marks array<long>, firsts array<int>, lasts array<int>"
+)
 
-    Pages with the same blocks are copies of one article and count once, so an article that a site
-    shows under many addresses is not taken for its template. The share that an element needs
-    bounds the size of a host's template however many pages it has.
-    """
 
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parse(pages: DataFrame) -> DataFrame:
+    """Blocks and elements of every page, with a number for its row and a hash of all its blocks."""
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
         for batch in batches:
-            hosts, marks, articles = [], [], []
-            for of_page, html in zip(batch.column(0), batch.column(1), strict=True):
-                page = Page(html.as_py() or "")
-                found = {mark for mark, _, _ in page.elements} | {None}  # null stands for the page itself
-                hosts += [of_page.as_py()] * len(found)
-                marks += found
-                articles += [_hash("\n".join(block[1] for block in page.blocks))] * len(found)
-            columns = [pa.array(hosts, pa.string()), pa.array(marks, pa.int64()), pa.array(articles, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "mark", "article"])
-
-    seen = pages.select(host("url"), "html").mapInArrow(elements, "host string, mark long, article long")
-    counts = written(seen.distinct().groupBy("host", "mark").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES), "site-elements")
-    of_host = counts.filter("mark IS NULL").select("host", F.col("n").alias("n_pages"))
-    common = counts.filter("mark IS NOT NULL").join(of_host, "host").filter(F.col("n") >= LEAST_SHARE * F.col("n_pages"))
-    return written(common.groupBy("host").agg(F.collect_list("mark").alias("template")), "site-templates")
+            found = [Page(html.as_py() or "") for html in batch.column(4)]
+            blocks = [list(zip(*page.blocks, strict=True)) or [()] * 3 for page in found]
+            elements = [list(zip(*page.elements, strict=True)) or [()] * 3 for page in found]
+            columns = [*batch.columns[:4], pa.array([_hash("\n".join(x[1])) for x in blocks], pa.int64())]
+            columns += [pa.array([x[k] for x in blocks], kind) for k, kind in enumerate((ints, pa.list_(pa.string()), ints))]
+            columns += [pa.array([x[k] for x in elements], kind) for k, kind in enumerate((longs, ints, ints))]
+            yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in PARSED.split(", ")])
+
+    known = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", host("url").alias("host"), "html")
+    return written(known.mapInArrow(parsed, PARSED), "parsed-pages")
+
+
+def templates(parsed: DataFrame) -> DataFrame:
+    """Hashes of the elements of each page that recur on its host: ``row`` and the array ``template``.
+
+    Pages with the same blocks are copies of one article and count once, so an article that a site
+    shows under many addresses is not taken for its template. Pages without such elements have no row.
+    """
+    seen = parsed.select("row", "host", "content", F.explode(F.array_distinct("marks")).alias("mark"))
+    seen = seen.withColumn("of_host", F.xxhash64("host", "mark"))
+    common = seen.select("of_host", "content").distinct().groupBy("of_host").agg(F.count("*").alias("n"))
+    common = written(common.filter(F.col("n") >= LEAST_PAGES).select("of_host"), "site-elements")
+    # Neighbouring pages are grouped, so that an element on all pages of a large host has few rows to join.
+    grouped = seen.groupBy("of_host", "mark", F.shiftright("row", GROUP_BITS).alias("_group")).agg(F.collect_list("row").alias("_rows"))
+    hits = grouped.join(common, "of_host").select(F.explode("_rows").alias("row"), "mark")
+    return hits.groupBy("row").agg(F.collect_list("mark").alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -202,11 +215,15 @@ def extract(pages: DataFrame) -> DataFrame:
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for html, template in zip(batch.column(2), batch.column(3), strict=True):
-                found.append(Page(html.as_py() or "", frozenset(template.as_py() or ())).text())
+            for starts, blocks, places, marks, firsts, lasts, template in zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True):
+                known = frozenset(template or ())
+                gone = [(a, b) for mark, a, b in zip(marks, firsts, lasts, strict=True) if mark in known]
+                left = [x for x in zip(starts, blocks, places, strict=True) if not any(a <= x[0] < b for a, b in gone)]
+                found.append(main_part(left))
             columns = [batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
-    known = pages.select(F.col("page_id").cast("long"), "url", "html", host("url").alias("host"))
-    joined = known.join(templates(pages), "host", "left").select("page_id", "url", "html", "template")
+    parsed = parse(pages)
+    joined = parsed.join(templates(parsed), "row", "left")
+    joined = joined.select("page_id", "url", "starts", "texts", "places", "marks", "firsts", "lasts", "template")
     return joined.mapInArrow(texts, "page_id long, url string, text string, n_chars long")

@@ -49,9 +49,15 @@ def test_main_part_is_the_longest():
     story, cards = "<p>The long story of the page.</p><p>It goes on.</p>", "<article>Card 1</article><article>Card 2</article>"
     want = "The long story of the page.\n\nIt goes on."
     for body in (f"<main>{story}{cards}</main>", f"<div>{story}</div>{cards}", f"<main>Hello</main><div>{story}</div>{cards}"):
-        assert site_templates.Page(_page(body)).text().removeprefix("Hello\n\n") == want
+        assert site_templates.main_part(site_templates.Page(_page(body)).blocks).removeprefix("Hello\n\n") == want
     headed = f"<div>Offers</div><main><header><h1>Headline</h1></header><article>{story}</article></main>"
-    assert site_templates.Page(_page(headed)).text() == f"Headline\n\n{want}"
+    assert site_templates.main_part(site_templates.Page(_page(headed)).blocks) == f"Headline\n\n{want}"
+
+
+def test_repeated_text_on_few_pages_of_a_large_host_goes(spark):
+    rows = [(i, f"http://a.example/{i}", _page(("<div>Section news</div>" if i < 6 else "") + f"<div><p>Article number {i}.</p></div>"), "") for i in range(700)]
+    got = {r.page_id: r.text for r in site_templates.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Article number {i}." for i in range(700)}
 
 
 def test_archives_round_trip(spark):
