@@ -118,3 +118,24 @@ def test_long_threads_and_circles_with_replies(spark):
     assert [got[name[i]].position for i in range(41)] == list(range(41))
     assert {got[name[i]].conversation_id for i in range(41)} == {name[0]}
     assert {(got[m].conversation_id, got[m].position) for m in ("x1", "x2", "x3")} == {("x1", None)}
+
+
+def test_replies_that_quote_parts(spark, monkeypatch):
+    # Made-up mail turns.
+    rows = [
+        ("a1", "Where do we meet?\n\nAnd who brings the map?"),
+        ("a2", "I do.\n\n> And who brings the map?"),
+        ("a3", "At the gate.\n> Where do we meet?\nThanks!\n> I do.\n>> And who brings the map?"),
+        ("a4", "Late.\n> A lost mail.\n> > At the gate.\n> > Thanks!"),
+        ("b1", "Is it on?"),
+        ("b2", "Yes.\n> Is it on?"),
+        ("c1", "Is it late?"),
+        ("c2", "Yes.\n> Is it late?"),
+        ("c3", "Pity.\n> Yes.\n> > Is it late?"),
+        ("c4", "Yes.\n> Yes."),
+    ]
+    want = {"a1": None, "a2": "a1", "a3": "a2", "a4": "a3", "b1": None, "b2": "b1", "c1": None, "c2": "c1", "c3": "c2", "c4": "b2"}
+    for many in (quotations.MANY, 1, 0):
+        monkeypatch.setattr(quotations, "MANY", many)
+        got = {r.message_id: r.reply_to for r in quotations.conversations(spark.createDataFrame(rows, "message_id string, text string")).collect()}
+        assert got == want
