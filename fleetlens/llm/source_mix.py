@@ -1,10 +1,9 @@
-"""Mix sources to target weights with a low-discrepancy schedule of equal-sized blocks.
+"""Mix sources to target weights, to the word.
 
-Each source's documents are shuffled and laid end to end, and the resulting stream of words is cut
-into blocks of equal size. The mix is a row of slots, each filled with one block. Slot ``i`` takes
-the point ``frac(i * golden ratio)``, and the cumulative target shares say which source owns that
-point, so every stretch of the mix is close to the targets. The k-th slot of a source takes its k-th
-block, starting again when the source runs out.
+Each source's documents are shuffled and laid end to end. The mix takes words from the front of this
+stream until the source's target is reached, starting again when the source runs out. What it takes
+from a document follows from the document's place in the stream, so sources of every size reach their
+targets in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -15,13 +14,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.text import word_count
 from fleetlens.session import written
 
-GOLDEN = 0.6180339887498949
-# The mix has about this many slots at every size; a block holds at least MIN_BLOCK words.
-SLOTS = 1 << 20
-MIN_BLOCK = 4
 # Running sums go through parts of a source, so that no task sees a whole source.
 PARTS_BITS = 12
-SHARE_CELLS = 1024
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
@@ -30,8 +24,7 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats:
     ``sizes`` has ``source`` (distinct, null allowed) and ``source_size``. Sources in code point
     order, null last, get the weights in turn. They share the total size by weight, but none gets
     more than ``max_repeats`` times its size; what that leaves over is shared among the others in
-    the same way. Adds ``source_no`` (from 0), ``target``, and the source's interval
-    ``[low, high)`` of the cumulative target shares. An empty table stays empty.
+    the same way. Adds ``source_no`` (from 0) and ``target``. An empty table stays empty.
     """
     everywhere = Window.partitionBy(F.lit(0))
     by_name = everywhere.orderBy(F.col("source").asc_nulls_last())
@@ -46,11 +39,7 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats:
     heavy = F.sum("_weight").over(everywhere) - F.coalesce(F.sum("_weight").over(fills), F.lit(0.0))
     out = out.withColumn("_rate", left / heavy)
     out = out.withColumn("target", F.least("_most", F.col("_weight") * F.max("_rate").over(everywhere)))
-    upto = F.sum("target").over(everywhere.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("target").over(everywhere)
-    out = out.withColumn("high", F.coalesce(F.try_divide(upto, total), F.lit(0.0)))
-    low = F.lag("high", 1, 0.0).over(everywhere.orderBy("source_no"))
-    return out.withColumn("low", low).drop("_weight", "_most", "_rate")
+    return out.drop("_weight", "_most", "_rate")
 
 
 def running_start(rows: DataFrame, group: str, part: str, order: list[Column | str], value: Column) -> DataFrame:
@@ -64,59 +53,30 @@ def running_start(rows: DataFrame, group: str, part: str, order: list[Column | s
     sums = sums.select(group, part, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
     inside = Window.partitionBy(group, part).orderBy(*order)
     within = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    out = rows.withColumns({"_within": F.coalesce(within, F.lit(0)), "_row": F.row_number().over(inside)})
+    out = rows.withColumn("_within", F.coalesce(within, F.lit(0)))
     return out.join(sums, [group, part]).withColumn("start", F.col("_before") + F.col("_within")).drop("_before", "_within")
 
 
-def slots(sources: DataFrame, n_slots: int, block: int) -> DataFrame:
-    """The schedule: ``slot``, ``source_no`` and the ``block`` of that source which fills it."""
-    spark = sources.sparkSession
-    point = F.col("slot") * F.lit(GOLDEN)
-    points = spark.range(n_slots).withColumnRenamed("id", "slot").withColumn("_point", point - F.floor(point))
-    # Points meet the shares by cell, so a slot is compared only with sources near its point.
-    def cell(share: Column) -> Column:
-        return F.floor(share * SHARE_CELLS)
-
-    owned = sources.filter("high > low").withColumn("_cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
-    owned = owned.select("source_no", "source_size", "low", "high", "_cell")
-    hit = points.withColumn("_cell", cell(F.col("_point"))).join(owned, "_cell")
-    hit = hit.filter((F.col("_point") >= F.col("low")) & (F.col("_point") < F.col("high")))
-    hit = hit.withColumn("_part", F.shiftright("slot", PARTS_BITS))
-    ranked = running_start(hit.select("slot", "source_no", "source_size", "_part"), "source_no", "_part", ["slot"], F.lit(1))
-    n_blocks = F.ceil(F.col("source_size") / F.lit(block))
-    return ranked.select("slot", "source_no", (F.col("start") % n_blocks).alias("block"), F.floor(F.col("start") / n_blocks).alias("round"))
-
-
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``. Returns one row per row: ``doc_id``, ``size``
     (words), ``source_size``, ``target`` (of its source) and ``taken``, at most ``max_repeats``
     times ``size``. Texts without words have size and ``taken`` 0. The order of documents is a hash
-    of ``doc_id`` and ``seed``, so reruns agree. A source's ``taken`` differs from its target by a
-    few blocks of about a millionth of the mix.
+    of ``doc_id`` and ``seed``, so reruns agree. A source's ``taken`` is its target, rounded to
+    a word.
     """
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = written(targets(by_source, weights, max_repeats), "mix-sources")
-    total = sources.agg(F.sum("source_size")).first()[0] or 0
-    block = max(MIN_BLOCK, total // SLOTS)
-
     known = sources.select(F.col("source").alias("_source"), "source_no", "source_size", "target")
     order = F.xxhash64(F.lit(seed), "doc_id")
     placed = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
     placed = placed.withColumns({"_order": order, "_part": F.shiftright(order, 64 - PARTS_BITS)})
     placed = running_start(placed, "source_no", "_part", ["_order", "doc_id", "size"], F.col("size"))
 
-    end = F.col("start") + F.col("size")
-    of = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block)))
-    pieces = placed.withColumn("block", F.explode_outer(of))
-    inside = F.least(end, (F.col("block") + 1) * block) - F.greatest(F.col("start"), F.col("block") * block)
-    used = slots(sources, -(-total // block), block).filter(F.col("round") < max_repeats)
-    used = used.groupBy("source_no", "block").agg(F.count("*").alias("_times"))
-    taken = pieces.withColumn("_words", inside).join(used, ["source_no", "block"], "left")
-    return (
-        taken.groupBy("source_no", "_part", "_row", "doc_id", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum(F.col("_words") * F.col("_times")), F.lit(0)).cast("long").alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken")
-    )
+    # Whole rounds through the source, and the front part that the last round still takes.
+    wanted = F.round("target").cast("long")
+    rounds = F.coalesce(F.floor(F.try_divide(wanted, F.col("source_size"))), F.lit(0))
+    last = F.greatest(F.lit(0), F.least(F.col("size"), wanted - rounds * F.col("source_size") - F.col("start")))
+    return placed.select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + last).cast("long").alias("taken"))

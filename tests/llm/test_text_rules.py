@@ -104,3 +104,11 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     for source_size, aim in target.items():
         assert abs(taken[source_size] - aim) <= max(20, 0.01 * aim)
     assert source_mix.mix(docs.limit(0)).count() == 0
+
+
+def test_small_sources_reach_their_targets_in_a_large_corpus(spark):
+    large = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("w "), 50_000).alias("text"))
+    small = spark.createDataFrame([(1000 + n, "bcdefg"[n], "w " * (n + 1)) for n in range(6)], "doc_id long, source string, text string")
+    got = source_mix.mix(large.unionByName(small)).collect()
+    assert {r.doc_id: r.taken for r in got if r.doc_id >= 1000} == {1000 + n: 3 * (n + 1) for n in range(6)}
+    assert abs(sum(r.taken for r in got) - sum(r.size for r in got)) <= 7
