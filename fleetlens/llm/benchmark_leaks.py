@@ -3,7 +3,8 @@
 Texts are brought to a template form in which numbers, units and names are typed placeholders.
 Windows of template words are matched by hash. The values behind the placeholders are then compared:
 a value of the item must stand for one value of the document wherever it is repeated, as it does
-when a question is given new parameters.
+when a question is given new parameters. Items that are hardly more than such values are matched by
+their own words instead.
 """
 
 from __future__ import annotations
@@ -99,6 +100,10 @@ class _Codes(dict):
 
     def of(self, text: str) -> np.ndarray:
         """A code per template word: the codes of what ``template`` returns, for all words at once."""
+        return self.both(text)[0]
+
+    def both(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of the template words, and of the lower-case words they stand for."""
         pieces = text.replace("\n", " \n ").split(" ")  # no token holds a space
         codes = np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u8")
         stop = codes & np.uint64(STOP) != 0
@@ -109,10 +114,11 @@ class _Codes(dict):
         unit[1:] &= number[:-1]
         unit[:1] = False
         name = (codes & np.uint64(CAPITAL) != 0) & ~opens & ~unit
-        codes &= ~np.uint64(KIND)
+        words = codes & ~np.uint64(KIND)
+        codes = words.copy()
         for which, form in ((number, NUMBER), (unit, UNIT), (name, NAME)):
             codes[which] = _hash(form)
-        return codes
+        return codes, words
 
 
 def _windows(codes: np.ndarray, size: int) -> np.ndarray:
@@ -126,6 +132,12 @@ def _windows(codes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def _alone(text: str) -> re.Pattern[str]:
+    """Finds a short text where it stands by itself, not as part of a longer sentence or formula."""
+    signs = re.findall(r"\w+|[^\w\s]", text.strip().rstrip(".!?"))
+    return re.compile(r"(?:\A|\n|[^\w\s,+/=])\s*" + r"\s*".join(map(re.escape, signs)) + r"[^\S\n]*(?:\Z|[\n.!?:;=)\]\"'])", re.I)
+
+
 # A worker process keeps these from task to task.
 KNOWN = _Codes()
 
@@ -135,29 +147,38 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(item_id, *template(text)) for item_id, text in items]
-        self.sizes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        # By size, and by whether windows are of template words (0) or of the words themselves (1).
+        self.sizes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        self.short: dict[int, re.Pattern[str]] = {}
         found = defaultdict(list)
         for k, (_, text) in enumerate(items):
             forms = self.items[k][1]
-            if len(forms) >= LEAST_WORDS:
-                size = min(WINDOW, len(forms))
-                for at, window in enumerate(_windows(KNOWN.of(text), size)):
-                    # A window of placeholders alone says nothing about its source.
-                    if sum(f[0] != "<" for f in forms[at : at + size]) > size // 2:
-                        found[size].append((int(window), k, at))
+            if not forms:
+                continue
+            size = min(WINDOW, len(forms))
+            of_forms, of_words = (_windows(codes, size).tolist() for codes in KNOWN.both(text))
+            # A window of placeholders alone says nothing about its source.
+            telling = [at for at in range(len(of_forms)) if sum(f[0] != "<" for f in forms[at : at + size]) > size // 2]
+            if len(forms) < LEAST_WORDS:
+                self.short[k] = _alone(text)
+                telling = []
+            if telling:
+                found[size, 0] += [(of_forms[at], k, at) for at in telling]
+            else:
+                found[size, 1] += [(window, k, at) for at, window in enumerate(of_words)]
         self.total = defaultdict(int)
-        for size, rows in found.items():
+        for key, rows in found.items():
             rows.sort()
             for _, k, _ in rows:
                 self.total[k] += 1
-            self.sizes[size] = (np.array([r[0] for r in rows], np.uint64), np.array([r[1:] for r in rows]))
+            self.sizes[key] = (np.array([r[0] for r in rows], np.uint64), np.array([r[1:] for r in rows]))
 
     def search(self, text: str) -> list[tuple[int, float, bool]]:
         """Leaked items as (item, share of its windows found, whether all values are the same)."""
-        codes = KNOWN.of(text)
+        codes = KNOWN.both(text)
         matches = defaultdict(list)
-        for size, (hashes, places) in self.sizes.items():
-            windows = _windows(codes, size)
+        for (size, kind), (hashes, places) in self.sizes.items():
+            windows = _windows(codes[kind], size)
             low = np.searchsorted(hashes, windows)
             hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == windows)
             for at, first in zip(hit.tolist(), low[hit].tolist(), strict=True):
@@ -165,6 +186,7 @@ class Index:
                     k, start = places[first].tolist()
                     matches[k].append((start, at, size))
                     first += 1
+        matches = {k: windows for k, windows in matches.items() if k not in self.short or self.short[k].search(text)}
         found = []
         forms, values = template(text) if matches else ([], [])
         for k, windows in matches.items():
@@ -198,8 +220,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``share`` is the part of the item's windows that the document holds, at least a half;
     ``same_values`` tells a copy from a question with new parameters. Documents without a leak have
-    no row. Null and empty texts, and items of fewer than five words, match nothing; repeated
-    documents and items each count. Every document is searched for every item: the benchmark is
+    no row. Items made mostly of numbers, units and names are found only with the same values, and
+    items of fewer than five words only where they stand by themselves. Texts without words match
+    nothing; repeated documents and items each count. Every document is searched for every item: the benchmark is
     read in blocks of bounded size, with one pass over the documents for each.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text")).filter("text IS NOT NULL")

@@ -69,6 +69,19 @@ def test_leaks(spark):
     assert benchmark_leaks.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_of_numbers_and_short_items_leak_as_they_are():
+    # Made-up questions.
+    index = benchmark_leaks.Index([(1, "Compute 12 + 7 * 3 - 4 / 2."), (2, "What is 17 * 23?"), (3, "?!")])
+    for text, want in [
+        ("Now compute 12 + 7 * 3 - 4 / 2. Then rest.", [(1, 1.0, True)]),
+        ("Q: What is 17*23? A: 391", [(2, 1.0, True)]),
+        ("what is 17 * 23", [(2, 1.0, True)]),
+        ("Compute 13 + 8 * 3 - 4 / 2. What is 17 * 24?", []),
+        ("What is 17 + 23? What is 17 * 23 * 5?", []),
+    ]:
+        assert index.search(text) == want
+
+
 def test_codes_of_a_text_are_those_of_its_template():
     # Made-up words and figures.
     texts = ["", "Km 5 km. Then 7 Kg for Anna\nBob and ANNA paid 3,5 usd! 8. km I x² ²", ". . 4", "Anna", "went to Paris 12 Miles 3"]
