@@ -12,10 +12,12 @@ from fleetlens.llm import grade_model as grades
 from fleetlens.llm import license_scan as licenses
 from fleetlens.llm import overlap_join as overlaps
 from fleetlens.llm import quality_rules as rules
+from fleetlens.llm import secret_ledger as secrets
 from fleetlens.llm import site_templates as sites
 from fleetlens.llm import source_mix as mixing
 from fleetlens.llm import token_codes as codes
 from fleetlens.llm import web_archive as archives
+from fleetlens.session import job_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +78,9 @@ def document_grades(spark: SparkSession, root: str) -> DataFrame:
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1)
     rated = docs.join(_table(spark, root, "labels").select("doc_id", grade.alias("grade")), "doc_id")
     return grades.grade(docs, grades.fit(rated, n_grades=3), least=2)
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document; contents that an earlier run scanned are not read again."""
+    versions = _table(spark, root, "documents").select(F.col("doc_id").alias("version_id"), "text")
+    return secrets.summary(secrets.scan(versions, job_folder(spark, "secret-ledger", root))).withColumnRenamed("version_id", "doc_id")
