@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import written
+
 BUCKETS = 1 << 17
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
 # A bucket takes part when this many rated texts hold it.
@@ -52,14 +54,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(rated: DataFrame, n_grades: int, sample: int = 8000, steps: int = 300, l2: float = 1e-3) -> GradeModel:
+def fit(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int = 8000, steps: int = 300, l2: float = 1e-3) -> GradeModel:
     """Fit on at most ``sample`` rated texts, chosen by a hash of ``doc_id``.
 
-    ``rated`` has ``doc_id``, ``text`` and ``grade`` (0 to ``n_grades`` - 1); rows with a null in text
-    or grade are left out. The hashed features of the sample, not its texts, come to Spark's driver.
+    ``docs`` has ``doc_id`` and ``text``, ``ratings`` has ``doc_id`` and ``grade`` (0 to ``n_grades`` -
+    1). Nulls in text or grade do not count, nor do repeats of a text with its id. The sample is drawn
+    from ids alone; then only its texts are fetched, and their hashed features come to Spark's driver.
     Without any rated text the model gives all grades the same probability.
     """
-    chosen = rated.filter("text IS NOT NULL AND grade IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("_mark")).filter("text IS NOT NULL")
+    rated = docs.select("doc_id", "_mark").join(ratings.filter("grade IS NOT NULL").select("doc_id", "grade"), "doc_id").distinct()
+    drawn = written(rated.orderBy(F.xxhash64("doc_id"), "doc_id", "_mark", "grade").limit(sample), "rated-sample")
+    # The limit bounds what is broadcast.
+    chosen = docs.join(F.broadcast(drawn), ["doc_id", "_mark"]).dropDuplicates(["doc_id", "_mark", "grade"])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

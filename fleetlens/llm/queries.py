@@ -76,8 +76,8 @@ def document_grades(spark: SparkSession, root: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 of low quality, 2 good; kept if likely good."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1)
-    rated = docs.join(_table(spark, root, "labels").select("doc_id", grade.alias("grade")), "doc_id")
-    return grades.grade(docs, grades.fit(rated, n_grades=3), least=2)
+    ratings = _table(spark, root, "labels").select("doc_id", grade.alias("grade"))
+    return grades.grade(docs, grades.fit(docs, ratings, n_grades=3), least=2)
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fleetlens.llm import grade_model, quotations, site_templates, web_archive
@@ -81,14 +82,25 @@ def test_grades_on_held_out_documents(spark):
     docs = spark.read.parquet(f"{root}/documents.parquet").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
     rated = docs.withColumn("grade", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1))
     held_out = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4)) == 0
-    model = grade_model.fit(rated.filter(~held_out), n_grades=3)
+    model = grade_model.fit(docs.select("doc_id", "text"), rated.filter(~held_out).select("doc_id", "grade"), n_grades=3)
     tested = grade_model.grade(rated.filter(held_out), model, least=2).join(rated.select("doc_id", "grade"), "doc_id").collect()
     assert sum(r.kept == (r.grade == 2) for r in tested) / len(tested) > 0.95
     assert all(0 <= r.expected_grade <= 2 for r in tested)
-    untrained = grade_model.fit(rated.limit(0), n_grades=3)
+    untrained = grade_model.fit(docs, rated.limit(0), n_grades=3)
     assert not untrained.weights.any()
 
 
+def test_grades_with_repeats_and_nulls(spark):
+    # Made-up ratings: texts with "bad" are worse.
+    texts = [None, "", "bad words " * 3, "good words " * 3, "good words " * 20_000] * 6
+    docs = spark.createDataFrame([(i // 2, text, 9) for i, text in enumerate(texts)], "doc_id long, text string, grade int")
+    ratings = spark.createDataFrame([(i, i % 3 if i else None) for i in range(15)] * 2, "doc_id long, grade int")
+    model = grade_model.fit(docs, ratings, n_grades=3, sample=10, steps=5)
+    assert np.isfinite(model.weights).all() and (np.diff(model.thresholds) >= 0).all()
+    assert grade_model.grade(docs, model, least=2).count() == len(texts)
+    assert grade_model.grade(docs.limit(0), model, least=2).count() == 0
+
+
 def test_conversations_without_quotes(spark):
     # Made-up mail turns.
     rows = [
