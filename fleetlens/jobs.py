@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import evictions, machines, models, resources, workload
+from fleetlens.plans import evictions, machines, models, resources, runs, workload
 from fleetlens.session import job_folder
 from fleetlens.sources import ingest
 from fleetlens.sources import lines as raw_lines
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import capacity_history, ingest_stream, streams, task_state
+from fleetlens.versions import read_latest, write_changed, write_version
 
 
 def _me(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +396,47 @@ def validate_task_usage(spark: SparkSession, root: str) -> DataFrame:
     return resources.validate_task_usage(_tu(spark, root), _te(spark, root))
 
 
+# Task runs ------------------------------------------------------------------------------------
+
+
+def task_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every run of every task with its usage, for later jobs, and returns the written table."""
+    out = job_folder(spark, "task_runs", root)
+    write_version(runs.task_runs(_te(spark, root), _tu(spark, root)), out)
+    return read_latest(spark, out)
+
+
+def cpu_time_by_ending(spark: SparkSession, root: str) -> DataFrame:
+    return runs.cpu_time_by_ending(task_runs(spark, root))
+
+
+def machine_overcommitted_time(spark: SparkSession, root: str) -> DataFrame:
+    return runs.machine_overcommitted_time(task_runs(spark, root), _te(spark, root), _me(spark, root))
+
+
+def interference_suspects(spark: SparkSession, root: str) -> DataFrame:
+    return runs.interference_suspects(_tu(spark, root))
+
+
+def request_right_sizing(spark: SparkSession, root: str) -> DataFrame:
+    return runs.request_right_sizing(_je(spark, root), _te(spark, root), _tu(spark, root))
+
+
+def machine_failure_precursors(spark: SparkSession, root: str) -> DataFrame:
+    return runs.machine_failure_precursors(_me(spark, root), _tu(spark, root), _te(spark, root))
+
+
+def daily_cluster_report(spark: SparkSession, root: str) -> DataFrame:
+    """Brings the written report up to date with all rows, late ones included, and returns it."""
+    out = job_folder(spark, "daily_cluster_report", root)
+    write_changed(runs.daily_cluster_report(_te(spark, root), _tu(spark, root), _me(spark, root)), out, "day")
+    return read_latest(spark, out)
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return runs.user_sessions(_je(spark, root))
+
+
 # Maintained tables and streams ----------------------------------------------------------------
 
 

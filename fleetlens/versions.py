@@ -11,7 +11,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.session import written
 
 
 def _fs(spark: SparkSession, path: str):
@@ -66,3 +69,28 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+def write_changed(df: DataFrame, table_dir: str, key: str) -> str:
+    """Write ``df`` as a new version unless the newest one holds the same rows; return the path that does.
+
+    ``key`` names a column without repeats. Doubles that differ only by the order in which they were
+    summed are the same.
+    """
+    spark = df.sparkSession
+    known = latest_committed(spark, table_dir)
+    if known is None:
+        return write_version(df, table_dir)
+    new, old = written(df, "new-version").alias("new"), spark.read.schema(df.schema).parquet(known).alias("old")
+
+    def differs(name: str, kind: str) -> Column:
+        a, b = F.col(f"new.{name}"), F.col(f"old.{name}")
+        close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)) if kind == "double" else F.lit(False)
+        return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+
+    either = F.lit(False)
+    for name, kind in df.dtypes:
+        either |= differs(name, kind)
+    if new.join(old, F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")), "full").filter(either).isEmpty():
+        return known
+    return write_version(new, table_dir)

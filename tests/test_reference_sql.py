@@ -8,12 +8,12 @@ import pytest
 
 from compare import assert_same_order, assert_same_rows, duckdb_rows
 from fleetlens import jobs
-from fleetlens.plans import evictions_sql, machines_sql, resources_sql, workload_sql
+from fleetlens.plans import evictions_sql, machines_sql, resources_sql, runs_sql, workload_sql
 from fleetlens.sources import ingest_sql, lines_sql
 from fleetlens.streaming import streams_sql
 from handmade import write_trace
 
-SQL_MODULES = [machines_sql, workload_sql, evictions_sql, resources_sql, lines_sql, ingest_sql, streams_sql]
+SQL_MODULES = [machines_sql, workload_sql, evictions_sql, resources_sql, runs_sql, lines_sql, ingest_sql, streams_sql]
 
 # Analyses whose rows come in a stated order, with the number of leading columns that fix it.
 ORDERED = {
