@@ -6,9 +6,10 @@ is exact and never forms all pairs of a group:
 1. Texts with equal sets become one class, represented by its least id.
 2. The shingles of a class are hashed into more groups than two linked texts can differ in, so linked
    texts agree in at least one whole group. Classes that share a group's hash are candidates.
-3. Candidates that hang together are compared in tasks of bounded size. There the numbers of shingles
-   per hashed group are points of an R-tree. The sum of the coordinate minima bounds the overlap of a
-   text with a box or a point; pairs that pass the bound are verified on their shingles.
+3. The numbers of shingles per hashed group are a class's point. The sum of the coordinate minima
+   bounds the overlap of two points; candidates beyond it part before any text moves.
+4. Candidates that still hang together are compared in tasks of bounded size. There the points make an
+   R-tree, whose boxes have the same bound, and pairs that pass it are verified on their shingles.
 
 One R-tree over a whole corpus would not do: boxes of many unrelated texts cover nearly all points, so
 a search would visit most of them. Step 2 splits the corpus first, and loses no link.
@@ -16,7 +17,7 @@ a search would visit most of them. Step 2 splits the corpus first, and loses no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
@@ -30,10 +31,14 @@ from fleetlens.operators.graph import connected_components
 from fleetlens.session import written
 
 GROUPS = 32
+# Long sets, of at least as many shingles, have points of so many groups, a multiple of the above.
+FINE_GROUPS = 1024
 NODE = 32
 # Shingles that one side of a comparison task may hold (8 bytes each).
 LEAF_SHINGLES = 2_000_000
 FILTER_BITS = 1 << 22
+# Candidates that are compared at once by their points.
+ROOM = 1 << 15
 EMPTY = np.uint64(0x5BD1E9955BD1E995)
 
 
@@ -121,46 +126,116 @@ def components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     have no shingles and no links. Rows that share a ``doc_id`` are one document, linked through any
     of their texts; each gets its row. Hashes of 64 bits stand for shingles.
     """
-    classes_of_size = _size_classes(percent)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, marks, keys = [], [], []
-            for text in batch.column(1).cast(pa.binary()):
-                found = shingles(text.as_py() or b"", size)
-                counts.append(len(found))
-                marks.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                keys.append(group_keys(found, classes_of_size, percent).view(np.int64) if len(found) else np.zeros(0, np.int64))
-            ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-            key_lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(marks, pa.binary()), key_lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "mark", "keys"])
-
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    described = written(texts.mapInArrow(describe, "doc_id long, n_shingles long, mark binary, keys array<long>"), "shingle-sets")
+    described = written(texts.mapInArrow(_describer(size), "doc_id long, n_shingles long, mark binary, class long, points binary"), "shingle-sets")
     same = described.filter("mark IS NOT NULL").groupBy("mark")
-    near = _candidates(same.agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")))
-    sizes = described.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n"))
-    near = near.join(sizes, "id")
-    links = _verified(texts, near, size, percent)
+    classes = written(same.agg(F.min("doc_id").alias("id"), *(F.max(c).alias(c) for c in ("n_shingles", "class", "points"))), "shingle-classes")
+    keys = texts.mapInArrow(_key_maker(size, percent), "key long, class long")
+    links = _verified(texts, _candidates(keys, classes, percent), size, percent)
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
 
-    leaders = same.agg(F.min("doc_id").alias("id")).join(linked, "id", "left")
-    leaders = leaders.select("mark", F.coalesce("component", "id").alias("component_id"))
+    leaders = classes.join(linked, "id", "left").select("mark", F.coalesce("component", "id").alias("component_id"))
     return described.join(leaders, "mark", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Classes that share a group with another: ``id`` and the ``cluster`` they hang together in."""
-    held = classes.select("id", F.explode("keys").alias("key"))
-    # A star around the least class of each key keeps together what shares it.
-    least = F.min("id").over(Window.partitionBy("key"))
-    stars = held.select("id", least.alias("least")).filter("id <> least").distinct()
-    stars = written(stars.select(F.col("id").alias("src"), F.col("least").alias("dst")), "shingle-candidates")
-    nodes = stars.select(F.explode(F.array("src", "dst")).alias("id"))
-    return connected_components(nodes, stars).withColumnRenamed("component", "cluster")
+def _mark(found: np.ndarray) -> tuple[bytes, int]:
+    """A hash of a set of shingles, and its first half as a number."""
+    mark = blake2b(found.tobytes(), digest_size=16).digest()
+    return mark, int.from_bytes(mark[:8], "little", signed=True)
+
+
+def _points(found: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    """Numbers of shingles per hashed group."""
+    return np.bincount((found % np.uint64(groups)).astype(np.int64), minlength=groups)
+
+
+def _alike(points: list[bytes]) -> np.ndarray:
+    """Points of the same number of groups, the least that any of them has."""
+    counts = [np.frombuffer(point, "<i4") for point in points]
+    groups = min(map(len, counts))
+    return np.array([count if len(count) == groups else count.reshape(-1, groups).sum(axis=0) for count in counts])
+
+
+def _describer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in _values(batch.column(1)):
+                found = shingles(text or b"", size)
+                points = _points(found, FINE_GROUPS if len(found) >= FINE_GROUPS else GROUPS).astype("<i4")
+                rows.append((len(found), *_mark(found), points.tobytes()) if len(found) else (0, None, None, None))
+            counts, marks, classes, points = zip(*rows, strict=True) if rows else [()] * 4
+            columns = [pa.array(counts, pa.int64()), pa.array(marks, pa.binary()), pa.array(classes, pa.int64()), pa.array(points, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "mark", "class", "points"])
+
+    return describe
+
+
+def _key_maker(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    classes_of_size = _size_classes(percent)
+
+    def make_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = {}
+            for text in _values(batch.column(1)):
+                found = shingles(text or b"", size)
+                if len(found):
+                    number = _mark(found)[1]
+                    if number not in keys:
+                        keys[number] = group_keys(found, classes_of_size, percent)
+            held = np.concatenate([*keys.values(), np.zeros(0, np.uint64)]).view(np.int64)
+            owners = np.repeat(np.fromiter(keys, np.int64, len(keys)), [len(k) for k in keys.values()])
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(owners)], ["key", "class"])
+
+    return make_keys
+
+
+def _candidates(keys: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Classes that may be linked: ``id``, ``n`` and the ``cluster`` they hang together in.
+
+    Classes that share a key meet in a room. Near copies share many keys, and keys with the same
+    members make one room. There, points whose overlap may suffice are connected.
+    """
+    key = Window.partitionBy("key")
+    least, most = F.min("class").over(key), F.max("class").over(key)
+    members = F.xxhash64(least, most, F.count("*").over(key), F.bit_xor(F.xxhash64("class")).over(key))
+    shared = keys.withColumns({"room": members, "alone": least == most}).filter("NOT alone")
+    rooms = written(shared.select("room", "class").distinct(), "shingle-rooms")
+    # A room too large for a task connects all its members, which loses no link.
+    large = rooms.groupBy("room").agg(F.count("*").alias("_n"), F.min("class").alias("least")).filter(F.col("_n") > ROOM)
+    placed = rooms.join(classes.select("class", "id", F.col("n_shingles").alias("n"), "points"), "class")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for _, group in groupby(rows, itemgetter(0)):
+            _, ids, n, points = zip(*group, strict=True)
+            ids = np.array(ids, np.int64)
+            found = _connected(_alike(points), np.array(n), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], ["src", "dst"])
+
+    small = placed.join(large.select("room"), "room", "left_anti").select("room", "id", "n", "points")
+    pairs = small.repartition("room").sortWithinPartitions("room").mapInArrow(meet, "src long, dst long")
+    centres = large.join(classes.select(F.col("class").alias("least"), F.col("id").alias("dst")), "least").select("room", "dst")
+    stars = placed.join(centres, "room").select(F.col("id").alias("src"), "dst").filter("src <> dst")
+    pairs = written(pairs.unionByName(stars).distinct(), "shingle-candidates")
+    clusters = connected_components(pairs.select(F.explode(F.array("src", "dst")).alias("id")), pairs)
+    return clusters.join(classes.select("id", F.col("n_shingles").alias("n")), "id").withColumnRenamed("component", "cluster")
+
+
+def _connected(points: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs that connect all points whose sum of coordinate minima allows a link."""
+    left, pairs = np.arange(len(n)), []
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            near = (100 + percent) * np.minimum(points[left], points[i]).sum(axis=1) >= percent * (n[left] + n[i])
+            met, left = left[near], left[~near]
+            pairs.append(np.stack((np.full(len(met), i), met), axis=1))
+            reached.extend(met)
+    return np.concatenate([*pairs, np.zeros((0, 2), np.int64)])
 
 
 def _verified(texts: DataFrame, near: DataFrame, size: int, percent: int) -> DataFrame:
@@ -232,7 +307,7 @@ def _values(column: pa.Array) -> Iterator:
 def _links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between sets of different sides; enough of them to connect all that are linked."""
     n = np.array([len(s) for s in sets])
-    points = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
+    points = np.array([_points(s) for s in sets], np.int32)
     tree = _Tree(points, n, percent)
     postings = _Postings(sets)
     root = np.arange(len(sets))
