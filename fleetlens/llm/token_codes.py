@@ -11,10 +11,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,18 +84,24 @@ class _WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ",." and word[-2].isalpha():
-            # Letters and punctuation are encoded apart, so the word without its full stop will do.
+        if len(word) > 1 and word[-1] in ",." and word[-2].isascii() and word[-2].isalpha():
+            # Letters and punctuation are encoded apart, so the word without its full stop will do. Letters
+            # beyond ASCII may end in a mark of their own when they are normalised.
             return self[word[:-1]] + self[word[-1]]
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, IDS).tobytes()
         self[word] = ids
         return ids
 
 
-@cache
 def _word_ids(path: str) -> _WordIds:
-    """Known words per tokenizer file; a worker process keeps them from task to task."""
-    return _WordIds(Tokenizer.from_file(path))
+    """Known words per tokenizer file; a worker process keeps them from task to task.
+
+    They are kept with the tokenizers library, since this module comes anew with every task.
+    """
+    known = vars(tokenizers).setdefault("_known_words", {})
+    if path not in known:
+        known[path] = _WordIds(Tokenizer.from_file(path))
+    return known[path]
 
 
 def _encoder(tokenizer_file: str, end_id: int, by_word: bool) -> Callable[[str], bytes]:
