@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     The mix may take a part of a document at the end of a source's share; it then counts as whole if
     that part is at least half.
     """
-    mix = source_mix.mix(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    mix = source_mix.mix(docs).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("_times"))
     taken = docs.join(mix.filter("_times > 0"), "doc_id")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
