@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -28,33 +29,76 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset("script style textarea title noscript iframe template svg math".split())
+RAW = frozenset("script style textarea title noscript iframe template svg annotation".split())
 INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "math mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover semantics a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption li dt dd td th".split())
 # An opening tag that ends an open element of the same kind.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-NOT_TEXT = frozenset("head nav aside footer form button select dialog menu object audio video canvas".split()) | RAW
+NOT_TEXT = frozenset("head nav aside footer button select dialog menu object audio video canvas".split()) | RAW
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-# Parts of class names and ids that mark an element as something other than the article.
+# Class names and ids of these words mark an element as something other than the article, also with
+# words for a part of a page beside them.
 MARKS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar "
     "footer cookie cookies consent notice notices alert popup modal newsletter subscribe signup login share sharing social related "
     "comment comments respond disqus".split()
 )
+PLACES = frozenset(
+    "site page global top bottom left right inner outer main primary secondary wrapper wrap container box block section area bar list links "
+    "link item items widget slot unit panel post entry article header content buttons button form signup thread articles posts stories reading topics js".split()
+)
+READER = frozenset("comment comments respond disqus".split())
+
+
+@dataclass
+class _Element:
+    tag: str
+    first: int
+    dropped: bool
+    place: int
+    frame: bool
+    parts: list[str]
 
 
 class Page:
-    """Blocks of text of a page, and the elements that hold them with the hash of their content."""
+    """Blocks of text of a page, and the elements that hold them with the hash of their content.
+
+    Menus, comments and the like are left out at once. Forms and elements with a telling class name are
+    left out too, unless they frame the page's article: some sites wrap every page in a form.
+    """
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[int, str, int]] = []  # start, text, place: 1 in main plus 2 in an article
+        # Start, text, place: 1 in main plus 2 in an article plus 4 in the only article.
+        self.blocks: list[tuple[int, str, int]] = []
         self.elements: list[tuple[int, int, int]] = []  # hash, first and last token
-        self._tokens: list[str] = []
-        self._open: list[tuple[str, int, bool, int]] = []  # tag, first token, dropped, place
+        self._at = 0  # tokens so far: tags and blocks
+        self._open: list[_Element] = []
+        self._parts: list[str] = []
         self._piece: list[str] = []
+        self._frames: list[tuple[int, int, str]] = []  # first and last token and tag of what may be left out
+        self._stories: list[int] = []  # first tokens of articles and main elements
+        self._articles = 0
         self._parse(html)
+        self.blocks = self._within_article()
+
+    def _within_article(self) -> list[tuple[int, str, int]]:
+        """Blocks that no frame leaves out."""
+        told = [block for block in self.blocks if block[2]] or self.blocks
+        most = sum(len(text) for _, text, _ in told) / 2
+        gone = []
+        for first, last, tag in self._frames:
+            frames = any(first < story < last for story in self._stories) if self._stories else tag == "form"
+            if not frames or sum(len(text) for start, text, _ in told if first <= start < last) <= most:
+                gone.append((first, last))
+        kept, until, gone = [], 0, sorted(gone, reverse=True)
+        for start, text, place in self.blocks:
+            while gone and gone[-1][0] <= start:
+                until = max(until, gone.pop()[1])
+            if start >= until:
+                kept.append((start, text, place | 4 if self._articles == 1 and place & 2 else place))
+        return kept
 
     def _parse(self, html: str) -> None:
         at = 0
@@ -89,70 +133,87 @@ class Page:
         text = " ".join("".join(self._piece).split())
         self._piece.clear()
         if text:
-            if not (self._open and self._open[-1][2]):
-                self.blocks.append((len(self._tokens), text, self._open[-1][3] if self._open else 0))
-            self._tokens.append(text)
+            if not (self._open and self._open[-1].dropped):
+                self.blocks.append((self._at, text, self._open[-1].place if self._open else 0))
+            self._at += 1
+            (self._open[-1].parts if self._open else self._parts).append(text)
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in ENDS and any(x[0] in ENDS[tag] for x in self._open):
+        if tag in ENDS and any(x.tag in ENDS[tag] for x in self._open):
             self._close(ENDS[tag], within={"ul", "ol", "dl", "table", "article", "section", "div"})
         if tag not in INLINE:
             self._break()
-        dropped, place = self._open[-1][2:] if self._open else (False, 0)
+        dropped, place = (self._open[-1].dropped, self._open[-1].place) if self._open else (False, 0)
         place |= {"article": 2, "main": 1}.get(tag, 0)
+        frame = False
         if not dropped:
-            dropped = tag in NOT_TEXT or (tag == "header" and not place) or (bool(attributes.strip()) and self._marked(tag, attributes))
-            if dropped:
+            dropped, frame = self._marked(tag, attributes) if attributes.strip() else (False, False)
+            dropped = dropped or tag in NOT_TEXT or (tag == "header" and not place)
+            frame = frame or tag == "form"
+            if dropped or frame:
                 self._break()
-        self._tokens.append(tag)
-        self._open.append((tag, len(self._tokens) - 1, dropped, place))
+            elif tag in ("article", "main"):
+                self._stories.append(self._at)
+                self._articles += tag == "article"
+        self._open.append(_Element(tag, self._at, dropped, place, frame, [tag]))
+        self._at += 1
 
     @staticmethod
-    def _marked(tag: str, attributes: str) -> bool:
+    def _marked(tag: str, attributes: str) -> tuple[bool, bool]:
+        """Whether attributes say that an element is no part of an article, or at least not likely one."""
+        likely = False
         for name, *values in ATTRIBUTE.findall(attributes):
-            words = set(re.split(r"[^a-z0-9]+", "".join(values).lower()))
-            if name.lower() == "role":
-                if words & ROLES:
-                    return True
-            elif tag not in ("html", "body", "main") and words & MARKS and (tag != "article" or words & {"comment", "ad", "advert", "sponsored"}):
-                return True
-        return False
+            for value in "".join(values).lower().split():
+                words = set(re.split(r"[^a-z]+", value)) - {"", "x"}
+                if name.lower() == "role":
+                    if value in ROLES:
+                        return True, False
+                elif tag not in ("html", "body", "main") and words & MARKS and words <= MARKS | PLACES:
+                    if words & READER:
+                        return True, False
+                    likely |= tag != "article" or bool(words & {"ad", "advert", "sponsored"})
+        return False, likely
 
     def _close(self, tags: set[str] | None, within: set[str] = frozenset()) -> None:
         """Close the innermost open element of these tags and all inside it (all elements for None)."""
         depth = 0
         if tags is not None:
             for depth in range(len(self._open) - 1, -1, -1):
-                if self._open[depth][0] in tags:
+                if self._open[depth].tag in tags:
                     break
-                if self._open[depth][0] in within:
+                if self._open[depth].tag in within:
                     return
             else:
                 return
         while len(self._open) > depth:
-            tag, first, dropped, place = self._open[-1]
-            if tag not in INLINE or dropped:
+            element = self._open[-1]
+            if element.tag not in INLINE or element.dropped or element.frame:
                 self._break()
-                holds_text = self.blocks and self.blocks[-1][0] >= first
-                if holds_text and (place < 2 or tag not in PROSE):
-                    self.elements.append((_hash("\n".join(self._tokens[first:])), first, len(self._tokens)))
             self._open.pop()
+            # A hash of the element's own text and the hashes of what it holds.
+            mark = _hash("\n".join(element.parts))
+            (self._open[-1].parts if self._open else self._parts).append(str(mark))
+            if element.frame:
+                self._frames.append((element.first, self._at, element.tag))
+            holds_text = self.blocks and self.blocks[-1][0] >= element.first
+            if (element.tag not in INLINE or element.dropped) and holds_text and (element.place < 2 or element.tag not in PROSE):
+                self.elements.append((mark, element.first, self._at))
 
 
 def main_part(blocks: list[tuple[int, str, int]]) -> str:
-    """The text of the main part of a page: articles, or the text beside them if that is longer.
+    """The text of the main part of a page: its only article, or articles, or longer text beside those.
 
     Articles in a main element come with what stands beside them there, such as a headline. Text
     outside articles is that of main elements unless the page has more elsewhere.
     """
     size = [0] * 4
     for _, text, place in blocks:
-        size[place] += len(text)
-    if size[2] + size[3] >= max(size[:2]):
+        size[place & 3] += len(text)
+    if any(place & 4 for _, _, place in blocks) or size[2] + size[3] >= max(size[:2]):
         places = {2, 3} | ({1} if size[3] else set())
     else:
         places = {1} if size[1] >= size[0] else {0, 1}
-    return "\n\n".join(text for _, text, place in blocks if place in places)
+    return "\n\n".join(text for _, text, place in blocks if place & 3 in places)
 
 
 def _hash(text: str) -> int:
@@ -164,44 +225,43 @@ def host(url: str) -> Column:
     return F.lower(F.coalesce(F.try_parse_url(url, F.lit("HOST")), F.lit("")))
 
 
-PARSED = (
-    "row long, page_id long, url string, host string, content long, starts array<int>, texts array<string>, places array<int>, "
-    "marks array<long>, firsts array<int>, lasts array<int>"
-)
+def _keyed(pages: DataFrame) -> DataFrame:
+    """Pages with a hash of their row, by which a second reading finds what the first one learnt."""
+    return pages.select(F.xxhash64("page_id", "url", "html").alias("page"), F.col("page_id").cast("long"), "url", "html")
 
 
 def parse(pages: DataFrame) -> DataFrame:
-    """Blocks and elements of every page, with a number for its row and a hash of all its blocks."""
+    """Hashes of every page: of its row as ``page``, all its blocks as ``content``, its elements as ``marks``.
+
+    Texts are not kept; reading and parsing pages twice costs less than writing and moving them.
+    """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
         for batch in batches:
-            found = [Page(html.as_py() or "") for html in batch.column(4)]
-            blocks = [list(zip(*page.blocks, strict=True)) or [()] * 3 for page in found]
-            elements = [list(zip(*page.elements, strict=True)) or [()] * 3 for page in found]
-            columns = [*batch.columns[:4], pa.array([_hash("\n".join(x[1])) for x in blocks], pa.int64())]
-            columns += [pa.array([x[k] for x in blocks], kind) for k, kind in enumerate((ints, pa.list_(pa.string()), ints))]
-            columns += [pa.array([x[k] for x in elements], kind) for k, kind in enumerate((longs, ints, ints))]
-            yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in PARSED.split(", ")])
+            found = [Page(html.as_py() or "") for html in batch.column(3)]
+            content = [_hash("\n".join(text for _, text, _ in page.blocks)) for page in found]
+            marks = [[mark for mark, _, _ in page.elements] for page in found]
+            columns = [*batch.columns[:3], pa.array(content, pa.int64()), pa.array(marks, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "page", "host", "content", "marks"])
 
-    known = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", host("url").alias("host"), "html")
-    return written(known.mapInArrow(parsed, PARSED), "parsed-pages")
+    known = _keyed(pages).select(F.monotonically_increasing_id().alias("row"), "page", host("url").alias("host"), "html")
+    return written(known.mapInArrow(parsed, "row long, page long, host string, content long, marks array<long>"), "page-elements")
 
 
 def templates(parsed: DataFrame) -> DataFrame:
-    """Hashes of the elements of each page that recur on its host: ``row`` and the array ``template``.
+    """Hashes of the elements of each page that recur on its host: ``page`` and the array ``template``.
 
     Pages with the same blocks are copies of one article and count once, so an article that a site
     shows under many addresses is not taken for its template. Pages without such elements have no row.
     """
-    seen = parsed.select("row", "host", "content", F.explode(F.array_distinct("marks")).alias("mark"))
+    seen = parsed.select("row", "page", "host", "content", F.explode(F.array_distinct("marks")).alias("mark"))
     seen = seen.withColumn("of_host", F.xxhash64("host", "mark"))
     common = seen.select("of_host", "content").distinct().groupBy("of_host").agg(F.count("*").alias("n"))
     common = written(common.filter(F.col("n") >= LEAST_PAGES).select("of_host"), "site-elements")
     # Neighbouring pages are grouped, so that an element on all pages of a large host has few rows to join.
-    grouped = seen.groupBy("of_host", "mark", F.shiftright("row", GROUP_BITS).alias("_group")).agg(F.collect_list("row").alias("_rows"))
-    hits = grouped.join(common, "of_host").select(F.explode("_rows").alias("row"), "mark")
-    return hits.groupBy("row").agg(F.collect_list("mark").alias("template"))
+    grouped = seen.groupBy("of_host", "mark", F.shiftright("row", GROUP_BITS).alias("_group")).agg(F.collect_list("page").alias("_pages"))
+    hits = grouped.join(common, "of_host").select(F.explode("_pages").alias("page"), "mark")
+    return hits.groupBy("page").agg(F.collect_set("mark").alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -215,15 +275,12 @@ def extract(pages: DataFrame) -> DataFrame:
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for starts, blocks, places, marks, firsts, lasts, template in zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True):
-                known = frozenset(template or ())
-                gone = [(a, b) for mark, a, b in zip(marks, firsts, lasts, strict=True) if mark in known]
-                left = [x for x in zip(starts, blocks, places, strict=True) if not any(a <= x[0] < b for a, b in gone)]
-                found.append(main_part(left))
+            for html, template in zip(batch.column(2), batch.column(3).to_pylist(), strict=True):
+                page, known = Page(html.as_py() or ""), frozenset(template or ())
+                gone = [(first, last) for mark, first, last in page.elements if mark in known]
+                found.append(main_part([x for x in page.blocks if not any(first <= x[0] < last for first, last in gone)]))
             columns = [batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
-    parsed = parse(pages)
-    joined = parsed.join(templates(parsed), "row", "left")
-    joined = joined.select("page_id", "url", "starts", "texts", "places", "marks", "firsts", "lasts", "template")
+    joined = _keyed(pages).join(templates(parse(pages)), "page", "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(texts, "page_id long, url string, text string, n_chars long")

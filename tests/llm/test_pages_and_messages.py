@@ -55,6 +55,31 @@ def test_main_part_is_the_longest():
     assert site_templates.main_part(site_templates.Page(_page(headed)).blocks) == f"Headline\n\n{want}"
 
 
+def test_articles_in_frames_and_beside_long_text():
+    # Made-up pages.
+    story = "<p>The story of the page, told at some length.</p><p>It goes on.</p>"
+    want = "The story of the page, told at some length.\n\nIt goes on."
+    menu = "<nav>Menu</nav><div class='ad ad-300x250'>Buy this now</div>"
+    for body in (
+        f"<div class='layout with-sidebar'>{menu}<article>{story}</article><div class=sidebar>Links</div></div>",
+        f"<div class=sidebar-layout><div class='page-wrapper sidebar'>{menu}<article>{story}</article></div></div>",
+        f"<form action=/>{menu}<article>{story}</article></form>",
+        f"<form action=/>{menu}<div>{story}</div></form>",
+        f"<article>{story}</article><div>{'Words beside the only article. ' * 9}</div>",
+        f"<article>{story}</article><section id=comments><article class=comment>{'I do not agree. ' * 9}</article></section>",
+        f"<article>{story}</article><aside><article>{'Another story. ' * 9}</article></aside>",
+    ):
+        assert site_templates.main_part(site_templates.Page(_page(body)).blocks) == want, body
+    inner = "<h2 id='social-policy'>Policy</h2><section class='related-work'><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p></section>"
+    assert site_templates.main_part(site_templates.Page(_page(f"<article>{inner}</article>")).blocks) == "Policy\n\nLet x=2 hold."
+
+
+def test_deep_nesting_takes_linear_time():
+    n = 20_000
+    page = site_templates.Page("<div>" * n + "deep" + "</div>" * n)
+    assert page.blocks == [(n, "deep", 0)] and len(page.elements) == n
+
+
 def test_repeated_text_on_few_pages_of_a_large_host_goes(spark):
     rows = [(i, f"http://a.example/{i}", _page(("<div>Section news</div>" if i < 6 else "") + f"<div><p>Article number {i}.</p></div>"), "") for i in range(700)]
     got = {r.page_id: r.text for r in site_templates.extract(spark.createDataFrame(rows, PAGES)).collect()}
