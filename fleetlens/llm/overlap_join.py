@@ -31,14 +31,15 @@ from fleetlens.operators.graph import connected_components
 from fleetlens.session import written
 
 GROUPS = 32
-# Long sets, of at least as many shingles, have points of so many groups, a multiple of the above.
-FINE_GROUPS = 1024
+# Longer sets have twice as many groups, or four times and so on, for so many shingles in each at most.
+GROUP_SHINGLES = 8
 NODE = 32
 # Shingles that one side of a comparison task may hold (8 bytes each).
 LEAF_SHINGLES = 2_000_000
 FILTER_BITS = 1 << 22
 # Candidates that are compared at once by their points.
 ROOM = 1 << 15
+POINT = np.dtype("<u2")
 EMPTY = np.uint64(0x5BD1E9955BD1E995)
 
 
@@ -153,9 +154,9 @@ def _points(found: np.ndarray, groups: int = GROUPS) -> np.ndarray:
 
 def _alike(points: list[bytes]) -> np.ndarray:
     """Points of the same number of groups, the least that any of them has."""
-    counts = [np.frombuffer(point, "<i4") for point in points]
+    counts = [np.frombuffer(point, POINT) for point in points]
     groups = min(map(len, counts))
-    return np.array([count if len(count) == groups else count.reshape(-1, groups).sum(axis=0) for count in counts])
+    return np.array([count if len(count) == groups else count.reshape(-1, groups).sum(axis=0) for count in counts], np.int64)
 
 
 def _describer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -164,7 +165,10 @@ def _describer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             rows = []
             for text in _values(batch.column(1)):
                 found = shingles(text or b"", size)
-                points = _points(found, FINE_GROUPS if len(found) >= FINE_GROUPS else GROUPS).astype("<i4")
+                groups = GROUPS
+                while groups * GROUP_SHINGLES < len(found):
+                    groups *= 2
+                points = _points(found, groups).astype(POINT)
                 rows.append((len(found), *_mark(found), points.tobytes()) if len(found) else (0, None, None, None))
             counts, marks, classes, points = zip(*rows, strict=True) if rows else [()] * 4
             columns = [pa.array(counts, pa.int64()), pa.array(marks, pa.binary()), pa.array(classes, pa.int64()), pa.array(points, pa.binary())]
