@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import evictions, machines, models, resources, runs, workload
+from fleetlens.plans import evictions, machines, models, paths, resources, runs, workload
 from fleetlens.session import job_folder
 from fleetlens.sources import ingest
 from fleetlens.sources import lines as raw_lines
@@ -437,6 +437,21 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return runs.user_sessions(_je(spark, root))
 
 
+def job_stragglers(spark: SparkSession, root: str) -> DataFrame:
+    return runs.job_stragglers(_te(spark, root))
+
+
+def user_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Brings the written bill up to date and returns it; the same input leaves it as it is."""
+    out = job_folder(spark, "user_chargeback", root)
+    write_changed(runs.user_chargeback(_tu(spark, root), _je(spark, root), _te(spark, root)), out, "user_name", "day")
+    return read_latest(spark, out)
+
+
+def frequent_task_paths(spark: SparkSession, root: str) -> DataFrame:
+    return paths.frequent_task_paths(_te(spark, root))
+
+
 # Maintained tables and streams ----------------------------------------------------------------
 
 
@@ -473,6 +488,11 @@ def streaming_overcommit_alerts(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_overcommit_alerts(spark, streams.table_stream(spark, root, "task_events"), capacity, out)
 
 
+def streaming_unplaced_tasks(spark: SparkSession, root: str) -> DataFrame:
+    out = job_folder(spark, "streaming_unplaced_tasks", root)
+    return streams.stream_unplaced_tasks(spark, streams.table_stream(spark, root, "task_events"), out)
+
+
 def incremental_ingest_task_event_lines(spark: SparkSession, root: str) -> DataFrame:
     out = job_folder(spark, "incremental_ingest_task_event_lines", root)
     return ingest_stream.stream_ingest_lines(spark, streams.table_stream(spark, root, "task_event_lines"), out)

@@ -20,6 +20,7 @@ SECOND = 1_000_000
 DAY = 24 * HOUR
 ENDINGS = [EVICT, FAIL, FINISH, KILL, LOST]
 RUN_KEYS = [*TASK, "started_at"]
+RUN_VALUES = ["run_no", "ended_at", "ending", "machine_id", "scheduling_class", "priority", "cpu_request", "memory_request"]
 
 
 def _distinct_per_task(rows: DataFrame) -> DataFrame:
@@ -31,13 +32,11 @@ def _distinct_per_task(rows: DataFrame) -> DataFrame:
 # Runs and their usage
 
 
-def task_runs(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-    """Every run of every task with the usage samples that belong to it.
+def placed_runs(task_events: DataFrame) -> DataFrame:
+    """Every run of every task, from its start to its ending.
 
-    Identical rows count once. A run is a task's SCHEDULE rows of one time; of their values the least
-    machine and the greatest others hold. It ends at the task's earliest ending after its start and
-    not after its next run's start. A sample belongs to the latest run that started before the
-    sample's end, so no sample counts twice; samples before the first run belong to none.
+    A run is a task's SCHEDULE rows of one time; of their values the least machine and the greatest
+    others hold. It ends at the task's earliest ending after its start and not after its next run's start.
     """
     scheduled = F.col("event_type") == SCHEDULE
     attributes = [
@@ -59,9 +58,17 @@ def task_runs(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         }
     ).filter(F.col("started_at").isNotNull())
     ended = F.col("_next").isNull() | (F.col("_end.time") <= F.col("_next"))
-    values = ["run_no", "ended_at", "ending", "machine_id", "scheduling_class", "priority", "cpu_request", "memory_request"]
     runs = runs.withColumns({"ended_at": F.when(ended, F.col("_end.time")), "ending": F.when(ended, F.col("_end.event_type"))})
+    return runs.select(*RUN_KEYS, *RUN_VALUES)
+
 
+def task_runs(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Every run of every task with the usage samples that belong to it.
+
+    Identical rows count once. A sample belongs to the latest run that started before the sample's end,
+    so no sample counts twice; samples before the first run belong to none.
+    """
+    runs = placed_runs(task_events)
     # Samples that end when a run starts come before it.
     samples = _distinct_per_task(task_usage).select(
         *TASK,
@@ -71,7 +78,7 @@ def task_runs(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         (F.col("cpu_rate") * (F.col("end_time") - F.col("start_time")) / F.lit(float(SECOND))).alias("_cpu"),
         F.col("max_memory_usage").alias("_memory"),
     )
-    starts = runs.select(*TASK, F.col("started_at").alias("_at"), F.lit(1).alias("_order"), "started_at", F.struct(*values).alias("_run"))
+    starts = runs.select(*TASK, F.col("started_at").alias("_at"), F.lit(1).alias("_order"), "started_at", F.struct(*RUN_VALUES).alias("_run"))
     both = starts.unionByName(samples, allowMissingColumns=True)
     upto = Window.partitionBy(*TASK).orderBy("_at", "_order").rowsBetween(Window.unboundedPreceding, 0)
     given = both.withColumn("started_at", F.last("started_at", ignorenulls=True).over(upto)).filter(F.col("started_at").isNotNull())
@@ -82,7 +89,7 @@ def task_runs(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
         F.max("_memory").alias("max_memory"),
     )
     return found.select(
-        *TASK, "_run.run_no", "started_at", *(f"_run.{c}" for c in values[1:]), "n_samples", "cpu_seconds", "max_memory"
+        *TASK, "_run.run_no", "started_at", *(f"_run.{c}" for c in RUN_VALUES[1:]), "n_samples", "cpu_seconds", "max_memory"
     )
 
 
@@ -261,6 +268,24 @@ def request_right_sizing(job_events: DataFrame, task_events: DataFrame, task_usa
     )
 
 
+def job_stragglers(task_events: DataFrame, factor: float = 3) -> DataFrame:
+    """Finished runs that took over ``factor`` times (1 or more) their job's median, and how long each held it up.
+
+    Runs that started before the trace or ended after it have no known length and are left out. A job
+    is held up from the end of its last run that is no straggler.
+    """
+    finished = placed_runs(task_events).filter((F.col("ending") == FINISH) & in_trace("started_at") & in_trace("ended_at"))
+    finished = finished.select(*RUN_KEYS, "machine_id", "ended_at", (F.col("ended_at") - F.col("started_at")).alias("run_time"))
+    finished = written(finished, "finished-runs")
+    typical = ranked_percentile(finished, ["job_id"], "run_time", 50).withColumnRenamed("run_time", "typical_time")
+    judged = finished.join(typical, "job_id").withColumn("_slow", F.col("run_time") > F.lit(float(factor)) * F.col("typical_time"))
+    others = judged.filter("NOT _slow").groupBy("job_id").agg(F.max("ended_at").alias("_others"))
+    return judged.filter("_slow").join(others, "job_id").select(
+        *RUN_KEYS, "machine_id", "run_time", "typical_time", safe_ratio("run_time", "typical_time").alias("slowdown"),
+        F.greatest(F.col("ended_at") - F.col("_others"), F.lit(0)).alias("held_up"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Trouble before removals
 
@@ -373,3 +398,28 @@ def user_sessions(job_events: DataFrame, gap: int = 1800 * SECOND) -> DataFrame:
     return slices.groupBy("user_name", "_session").agg(
         F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_n").alias("n_jobs"), F.sum("_aborted").alias("n_aborted")
     ).drop("_session")
+
+
+def user_chargeback(task_usage: DataFrame, job_events: DataFrame, task_events: DataFrame) -> DataFrame:
+    """The bill: CPU and memory hours of each user's jobs per day, and with a NULL day over all days.
+
+    Identical samples count once, each wholly for the day it starts on. Jobs belong to their owner in
+    ``job_outcomes``, else to the least user name of their tasks, else to the NULL user, so that a
+    day's rows add up to all use of that day. Jobs are summed first and users second.
+    """
+
+    def hours(rate: str) -> Column:
+        return F.coalesce(F.sum(F.col(rate) * (F.col("end_time") - F.col("start_time")) / F.lit(float(HOUR))), F.lit(0.0))
+
+    day = F.floor(F.col("start_time") / F.lit(DAY)).cast("long").alias("day")
+    sums = ["cpu_hours", "memory_hours"]
+    jobs = _distinct_per_task(task_usage).groupBy("job_id", day).agg(hours("cpu_rate").alias(sums[0]), hours("memory_usage").alias(sums[1]))
+    jobs = jobs.withColumn("day", F.explode(F.array("day", F.lit(None)))).groupBy("job_id", "day").agg(*(F.sum(c).alias(c) for c in sums))
+
+    owners = job_outcomes(job_events).select("job_id", F.col("user_name").alias("_owner"))
+    runners = task_events.groupBy("job_id").agg(F.min("user_name").alias("_runner"))
+    owned = jobs.join(owners, "job_id", "left").join(runners, "job_id", "left")
+    bill = owned.groupBy(F.coalesce("_owner", "_runner").alias("user_name"), "day")
+    bill = written(bill.agg(F.count(F.lit(1)).alias("n_jobs"), *(F.sum(c).alias(c) for c in sums)), "user-bill")
+    total = bill.groupBy(F.col("day").alias("_day")).agg(F.sum("cpu_hours").alias("_all"))
+    return bill.join(total, F.col("day").eqNullSafe(F.col("_day"))).select(*bill.columns, safe_ratio("cpu_hours", "_all").alias("cpu_share"))

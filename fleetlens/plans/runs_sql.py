@@ -154,3 +154,28 @@ n AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_name ORDER BY t) AS sessio
 SELECT user_name, min(t) AS started_at, max(t) AS ended_at, count(*) AS n_jobs, count(*) FILTER (WHERE aborted) AS n_aborted
 FROM n GROUP BY user_name, session
 """
+
+JOB_STRAGGLERS = f"""
+WITH r AS (
+  SELECT *, ended_at - started_at AS run_time FROM ({TASK_RUNS}) WHERE ending = 4 AND started_at > 0 AND ended_at <> {MAX_TIME}),
+t AS (
+  SELECT job_id, run_time AS typical_time FROM r
+  QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY run_time) = (count(*) OVER (PARTITION BY job_id) + 1) // 2),
+s AS (SELECT *, run_time > 3 * typical_time AS slow FROM r JOIN t USING (job_id)),
+o AS (SELECT job_id, max(ended_at) AS others FROM s WHERE NOT slow GROUP BY job_id)
+SELECT job_id, task_index, started_at, machine_id, run_time, typical_time, run_time / typical_time AS slowdown,
+       greatest(ended_at - others, 0) AS held_up
+FROM s JOIN o USING (job_id) WHERE slow
+"""
+
+USER_CHARGEBACK = f"""
+WITH runners AS (SELECT job_id, min(user_name) AS runner FROM task_events GROUP BY job_id),
+b AS (
+  SELECT coalesce(user_name, runner) AS user_name, u.job_id, floor(start_time / 86400000000)::BIGINT AS day,
+         cpu_rate * (end_time - start_time) / 3600000000 AS cpu, memory_usage * (end_time - start_time) / 3600000000 AS memory
+  FROM (SELECT DISTINCT * FROM task_usage) u LEFT JOIN ({JOB_OUTCOMES}) USING (job_id) LEFT JOIN runners USING (job_id)),
+d AS (
+  SELECT user_name, day, count(DISTINCT job_id) AS n_jobs, coalesce(sum(cpu), 0) AS cpu_hours, coalesce(sum(memory), 0) AS memory_hours
+  FROM b GROUP BY GROUPING SETS ((user_name, day), (user_name)))
+SELECT *, cpu_hours / nullif(sum(cpu_hours) OVER (PARTITION BY day), 0) AS cpu_share FROM d
+"""

@@ -131,15 +131,17 @@ def run_update_stream(
     table_dir: str,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None] | None = None,
+    change: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Run a streaming aggregation in update mode until all available input is processed.
 
-    Every micro-batch's updated rows go to the change log; ``on_batch`` then gets those rows as
-    written, to derive more from them without recomputing the micro-batch. Progress and aggregation state live in ``checkpoint``, so a stopped job resumes
-    where it stopped.
+    Every micro-batch's updated rows, as ``change`` makes them, go to the change log; ``on_batch`` then
+    gets those rows as written, to derive more from them without recomputing the micro-batch. Progress
+    and aggregation state live in ``checkpoint``, so a stopped job resumes where it stopped.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = change(batch) if change else batch
         path = write_changes(batch, table_dir, batch_id)
         if on_batch is not None:
             on_batch(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)

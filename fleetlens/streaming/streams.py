@@ -2,20 +2,20 @@
 
 Sources are folders of Parquet files read as a stream; every job runs until all available input
 is processed (``availableNow``), so the same code serves a continuous deployment (run it on a
-schedule or with a processing-time trigger) and a one-off catch-up. State has no watermark, since
-late rows must still update their window; the state of each job is keyed by entities whose number
-grows with the trace (tasks, machine-hours), not by rows.
+schedule or with a processing-time trigger) and a one-off catch-up. Unless a job says otherwise, its
+state has no watermark, since late rows must still update their window, and is keyed by entities whose
+number grows with the trace (tasks, machine-hours), not by rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from fleetlens.functions.columns import exceeds_capacity, hour_of, in_trace, is_peak, safe_ratio
 from fleetlens.operators.joins import join_on
-from fleetlens.schemas import EVICT, KILL, SCHEDULE, TABLES, TASK
+from fleetlens.schemas import AFTER_TRACE, EVICT, HOUR, KILL, SCHEDULE, SUBMIT, TABLES, TASK
 from fleetlens.streaming.changelog import (
     current_rows,
     is_directory,
@@ -188,3 +188,62 @@ def first_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The alert table: one row per machine, as it stood when first over capacity."""
     return read_changes(spark, f"{table_dir}/alerts", ALERT_SCHEMA)
 
+
+# ---------------------------------------------------------------------------------------------
+# Tasks that wait for a machine
+
+WAITING_KEYS = [*TASK, "since"]
+WAITING = _schema(("submitted_at", LongType()), ("scheduling_class", IntegerType()), ("priority", IntegerType()))
+UNPLACED_SCHEMA = _schema(
+    ("job_id", LongType()),
+    ("task_index", IntegerType()),
+    ("since", LongType()),
+    ("newest", LongType()),
+    ("waiting", ArrayType(WAITING)),
+)
+
+
+def stream_unplaced_tasks(
+    spark: SparkSession, events: DataFrame, table_dir: str, limit: int = HOUR, lateness: int = 2400 * HOUR
+) -> DataFrame:
+    """Alert on submissions of tasks that no SCHEDULE followed within ``limit`` microseconds.
+
+    The state holds each task's submissions and placements in windows of twice the limit, one
+    starting every ``limit``: whatever may place a submission of a window's first half is in that
+    window. A window's state is dropped once it ended ``lateness`` microseconds before the newest time;
+    until then a late SCHEDULE withdraws the alert. Change both only together with ``table_dir``.
+    """
+    kind = F.col("event_type")
+    counts = kind.isin(SUBMIT, SCHEDULE)
+    event = F.struct("time", "event_type", *(F.when(kind == SUBMIT, F.col(c)).alias(c) for c in ("scheduling_class", "priority")))
+    slices = F.window("_at", f"{2 * limit} microseconds", f"{limit} microseconds")
+    # All other events share a key, as they only tell how far the log has come.
+    updates = (
+        events.filter(F.col("time") != AFTER_TRACE)
+        .withColumn("_at", F.timestamp_micros("time"))
+        .withWatermark("_at", f"{lateness} microseconds")
+        .groupBy(slices.alias("_slice"), *(F.when(counts, F.col(c)).alias(c) for c in TASK))
+        .agg(F.max("time").alias("newest"), F.collect_set(F.when(counts, event)).alias("_events"))
+        .select(*TASK, F.unix_micros("_slice.start").alias("since"), "newest", "_events")
+    )
+
+    def waiting(batch: DataFrame) -> DataFrame:
+        rows = batch.select(*WAITING_KEYS, "newest", F.explode_outer("_events").alias("_event")).select(*WAITING_KEYS, "newest", "_event.*")
+        within = Window.partitionBy(*WAITING_KEYS).orderBy("time").rangeBetween(0, limit)
+        placed = F.max(F.col("event_type") == SCHEDULE).over(within)
+        unplaced = (F.col("event_type") == SUBMIT) & (F.col("time") < F.col("since") + limit) & ~placed
+        # Keys without an alert are written too: they withdraw earlier ones.
+        times = rows.withColumn("submitted_at", F.when(unplaced, F.col("time"))).groupBy(*WAITING_KEYS, "newest", "submitted_at")
+        times = times.agg(F.max("scheduling_class").alias("scheduling_class"), F.max("priority").alias("priority"))
+        alert = F.when(F.col("submitted_at").isNotNull(), F.struct(*WAITING.names))
+        return times.groupBy(*WAITING_KEYS, "newest").agg(F.collect_list(alert).alias("waiting"))
+
+    run_update_stream(updates, table_dir, f"{table_dir}/_checkpoint", change=waiting)
+    return unplaced_tasks(spark, table_dir, limit)
+
+
+def unplaced_tasks(spark: SparkSession, table_dir: str, limit: int = HOUR) -> DataFrame:
+    """The alerts of :func:`stream_unplaced_tasks` as they stand, without submissions too new to judge."""
+    newest = read_changes(spark, table_dir, UNPLACED_SCHEMA).agg(F.max("newest")).scalar()
+    alerts = current_rows(spark, table_dir, UNPLACED_SCHEMA, WAITING_KEYS).select(*TASK, F.explode("waiting").alias("_alert"))
+    return alerts.select(*TASK, "_alert.*").filter(F.col("submitted_at") <= newest - limit)

@@ -56,6 +56,17 @@ SELECT machine_id, cpu_sum, memory_sum, cpus, memory FROM s JOIN c USING (machin
 WHERE coalesce(cpu_sum > cpus, false) OR coalesce(memory_sum > memory, false)
 """
 
+STREAMING_UNPLACED_TASKS = f"""
+WITH s AS (
+  SELECT job_id, task_index, time AS submitted_at, max(scheduling_class) AS scheduling_class, max(priority) AS priority
+  FROM task_events WHERE event_type = 0 GROUP BY ALL)
+SELECT * FROM s
+WHERE submitted_at <= (SELECT max(time) FROM task_events WHERE time <> {MAX_TIME}) - 3600000000
+  AND NOT EXISTS (
+    SELECT 1 FROM task_events e WHERE e.job_id = s.job_id AND e.task_index = s.task_index AND event_type = 1
+      AND time >= submitted_at AND time - 3600000000 <= submitted_at)
+"""
+
 INCREMENTAL_INGEST_TASK_EVENT_LINES = INGEST_TASK_EVENT_LINES
 
 MACHINE_CAPACITY_HISTORY = _HISTORY

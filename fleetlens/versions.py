@@ -71,10 +71,10 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_changed(df: DataFrame, table_dir: str, key: str) -> str:
+def write_changed(df: DataFrame, table_dir: str, *key: str) -> str:
     """Write ``df`` as a new version unless the newest one holds the same rows; return the path that does.
 
-    ``key`` names a column without repeats. Doubles that differ only by the order in which they were
+    ``key`` names columns that together have no repeats. Doubles that differ only by the order in which they were
     summed are the same.
     """
     spark = df.sparkSession
@@ -91,6 +91,7 @@ def write_changed(df: DataFrame, table_dir: str, key: str) -> str:
     either = F.lit(False)
     for name, kind in df.dtypes:
         either |= differs(name, kind)
-    if new.join(old, F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")), "full").filter(either).isEmpty():
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in key]
+    if new.join(old, same, "full").filter(either).isEmpty():
         return known
     return write_version(new, table_dir)

@@ -11,12 +11,14 @@ from compare import assert_same_rows, duckdb_rows
 from fleetlens import jobs
 from fleetlens.plans import runs, runs_sql
 from fleetlens.schemas import AFTER_TRACE, TABLES
+from fleetlens.sources.tables import read_table
 from fleetlens.versions import latest_committed, subfolders, write_changed
 
 MINUTE = 60_000_000
 NAMES = [
     "task_runs", "cpu_time_by_ending", "machine_overcommitted_time", "interference_suspects",
     "request_right_sizing", "machine_failure_precursors", "daily_cluster_report", "user_sessions",
+    "job_stragglers", "user_chargeback",
 ]
 
 
@@ -31,7 +33,7 @@ def _rows(rng: random.Random, table: str, n: int):
         row = dict.fromkeys(TABLES[table].names)
         if table == "task_usage":
             row |= {"start_time": start, "end_time": start + rng.choice([0, 1, 5, 5, 5, 600]) * MINUTE}
-            row |= {c: share() for c in ("cpu_rate", "max_cpu_rate", "max_memory_usage", "disk_usage", "cycles_per_instruction")}
+            row |= {c: share() for c in ("cpu_rate", "memory_usage", "max_cpu_rate", "max_memory_usage", "disk_usage", "cycles_per_instruction")}
             row["cycles_per_instruction"] = rng.choice([None, 1.0, 1.0, 1.0, 1.0, 2.0, 9.0])
         else:
             row["time"] = rng.choice([0, AFTER_TRACE]) if rng.random() < 0.05 else start
@@ -46,6 +48,7 @@ def _rows(rng: random.Random, table: str, n: int):
             row["task_index"] = rng.randrange(3)
         if table == "task_events":
             row |= {"cpu_request": share(), "memory_request": share(), "scheduling_class": rng.choice([None, 0, 1]), "priority": rng.choice([None, 0, 9])}
+            row["user_name"] = rng.choice([None, "w", "x"])
         if table != "job_events":
             row["machine_id"] = None if table == "task_events" and rng.random() < 0.2 else rng.randrange(5)
         yield tuple(row.values())
@@ -75,6 +78,13 @@ def test_all_usage_of_runs_is_counted_by_ending(spark, sf001):
     assert total[0] == pytest.approx(found.groupBy().sum("cpu_seconds").first()[0]) and total[1] == found.count()
 
 
+def test_bill_adds_up_to_all_use(spark, sf001):
+    bill = jobs.user_chargeback(spark, sf001)
+    used = read_table(spark, sf001, "task_usage").distinct().selectExpr("sum(cpu_rate * (end_time - start_time)) / 3.6e9").first()[0]
+    days, whole = (bill.filter(f"day IS {which} NULL").groupBy().sum("cpu_hours", "cpu_share").first() for which in ("NOT", ""))
+    assert days[0] == pytest.approx(used) and whole[0] == pytest.approx(used) and whole[1] == pytest.approx(1)
+
+
 def test_report_is_rewritten_only_when_rows_change(spark, tmp_path):
     folder = str(tmp_path / "report")
     rows = spark.createDataFrame([(0, 0.3, None), (1, None, 2)], "day long, used double, n long")

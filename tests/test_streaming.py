@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from fleetlens.plans.machines import machine_current_capacity
+from fleetlens.schemas import AFTER_TRACE, TASK_EVENTS
 from fleetlens.sources.lines_sql import INGEST_TASK_EVENT_LINES, QUARANTINE_TASK_EVENT_LINES
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import capacity_history, ingest_stream, streams, task_state
@@ -109,6 +110,36 @@ def test_overcommit_alerts_once_per_machine(spark, sf001, fresh):
     assert alerts.count() == alerts.select("machine_id").distinct().count() == len(want)
 
 
+def test_unplaced_tasks_survive_restart(spark, sf001, fresh):
+    te = read_table(spark, sf001, "task_events")
+    got, pattern = _stream_in_two_runs(
+        spark, fresh, "task_events", _parts(te, 4), lambda s, out: streams.stream_unplaced_tasks(spark, s, out)
+    )
+    cols, want = _duck(streams_sql.STREAMING_UNPLACED_TASKS, {"task_events": pattern})
+    assert got.columns == cols and want
+    assert_same_rows(got.collect(), want)
+
+
+def test_late_placement_withdraws_an_alert_and_old_state_is_dropped(spark, fresh):
+    hour, src, out = 3_600_000_000, os.path.join(fresh, "src"), os.path.join(fresh, "out")
+    os.makedirs(src)
+
+    def alerts(name, *rows):
+        full = [tuple({"time": t, "job_id": j, "task_index": 0, "event_type": e}.get(c) for c in TASK_EVENTS.names) for t, j, e in rows]
+        _write_file(spark.createDataFrame(full, TASK_EVENTS), os.path.join(src, f"{name}.parquet"))
+        found = streams.stream_unplaced_tasks(spark, streams.read_stream(spark, src, "task_events"), out, lateness=10 * hour)
+        return sorted((row.job_id, row.submitted_at) for row in found.collect())
+
+    # Job 2 is placed just in time, 3 just too late, and 4 cannot be judged yet.
+    first = alerts("a", (hour, 1, 0), (hour - 1, 2, 0), (2 * hour - 1, 2, 1), (5, 3, 0), (hour + 6, 3, 1), (2 * hour + 1, 4, 0), (3 * hour, 9, 8))
+    assert first == [(1, hour), (3, 5)]
+    assert alerts("b", (2 * hour, 1, 1), (3 * hour + 1, 9, 4), (AFTER_TRACE, 9, 0)) == [(3, 5), (4, 2 * hour + 1)]
+    assert alerts("c", (100 * hour, 5, 1)) == [(3, 5), (4, 2 * hour + 1)]
+    # All windows but those of the newest hours are gone.
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    assert state.count() == 2
+
+
 def test_task_state_merges_any_split_and_remerge_is_noop(spark, sf001, fresh):
     te = read_table(spark, sf001, "task_events")
     parts = _parts(te, 3)
