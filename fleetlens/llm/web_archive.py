@@ -26,7 +26,7 @@ from fleetlens.session import work_root, written
 
 LEAST_SHARED = 100
 BLOCK_LINES = 2048
-# Records of one archive that lie within this many bytes are read by one task.
+# Compressed bytes of archives that one task reads, about.
 READ_BYTES = 64 << 20
 
 ENTRY = "key string, page_id long, archive string, offset long, length long"
@@ -43,10 +43,14 @@ def sort_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _text(value: object) -> str:
+    return "" if value is None else str(value)
+
+
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     head = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:capture:{page_id}>", f"WARC-Date: {date}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:capture:{_text(page_id)}>", f"WARC-Date: {date}",
         f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Payload-Digest: sha256:{digest}",
         f"Payload-Length: {len(payload)}",
     ]
@@ -65,7 +69,8 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
     def number(name: str) -> int | None:
-        return int(fields[name].removeprefix("<urn:capture:").removesuffix(">")) if name in fields else None
+        digits = fields.get(name, "").removeprefix("<urn:capture:").removesuffix(">")
+        return int(digits) if digits else None
 
     found = {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"]}
     if fields["WARC-Type"] == "revisit":
@@ -81,7 +86,8 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
 
     ``pages`` has ``page_id``, ``url`` and ``html`` (null counts as empty); ``date`` is the capture
     date of all. Of pages with equal payloads of at least 100 bytes, the one with the least
-    ``page_id`` is a response and the others revisit it. Every task attempt writes an archive of its
+    ``page_id`` is a response and the others revisit it. A null ``page_id`` stays null; such a page may
+    revisit another but none revisits it. Every task attempt writes an archive of its
     own below the shared work folder; only archives of finished tasks get into the index, whose rows
     are blocks with ``first_key``, ``last_key``, ``n`` and the compressed ``block``.
     """
@@ -91,7 +97,7 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     shared = captures.filter(F.octet_length("html") >= LEAST_SHARED).groupBy("digest")
     shared = shared.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     captures = captures.join(written(shared, "shared-payloads"), "digest", "left")
-    captures = captures.select("page_id", "url", "html", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("first"))
+    captures = captures.select("page_id", "url", "html", "digest", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("first"))
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(folder)
@@ -127,7 +133,7 @@ def build_index(entries: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_LINES):
                 part = batch.slice(start, BLOCK_LINES)
-                lines = ["\t".join(map(str, row)) for row in zip(*(_each(c) for c in part.columns), strict=True)]
+                lines = ["\t".join(map(_text, row)) for row in zip(*(_each(c) for c in part.columns), strict=True)]
                 keys = part.column(0)
                 columns = [[keys[0].as_py()], [keys[-1].as_py()], [len(lines)], [zlib.compress("\n".join(lines).encode())]]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["first_key", "last_key", "n", "block"])
@@ -144,7 +150,7 @@ def _lines(block: bytes) -> list[str]:
 
 def _fields(line: str) -> tuple:
     key, page_id, archive, offset, length = line.split("\t")
-    return key, int(page_id), archive, int(offset), int(length)
+    return key, int(page_id) if page_id else None, archive, int(offset), int(length)
 
 
 def captures(index: DataFrame, urls: list[str] | None = None) -> DataFrame:
@@ -192,6 +198,9 @@ def read_records(entries: DataFrame) -> DataFrame:
                     rows.append(parse_record(source.read_at(length, offset)))
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    near = F.floor(F.col("offset") / READ_BYTES)
-    ordered = entries.select("archive", "offset", "length").repartition("archive", near).sortWithinPartitions("archive", "offset")
+    # Entries are small beside the records they lead to, so the number of tasks follows from the latter.
+    size = entries.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(entries.sparkSession.sparkContext.defaultParallelism, 1 + size // READ_BYTES)
+    near = F.floor(F.col("offset") / (READ_BYTES // 16))
+    ordered = entries.select("archive", "offset", "length").repartition(n_tasks, "archive", near).sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(read, RECORD)

@@ -102,6 +102,16 @@ def test_archives_round_trip(spark):
     assert [r.page_id for r in found] == [5]
 
 
+def test_archived_pages_without_an_id(spark):
+    rows = [(None, None, "y" * 200), (4, "http://a.example", "y" * 200), (None, "http://a.example", "z" * 200), (None, None, "z" * 200)]
+    index = web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    records = web_archive.read_records(web_archive.captures(index))
+    got = sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in records.collect())
+    assert got == [(0, "response", 0), (0, "response", 0), (0, "revisit", 4), (4, "response", 0)]
+    assert records.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert web_archive.read_records(web_archive.captures(index.limit(0))).count() == 0
+
+
 def test_grades_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = spark.read.parquet(f"{root}/documents.parquet").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
