@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import written
+
 WINDOW = 8
 LEAST_WORDS = 5
 # Words of an item's windows that must be there for it to count as leaked.
@@ -223,18 +225,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     no row. Items made mostly of numbers, units and names are found only with the same values, and
     items of fewer than five words only where they stand by themselves. Texts without words match
     nothing; repeated documents and items each count. Every document is searched for every item: the benchmark is
-    read in blocks of bounded size, with one pass over the documents for each.
+    read in blocks of bounded size, one at a time, and what a pass over the documents finds is written.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text")).filter("text IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + total // PASS_CHARS
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    passes = [_search(docs, [tuple(row) for row in items.filter(block == k).collect()]) for k in range(n_blocks)]
-    return reduce(DataFrame.unionByName, passes)
+    return reduce(DataFrame.unionByName, [_search(docs, items.filter(block == k)) for k in range(n_blocks)])
 
 
-def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in items.collect()])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(shared.value)
@@ -247,4 +248,6 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
             schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("share", pa.float64()), ("same_values", pa.bool_())])
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(search, LEAK)
+    found = written(docs.select("doc_id", "text").mapInArrow(search, LEAK), "benchmark-leaks")
+    shared.destroy()
+    return found

@@ -53,7 +53,7 @@ def test_links_between_two_leaves():
     assert all(i % 2 != j % 2 for i, j in across)
 
 
-def test_leaks(spark):
+def test_leaks(spark, monkeypatch):
     # Made-up questions.
     item = "A train leaves Paris at 9 and drives 120 km to Lyon, then 120 km back to Paris. How long does it take the driver?"
     changed = item.replace("Paris", "Madrid").replace("Lyon", "Toledo").replace("120", "75")
@@ -67,6 +67,9 @@ def test_leaks(spark):
     index = benchmark_leaks.Index([(7, item)])
     assert index.search(mixed) == [] or index.search(mixed)[0][1] < index.search(changed)[0][1]
     assert benchmark_leaks.leaks(docs, items.limit(0)).count() == 0
+    # Each item in a pass of its own, or nearly.
+    monkeypatch.setattr(benchmark_leaks, "PASS_CHARS", 30)
+    assert {(r.doc_id, r.item_id): r.same_values for r in benchmark_leaks.leaks(docs, items).collect()} == got
 
 
 def test_items_of_numbers_and_short_items_leak_as_they_are():
