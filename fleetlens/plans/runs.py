request_right_sizing: free usage samples of repeats once

Symptom: request_right_sizing moved seven times its input through shuffles: 577 MB written and 645 MB read for 0.08 GB of tables.
Evidence: Task usage was shuffled with all its columns to drop repeated rows (160 MB) and then joined to job names (31 MB), once for the percentiles and once more for the counts of jobs and samples.
Fix: The named samples, with the three columns that are needed, are written once and read by both.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 768 -> 514 s, shuffle 6.49 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 739 -> 336 MB; at 6 GB of input CPU 3032 -> 1738 s, shuffle 40.57 -> 15.95 GB, spill 2.33 -> 0.14 GB, read 9.40 -> 10.43 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 1279 -> 671 MB; with hot keys, at 1 GB of input CPU 646 -> 590 s, shuffle 6.14 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.52 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -250,6 +250,7 @@ def request_right_sizing(job_events: DataFrame, task_events: DataFrame, task_usa
     """
     names = job_events.groupBy("job_id").agg(F.min("logical_job_name").alias("logical_job_name")).filter("logical_job_name IS NOT NULL")
     usage = _distinct_per_task(task_usage).select("job_id", "max_cpu_rate", "max_memory_usage").join(names, "job_id")
+    usage = written(usage, "named-usage")  # counts and percentiles both read it
     # Jobs are counted first and names second, so that a large job is combined where its rows are.
     used = usage.groupBy("logical_job_name", "job_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("logical_job_name")
     used = used.agg(F.count(F.lit(1)).alias("n_jobs"), F.sum("_n").alias("n_samples"))

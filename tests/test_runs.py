@@ -72,6 +72,15 @@ def test_random_trace_matches_reference_sql(spark, random_trace, name):
     assert_same_rows(found.collect(), want)
 
 
+@pytest.mark.parametrize("name", ["request_right_sizing"])
+def test_usage_is_read_and_freed_of_repeats_once(spark, random_trace, monkeypatch, name):
+    planned, write = [], runs.written
+    monkeypatch.setattr(runs, "written", lambda df, label: planned.append(df) or write(df, label))
+    planned.append(getattr(jobs, name)(spark, random_trace))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in planned]
+    assert sum(plan.count("Relation [start_time") for plan in plans) == 1
+
+
 def test_all_usage_of_runs_is_counted_by_ending(spark, sf001):
     found = jobs.task_runs(spark, sf001)
     total = runs.cpu_time_by_ending(found).groupBy().sum("cpu_seconds", "n_runs").first()
