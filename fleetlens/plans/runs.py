request_right_sizing: shuffle the values of a percentile once

Symptom: request_right_sizing still moved five times its input through shuffles: 415 MB written and 480 MB read for 0.08 GB of tables.
Evidence: 190 MB of that were the peaks of all job names, shuffled once to count equal values, again to deal them into ordered ranges and a third time to look into one range of each name. Only names with very many samples need ranges; for the others one task ranks the whole name.
Fix: ranked_percentile ranks groups of up to 100,000 values after one shuffle and keeps the ranges for larger groups. Their list has at most one row per 100,000 values, and its measured size decides how it is joined. Peaks are written with one row per resource, so that they are laid out once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 768 -> 514 s, shuffle 6.49 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 739 -> 336 MB; at 6 GB of input CPU 3032 -> 1738 s, shuffle 40.57 -> 15.95 GB, spill 2.33 -> 0.14 GB, read 9.40 -> 10.43 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 1279 -> 671 MB; with hot keys, at 1 GB of input CPU 646 -> 590 s, shuffle 6.14 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.52 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -223,18 +223,40 @@ def interference_suspects(task_usage: DataFrame, k: float = 2, width: int = 300
 # What recurring jobs need
 
 
-def ranked_percentile(df: DataFrame, group: list[str], value: str, percent: int) -> DataFrame:
+def ranked_percentile(df: DataFrame, group: list[str], value: str, percent: int, most: int = 100_000) -> DataFrame:
     """Nearest-rank percentile of any sortable column per group, exactly; NULLs do not count.
 
+    A group of up to ``most`` values is ranked in one task, after a single shuffle. Larger groups are
+    ranked in ranges, so that no task sorts a whole one. There is at most one of them for every ``most``
+    rows, so the written list of them is small. ``df`` is read several times and should be a written table.
+    """
+    known = df.dropna(subset=group).filter(F.col(value).isNotNull()).select(*group, value)
+    large = known.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > most).select(*group)
+    large = written(large, "large-groups")
+    whole = Window.partitionBy(*group)
+    ranked = known.join(large, group, "left_anti").withColumns(
+        {"_k": F.row_number().over(whole.orderBy(value)), "_all": F.count(F.lit(1)).over(whole)}
+    )
+    ranked = ranked.filter(F.col("_k") == _nearest_rank(percent)).select(*group, value)
+    return ranked.unionByName(_ranged_percentile(known.join(large, group, "left_semi"), group, value, percent))
+
+
+def _nearest_rank(percent: int) -> Column:
+    return F.expr(f"(_all * {int(percent)} + 99) div 100")
+
+
+def _ranged_percentile(known: DataFrame, group: list[str], value: str, percent: int) -> DataFrame:
+    """The percentile of groups too large for one task.
+
     Distinct values are counted, dealt into ordered ranges and written. Sizes of ranges tell which
-    one holds the wanted rank, and only that one is looked into, so no task sorts a whole group.
+    one holds the wanted rank, and only that one is looked into.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = known.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     counts = written(counts.repartitionByRange(*group, value).withColumn("_range", F.spark_partition_id()), "ranged-values")
     ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
     sizes = counts.groupBy(*group, "_range").agg(F.sum("_n").alias("_in"))
     sizes = sizes.withColumns({"_upto": F.sum("_in").over(ranges), "_all": F.sum("_in").over(Window.partitionBy(*group))})
-    wanted = F.expr(f"(_all * {int(percent)} + 99) div 100")
+    wanted = _nearest_rank(percent)
     hit = sizes.filter((F.col("_upto") >= wanted) & (F.col("_upto") - F.col("_in") < wanted))
     hit = hit.select(*group, "_range", (wanted - F.col("_upto") + F.col("_in")).alias("_rank"))
     inside = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -250,15 +272,16 @@ def request_right_sizing(job_events: DataFrame, task_events: DataFrame, task_usa
     """
     names = job_events.groupBy("job_id").agg(F.min("logical_job_name").alias("logical_job_name")).filter("logical_job_name IS NOT NULL")
     usage = _distinct_per_task(task_usage).select("job_id", "max_cpu_rate", "max_memory_usage").join(names, "job_id")
-    usage = written(usage, "named-usage")  # counts and percentiles both read it
+    # Every sample has a row for each resource. Counts and percentiles both read them.
+    resources = F.create_map(F.lit("cpu"), "max_cpu_rate", F.lit("memory"), "max_memory_usage")
+    peaks = written(usage.select("logical_job_name", "job_id", F.explode(resources).alias("_of", "_peak")), "named-peaks")
     # Jobs are counted first and names second, so that a large job is combined where its rows are.
-    used = usage.groupBy("logical_job_name", "job_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("logical_job_name")
+    used = peaks.filter("_of = 'cpu'").groupBy("logical_job_name", "job_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("logical_job_name")
     used = used.agg(F.count(F.lit(1)).alias("n_jobs"), F.sum("_n").alias("n_samples"))
     requested = _distinct_per_task(task_events.filter(F.col("event_type") == SCHEDULE)).select("job_id", "cpu_request", "memory_request")
     requested = requested.join(names, "job_id").groupBy("logical_job_name").agg(
         F.avg("cpu_request").alias("cpu_request"), F.avg("memory_request").alias("memory_request")
     )
-    peaks = usage.select("logical_job_name", F.explode(F.create_map(F.lit("cpu"), "max_cpu_rate", F.lit("memory"), "max_memory_usage")).alias("_of", "_peak"))
     need = ranked_percentile(peaks, ["logical_job_name", "_of"], "_peak", p).groupBy("logical_job_name").agg(
         *(F.max(F.when(F.col("_of") == of, F.col("_peak"))).alias(f"{of}_need") for of in ("cpu", "memory"))
     )

@@ -81,6 +81,17 @@ def test_usage_is_read_and_freed_of_repeats_once(spark, random_trace, monkeypatc
     assert sum(plan.count("Relation [start_time") for plan in plans) == 1
 
 
+def test_only_large_groups_are_dealt_into_ranges_for_percentiles(spark, monkeypatch):
+    values = {"small": [3.0, 1.0, None, 2.0], "large": [*map(float, range(40)), 39.0, None], None: [5.0], "none": [None]}
+    df = spark.createDataFrame([(g, v) for g, of in values.items() for v in of], "g string, v double")
+    kept, write = {}, runs.written
+    monkeypatch.setattr(runs, "written", lambda df, label: kept.setdefault(label, []).append(write(df, label)) or kept[label][-1])
+    for percent, small, large in ((50, 2.0, 20.0), (95, 3.0, 38.0), (100, 3.0, 39.0)):
+        found = runs.ranked_percentile(df, ["g"], "v", percent, most=10)
+        assert {tuple(row) for row in found.collect()} == {("small", small), ("large", large)}
+    assert {row.g for table in kept["ranged-values"] for row in table.collect()} == {"large"}
+
+
 def test_all_usage_of_runs_is_counted_by_ending(spark, sf001):
     found = jobs.task_runs(spark, sf001)
     total = runs.cpu_time_by_ending(found).groupBy().sum("cpu_seconds", "n_runs").first()
