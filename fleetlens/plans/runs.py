interference_suspects: free usage samples of repeats once

Symptom: interference_suspects moved nine times its input through shuffles: 543 MB written and read for 0.06 GB of usage samples.
Evidence: Task usage was shuffled with all its columns to drop repeated rows three times (123, 160 and 160 MB): for the usual cycles per instruction of jobs, for the samples compared with them and for the neighbours.
Fix: Samples without repeats are written once, with the seven columns that are needed, and all three steps read them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 567 -> 399 s, shuffle 5.53 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.07 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 370 -> 336 MB; at 6 GB of input CPU 1844 -> 1317 s, shuffle 33.32 -> 16.13 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 6.62 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 567 -> 422 s, shuffle 5.59 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.09 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 371 -> 336 MB.

@@ -193,7 +193,7 @@ def interference_suspects(task_usage: DataFrame, k: float = 2, width: int = 300
     its overlap begins.
     """
     usage = _distinct_per_task(task_usage).withColumnRenamed("cycles_per_instruction", "cpi")
-    usage = usage.select(*TASK, "machine_id", "start_time", "end_time", "cpu_rate", "cpi")
+    usage = written(usage.select(*TASK, "machine_id", "start_time", "end_time", "cpu_rate", "cpi"), "distinct-samples")
     usual = usage.groupBy("job_id").agg(F.avg("cpi").alias("_mean"), F.stddev_pop("cpi").alias("_deviation"), F.min("cpi").alias("_least"))
     slowed = usage.join(usual, "job_id").filter((F.col("cpi") > F.col("_mean") + F.lit(float(k)) * F.col("_deviation")) & (F.col("cpi") > F.col("_least")))
     slowed = slowed.select(*TASK, "machine_id", "start_time", "end_time", "cpi", safe_ratio("cpi", "_mean").alias("slowdown"))

@@ -72,7 +72,7 @@ def test_random_trace_matches_reference_sql(spark, random_trace, name):
     assert_same_rows(found.collect(), want)
 
 
-@pytest.mark.parametrize("name", ["request_right_sizing"])
+@pytest.mark.parametrize("name", ["request_right_sizing", "interference_suspects"])
 def test_usage_is_read_and_freed_of_repeats_once(spark, random_trace, monkeypatch, name):
     planned, write = [], runs.written
     monkeypatch.setattr(runs, "written", lambda df, label: planned.append(df) or write(df, label))
