machine_overcommitted_time: shuffle the changes on machines once

Symptom: machine_overcommitted_time moved five times its input through shuffles: 345 MB written and 380 MB read for 0.07 GB of tables.
Evidence: 129 MB of that came from the sweep over machines. Starts and ends of runs were summed twice, once for the hours and once for the moments in them, each with two shuffles, and all states were shuffled again to find the first capacity of their machine.
Fix: Changes are placed by machine and hour once, which serves both sums, and carry plain requests until they are there. The first capacity joins the hours, which are grouped by machine anyway.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 654 -> 677 s, shuffle 3.59 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 459 -> 346 MB; at 6 GB of input CPU 2224 -> 2138 s, shuffle 21.56 -> 14.40 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 808 -> 713 MB; with hot keys, at 1 GB of input CPU 5052 -> 5298 s, shuffle 3.53 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 1921 -> 2228 s, peak JVM execution memory of a task 409 -> 395 MB.

@@ -130,32 +130,30 @@ def machine_overcommitted_time(runs: DataFrame, task_events: DataFrame, machine_
     first = history.groupBy("machine_id").agg(F.min(F.struct("valid_from", "cpus", "memory")).alias("_first"))
     listed = held.select("machine_id").distinct().join(first, "machine_id")
 
-    def change(df: DataFrame, time: str, sign: int) -> DataFrame:
-        return df.select(
-            "machine_id",
-            F.col(time).alias("time"),
-            F.lit(sign).cast("long").alias("n"),
-            (sign * _exact("cpu_request")).alias("cpu"),
-            (sign * _exact("memory_request")).alias("memory"),
-        )
-
     lasting = held.filter(F.col("_stop") > F.col("started_at"))
+    turns = F.explode(F.create_map("started_at", F.lit(1), "_stop", F.lit(-1))).alias("time", "n")
     capacity = history.select("machine_id", F.col("valid_from").alias("time"), F.struct("valid_from", "cpus", "memory").alias("_capacity"))
-    changes = change(lasting, "started_at", 1).unionByName(change(lasting, "_stop", -1)).unionByName(capacity, allowMissingColumns=True)
-    sums = ["n", "cpu", "memory"]
+    changes = lasting.select("machine_id", "cpu_request", "memory_request", turns).unionByName(capacity, allowMissingColumns=True)
+    # Changes are placed by machine and hour once, for the sums of hours and for the moments inside them.
+    changes = changes.withColumn("_hour", hour_of("time")).filter("machine_id IS NOT NULL AND _hour IS NOT NULL").repartition("machine_id", "_hour")
+
+    def turned(c: str) -> Column:
+        return F.when(F.col("n") > 0, _exact(c)).otherwise(-_exact(c))
+
+    sums = {"n": F.col("n"), "cpu": turned("cpu_request"), "memory": turned("memory_request")}
 
-    def summed(*keys: str) -> list[Column]:
-        return [*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums), F.max("_capacity").alias("_capacity")]
+    def summed(values: dict[str, Column]) -> list[Column]:
+        return [*(F.coalesce(F.sum(value), F.lit(0)).alias(c) for c, value in values.items()), F.max("_capacity").alias("_capacity")]
 
-    moments = changes.groupBy("machine_id", "time").agg(*summed()).withColumn("_hour", hour_of("time"))
+    moments = changes.groupBy("machine_id", "_hour", "time").agg(*summed(sums))
     # State at the start of each hour, then at each moment of it.
     earlier = Window.partitionBy("machine_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = moments.groupBy("machine_id", "_hour").agg(*summed())
+    hours = moments.groupBy("machine_id", "_hour").agg(*summed({c: F.col(c) for c in sums})).join(listed, "machine_id")
     hours = hours.select(
-        "machine_id", "_hour", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in sums), F.max("_capacity").over(earlier).alias("_known")
+        "machine_id", "_hour", "_first", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in sums), F.max("_capacity").over(earlier).alias("_known")
     )
     inside = Window.partitionBy("machine_id", "_hour").orderBy("time")
-    states = moments.join(hours, ["machine_id", "_hour"]).join(listed, "machine_id")
+    states = moments.join(hours, ["machine_id", "_hour"])
     for name, frame in (("before", inside.rowsBetween(Window.unboundedPreceding, -1)), ("after", inside.rowsBetween(Window.unboundedPreceding, 0))):
         now = {c: F.col(f"_{c}") + F.coalesce(F.sum(c).over(frame), F.lit(0)) for c in sums}
         at = F.coalesce(F.max("_capacity").over(frame), "_known", "_first")

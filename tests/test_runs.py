@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 
@@ -81,6 +82,24 @@ def test_usage_is_read_and_freed_of_repeats_once(spark, random_trace, monkeypatc
     assert sum(plan.count("Relation [start_time") for plan in plans) == 1
 
 
+def test_changes_on_machines_are_shuffled_once(spark, random_trace):
+    found = jobs.machine_overcommitted_time(spark, random_trace)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(machine_id#\d+L, _hour#\d+L, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_runs_that_request_all_of_a_machine_do_not_exceed_it(spark):
+    whole = 0.0012345678901234567  # more digits than a product of decimals may keep
+    row = dict.fromkeys(TABLES["task_events"].names)
+    events = [row | {"time": t, "job_id": 1, "task_index": 0, "machine_id": 1, "event_type": e, "cpu_request": whole} for t, e in ((10, 1), (30, 4), (40, 0))]
+    task_events = spark.createDataFrame([tuple(e.values()) for e in events], TABLES["task_events"])
+    machine_events = spark.createDataFrame([(0, 1, 0, None, whole, 1.0)], TABLES["machine_events"])
+    placed = runs.placed_runs(task_events)
+    found = runs.machine_overcommitted_time(placed, task_events, machine_events).collect()
+    assert [tuple(row) for row in found] == [(1, 20, 0, 0, 0.0, whole, 0.0)]
+
+
 def test_only_large_groups_are_dealt_into_ranges_for_percentiles(spark, monkeypatch):
     values = {"small": [3.0, 1.0, None, 2.0], "large": [*map(float, range(40)), 39.0, None], None: [5.0], "none": [None]}
     df = spark.createDataFrame([(g, v) for g, of in values.items() for v in of], "g string, v double")
