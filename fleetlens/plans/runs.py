machine_overcommitted_time: shuffle task events once to find runs

Symptom: machine_overcommitted_time still moved over three times its input through shuffles: 256 MB written and 272 MB read for 0.07 GB of tables.
Evidence: The events of tasks were shuffled by task and time to combine those of one moment, and the moments, nearly as many, were shuffled again by task to find how runs end (21 and 23 MB).
Fix: Events are placed by task first, which serves both steps. The written runs and job_stragglers use the same code and gain too.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 654 -> 677 s, shuffle 3.59 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 459 -> 346 MB; at 6 GB of input CPU 2224 -> 2138 s, shuffle 21.56 -> 14.40 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 808 -> 713 MB; with hot keys, at 1 GB of input CPU 5052 -> 5298 s, shuffle 3.53 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 1921 -> 2228 s, peak JVM execution memory of a task 409 -> 395 MB.

@@ -43,7 +43,9 @@ def placed_runs(task_events: DataFrame) -> DataFrame:
         F.min(F.when(scheduled, F.col("machine_id"))).alias("machine_id"),
         *(F.max(F.when(scheduled, F.col(c))).alias(c) for c in ("scheduling_class", "priority", "cpu_request", "memory_request")),
     ]
-    moments = task_events.filter(F.col("event_type").isin(SCHEDULE, *ENDINGS)).groupBy(*TASK, "time").agg(
+    # Placed by task, events serve the moments and the windows over them.
+    events = task_events.filter(F.col("event_type").isin(SCHEDULE, *ENDINGS)).repartition(*TASK)
+    moments = events.groupBy(*TASK, "time").agg(
         F.max(F.when(scheduled, F.col("time"))).alias("started_at"),
         F.min(F.when(~scheduled, F.struct("time", "event_type"))).alias("_end"),
         *attributes,

@@ -82,6 +82,11 @@ def test_usage_is_read_and_freed_of_repeats_once(spark, random_trace, monkeypatc
     assert sum(plan.count("Relation [start_time") for plan in plans) == 1
 
 
+def test_runs_are_found_after_one_shuffle(spark, random_trace):
+    found = runs.placed_runs(read_table(spark, random_trace, "task_events"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_changes_on_machines_are_shuffled_once(spark, random_trace):
     found = jobs.machine_overcommitted_time(spark, random_trace)
     found.collect()
